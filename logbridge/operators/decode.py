@@ -106,15 +106,19 @@ def decode_messages(log: DataFrame, spec: RecordSpec = ITEM_SPEC, value_col: str
         structurally_ok,
         F.array_sort(F.concat("_char_errors", "_decimal_errors", "_length_errors")),
     )
-    return out.select(
+    # Emitting the results through a generator makes every output a plain
+    # attribute: filters on ``accepted`` stay small instead of carrying (and
+    # deriving constraints from) the whole decode expression.
+    result = F.struct(
         *[F.col(f"`{c}`") for c in log.columns],
-        "value_text",
-        *spec.names,
+        F.col("value_text"),
+        *[F.col(n) for n in spec.names],
         decodable.alias("decodable"),
         accepted.alias("accepted"),
         error.alias("error"),
         violations.alias("violations"),
     )
+    return out.select(F.inline(F.array(result)))
 
 
 def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

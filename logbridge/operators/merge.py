@@ -56,20 +56,37 @@ def upsert_latest(target: DataFrame, changes: DataFrame, key: str | list[str] =
     return kept.unionByName(changes.select(*cols))
 
 
-def upsert_by_position(
-    target: DataFrame,
-    changes: DataFrame,
-    key: str = "item_id",
-    order: tuple[str, ...] = ("timestamp", "partition", "offset"),
-) -> DataFrame:
-    """Merge that keeps, per key, the row with the greater stored position.
-
-    Both frames carry the ``order`` columns. Applying a batch twice, or batches
-    in any grouping, gives the same table.
+STORED_POSITION = ["_src_topic", "_src_partition", "_src_offset", "_src_timestamp"]
+
+
+def upsert_by_position(target: DataFrame, changes: DataFrame, key: str = "item_id") -> DataFrame:
+    """Merge that keeps, per key, the row from the later message.
+
+    Both frames carry the winning message's position in ``STORED_POSITION``
+    columns (null for rows of unknown origin, which any message replaces). A
+    change from the same log partition wins with a higher offset; one from
+    another partition wins with a later timestamp, then a higher partition.
+    When timestamps never decrease within a partition this equals choosing
+    the winner over all messages at once, so replaying a batch, or cutting the
+    log into batches differently, leaves the same table.
     """
-    both = target.unionByName(changes.select(*target.columns))
-    pick = F.max_by(F.struct(*[F.col(c) for c in both.columns]), F.struct(*order))
-    return both.groupBy(key).agg(pick.alias("_r")).select("_r.*")
+    cols = target.columns
+    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
+    c = changes.select(*[F.col(x).alias(f"_c_{x}") for x in cols])
+    j = t.join(c, F.col(f"_t_{key}") == F.col(f"_c_{key}"), "full")
+    same_partition = (F.col("_t__src_topic") == F.col("_c__src_topic")) & (
+        F.col("_t__src_partition") == F.col("_c__src_partition")
+    )
+    later = F.struct(F.col("_c__src_timestamp"), F.col("_c__src_partition"), F.col("_c__src_topic")) > F.struct(
+        F.col("_t__src_timestamp"), F.col("_t__src_partition"), F.col("_t__src_topic")
+    )
+    take_change = (
+        F.col(f"_t_{key}").isNull()
+        | (F.col(f"_c_{key}").isNotNull() & F.col("_t__src_offset").isNull())
+        | (F.col(f"_c_{key}").isNotNull() & same_partition & (F.col("_c__src_offset") > F.col("_t__src_offset")))
+        | (F.col(f"_c_{key}").isNotNull() & ~same_partition & later)
+    )
+    return j.select(*[F.when(take_change, F.col(f"_c_{x}")).otherwise(F.col(f"_t_{x}")).alias(x) for x in cols])
 
 
 def replace_where(target: DataFrame, rows: DataFrame, predicate: Column) -> DataFrame:

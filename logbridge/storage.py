@@ -46,3 +46,27 @@ def stream_glob(path: str) -> str:
     if not path or path[-1] in "*?[]{}\\":
         return path
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batch numbers of the complete versions (``v=<n>`` with a success marker) of a table folder."""
+    p, fs = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            if fs.exists(st.getPath().suffix("/_SUCCESS")):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def version_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir}/v={batch_id:012d}"
