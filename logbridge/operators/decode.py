@@ -10,32 +10,38 @@ cased names are ignored and a repeated name takes its last value.
 A message is **accepted** when it is decodable and its text fields also fit the
 sink's declared lengths (counted in characters).
 
-The decode is one ``from_json`` per message and a single wide projection;
-nothing leaves the JVM.
+The decode is one ``from_json`` per message followed by a few wide
+projections, each conversion computed once; nothing leaves the JVM. The
+projections are written as SQL text so that building the plan for a wide
+record takes a handful of calls instead of thousands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.codec import (
-    CORRUPT_COLUMN,
-    parse_options,
-    parse_schema,
-    typed_value,
-    utf8_text,
-)
+from ..functions.codec import CORRUPT_COLUMN, parse_schema
+from ..functions.timestamps import ISO_LOCAL_PATTERN
 from ..spec import ITEM_SPEC, RecordSpec
 
 PARSED = "_msg"
 
 
-def _names_where(pairs: list[tuple[Column, str]]) -> Column:
-    """Array of the names whose condition holds, in the given order."""
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _names_where(pairs: list[tuple[str, str]]) -> str:
+    """SQL for the array of names whose condition holds, in the given order."""
     if not pairs:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in pairs]))
+        return "CAST(array() AS array<string>)"
+    items = ", ".join(f"CASE WHEN {cond} THEN {_lit(name)} END" for cond, name in pairs)
+    return f"array_compact(array({items}))"
 
 
 def decode_messages(log: DataFrame, spec: RecordSpec = ITEM_SPEC, value_col: str = "value") -> DataFrame:
@@ -44,81 +50,97 @@ def decode_messages(log: DataFrame, spec: RecordSpec = ITEM_SPEC, value_col: str
     Adds ``value_text`` (the value as UTF-8 text, bad bytes as U+FFFD), one typed
     column per record field, ``decodable``, ``accepted``, ``error`` (null for an
     accepted message) and ``violations`` (sorted names of the fields that break
-    a declared limit: text length, one character, decimal precision).
-    Envelope columns are kept unchanged.
+    a declared limit: text length, one character, decimal precision; null when
+    the message does not decode otherwise). Envelope columns are kept unchanged.
     """
-    text = utf8_text(value_col)
-    # One parse per message: the generator stops the optimizer from copying the
+    env = [_q(c) for c in log.columns]
+    schema = parse_schema(spec).simpleString()
+    options = (
+        f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', {_lit(CORRUPT_COLUMN)}, 'allowSingleQuotes', 'true')"
+    )
+    # One parse per message: the generator keeps the optimizer from copying the
     # from_json call into every expression that reads the parsed struct.
-    staged = log.select(
-        "*",
-        text.alias("value_text"),
-    ).select(
-        "*",
-        F.explode(F.array(F.from_json(F.col("value_text"), parse_schema(spec), parse_options()))).alias(PARSED),
+    staged = log.selectExpr(*env, f"make_valid_utf8(CAST({_q(value_col)} AS STRING)) AS value_text").selectExpr(
+        *env, "value_text", f"explode(array(from_json(value_text, {_lit(schema)}, {options}))) AS {PARSED}"
     )
 
-    typed = {}
+    def raw(f) -> str:
+        return f"{PARSED}.{_q(f.wire)}"
+
+    # Stage 1: one conversion per field.
+    first = []
+    for f in spec.fields:
+        r = raw(f)
+        if f.kind in ("int", "bigint"):
+            first.append(f"try_cast({r} AS DECIMAL(38,10)) AS {_q('_n_' + f.name)}")
+        elif f.kind == "timestamp":
+            first.append(f"CASE WHEN {r} RLIKE {_lit(ISO_LOCAL_PATTERN)} THEN try_cast({r} AS TIMESTAMP_NTZ) END AS {_q(f.name)}")
+        elif f.kind == "decimal":
+            first.append(f"try_cast({r} AS DECIMAL({f.precision},{f.scale})) AS {_q(f.name)}")
+        else:
+            first.append(f"{r} AS {_q(f.name)}")
+    s1 = staged.selectExpr(*env, "value_text", PARSED, *first)
+
+    # Stage 2: integers must be whole and fit their type.
+    second = []
+    for f in spec.fields:
+        if f.kind in ("int", "bigint"):
+            n = _q("_n_" + f.name)
+            t = "INT" if f.kind == "int" else "BIGINT"
+            second.append(f"CASE WHEN {n} = floor({n}) THEN try_cast({n} AS {t}) END AS {_q(f.name)}")
+        else:
+            second.append(_q(f.name))
+    s2 = s1.selectExpr(*env, "value_text", PARSED, *second)
+
+    # Stage 3: which fields fail which rule.
     type_errors, char_errors, decimal_errors, length_errors = [], [], [], []
     for f in spec.fields:
-        raw = F.col(f"{PARSED}.`{f.wire}`")
-        value = typed_value(f, raw)
-        typed[f.name] = value
+        r, v = raw(f), _q(f.name)
         if f.kind in ("int", "bigint", "timestamp"):
-            type_errors.append((raw.isNotNull() & value.isNull(), f.name))
-        if f.kind == "char":
-            char_errors.append((raw.isNotNull() & (F.length(raw) != 1), f.name))
-        if f.kind == "decimal":
-            decimal_errors.append((raw.isNotNull() & value.isNull(), f.name))
-        if f.kind == "text" and f.max_length is not None:
-            length_errors.append((F.length(raw) > f.max_length, f.name))
-
-    parsed = F.col(PARSED)
+            type_errors.append((f"{r} IS NOT NULL AND {v} IS NULL", f.name))
+        elif f.kind == "char":
+            char_errors.append((f"char_length({r}) <> 1", f.name))
+        elif f.kind == "decimal":
+            decimal_errors.append((f"{r} IS NOT NULL AND {v} IS NULL", f.name))
+        elif f.kind == "text" and f.max_length is not None:
+            length_errors.append((f"char_length({r}) > {f.max_length}", f.name))
     structural = (
-        F.when(F.col(value_col).isNull(), F.lit("null value"))
-        .when(parsed.isNull(), F.lit("empty or blank value"))
-        .when(parsed[CORRUPT_COLUMN].isNotNull(), F.lit("not a well-formed JSON object"))
+        f"CASE WHEN {_q(value_col)} IS NULL THEN 'null value' "
+        f"WHEN {PARSED} IS NULL THEN 'empty or blank value' "
+        f"WHEN {PARSED}.{_q(CORRUPT_COLUMN)} IS NOT NULL THEN 'not a well-formed JSON object' END"
     )
-    out = staged.select(
-        *[F.col(f"`{c}`") for c in log.columns],
+    names = [_q(f.name) for f in spec.fields]
+    s3 = s2.selectExpr(
+        *env,
         "value_text",
-        *[v.alias(n) for n, v in typed.items()],
-        structural.alias("_structural"),
-        _names_where(type_errors).alias("_type_errors"),
-        _names_where(char_errors).alias("_char_errors"),
-        _names_where(decimal_errors).alias("_decimal_errors"),
-        _names_where(length_errors).alias("_length_errors"),
+        *names,
+        f"{structural} AS _structural",
+        f"{_names_where(type_errors)} AS _type_errors",
+        f"{_names_where(char_errors)} AS _char_errors",
+        f"{_names_where(decimal_errors)} AS _decimal_errors",
+        f"{_names_where(length_errors)} AS _length_errors",
     )
-    structurally_ok = F.col("_structural").isNull() & (F.size("_type_errors") == 0)
-    decodable = structurally_ok & (F.size("_char_errors") == 0) & (F.size("_decimal_errors") == 0)
-    accepted = decodable & (F.size("_length_errors") == 0)
+
+    ok = "(_structural IS NULL AND size(_type_errors) = 0)"
+    decodable = f"({ok} AND size(_char_errors) = 0 AND size(_decimal_errors) = 0)"
+    accepted = f"({decodable} AND size(_length_errors) = 0)"
     error = (
-        F.when(F.col("_structural").isNotNull(), F.col("_structural"))
-        .when(F.size("_type_errors") > 0, F.concat(F.lit("wrong type: "), F.array_join("_type_errors", ", ")))
-        .when(F.size("_char_errors") > 0, F.concat(F.lit("not one character: "), F.array_join("_char_errors", ", ")))
-        .when(
-            F.size("_decimal_errors") > 0,
-            F.concat(F.lit("decimal out of range: "), F.array_join("_decimal_errors", ", ")),
-        )
-        .when(F.size("_length_errors") > 0, F.concat(F.lit("text too long: "), F.array_join("_length_errors", ", ")))
-    )
-    violations = F.when(
-        structurally_ok,
-        F.array_sort(F.concat("_char_errors", "_decimal_errors", "_length_errors")),
+        "CASE WHEN _structural IS NOT NULL THEN _structural "
+        "WHEN size(_type_errors) > 0 THEN concat('wrong type: ', array_join(_type_errors, ', ')) "
+        "WHEN size(_char_errors) > 0 THEN concat('not one character: ', array_join(_char_errors, ', ')) "
+        "WHEN size(_decimal_errors) > 0 THEN concat('decimal out of range: ', array_join(_decimal_errors, ', ')) "
+        "WHEN size(_length_errors) > 0 THEN concat('text too long: ', array_join(_length_errors, ', ')) END"
     )
+    violations = f"CASE WHEN {ok} THEN array_sort(concat(_char_errors, _decimal_errors, _length_errors)) END"
     # Emitting the results through a generator makes every output a plain
     # attribute: filters on ``accepted`` stay small instead of carrying (and
     # deriving constraints from) the whole decode expression.
-    result = F.struct(
-        *[F.col(f"`{c}`") for c in log.columns],
-        F.col("value_text"),
-        *[F.col(n) for n in spec.names],
-        decodable.alias("decodable"),
-        accepted.alias("accepted"),
-        error.alias("error"),
-        violations.alias("violations"),
+    fields = ", ".join([*env, "value_text", *names])
+    result = (
+        f"struct({fields}, {decodable} AS decodable, {accepted} AS accepted, "
+        f"{error} AS error, {violations} AS violations)"
     )
-    return out.select(F.inline(F.array(result)))
+    return s3.selectExpr(f"inline(array({result}))")
 
 
 def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

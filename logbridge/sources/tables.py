@@ -63,15 +63,31 @@ def scan_jdbc(
     return df.select(*[F.col(f"`{f.name}`").cast(f.spark_type).alias(f.name) for f in spec.fields])
 
 
-def read_log(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan of fewer files than the cluster has cores over all cores.
+
+    A Parquet row group is read by one task, so a log kept in a few large files
+    would be decoded by a few tasks while the other cores idle. Large inputs
+    (at least one file per core) are left as the scan splits them. The check
+    reads only the file listing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_log(spark: SparkSession, path: str, topic: str | None = None, spread: bool = True) -> DataFrame:
     """Read a landed message log (Kafka envelope shape) from Parquet.
 
-    With a ``topic`` only that topic's rows are returned; the filter reaches the scan.
+    With a ``topic`` only that topic's rows are returned; the filter reaches the
+    scan. With ``spread`` a log of few files is spread over all cores (see
+    ``spread_small_input``).
     """
     df = spark.read.parquet(path)
     if topic is not None:
         df = df.filter(F.col("topic") == topic)
-    return df
+    return spread_small_input(df) if spread else df
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
