@@ -11,6 +11,7 @@ from ..functions.timestamps import parse_iso_text, to_iso_text
 from ..operators import ordering
 from ..operators.cleanse import conform_rows
 from ..operators.decode import decode_messages
+from ..operators.hierarchy import ancestry
 from ..operators.merge import record_differences, replace_where, upsert_latest
 from ..sources.tables import scan_table, table_path
 from ..spec import ITEM_SPEC
@@ -255,3 +256,9 @@ def replace_prefix(spark: SparkSession, data_dir: str, prefix: str = "SKU-000000
     insert the source rows with that prefix."""
     pred = F.col("item_id").startswith(prefix)
     return replace_where(item_sink(spark, data_dir), item_source(spark, data_dir), pred)
+
+
+def item_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source item's top ancestor through parent links, its depth, and whether the chain cycles."""
+    src = spark.read.parquet(table_path(data_dir, "item_source")).select("item_id", "item_parent")
+    return ancestry(src, "item_id", "item_parent")

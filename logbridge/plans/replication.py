@@ -16,8 +16,10 @@ from ..sources.log_folder import path_exists, publish, read_log_folder
 from ..sources.tables import distinct_positions, table_path
 from ..spec import ITEM_SPEC
 from ..storage import new_run_dir
-from ..streaming.ingest import current_table, latest_changes, start_ingest
+from ..operators.merge import upsert_by_position
+from ..streaming.ingest import current_table, empty_position, latest_changes, start_ingest
 from .catalog_jobs import TAGS, item_sink, item_source
+from .consumer_jobs import group_messages
 from .log_jobs import DEFAULT_NOW, TOPIC, decoded_log
 
 LOG_PARTITIONS = 3
@@ -283,3 +285,29 @@ def export_path_differences(spark: SparkSession, data_dir: str, now: str = DEFAU
         .select(F.col("_src_id").alias("item_id"), F.explode(F.array_compact(diffs)).alias("d"))
         .select("item_id", "d.column_name", "d.via_snapshot", "d.via_keyed")
     )
+
+
+def ingest_incremental(spark: SparkSession, data_dir: str, group: str = "item_group", now: str = DEFAULT_NOW) -> DataFrame:
+    """Catch the sink up with the log: apply only messages at or after ``group``'s committed
+    position, up to the current end, in one run; returns the resulting sink table.
+
+    The group's new positions (end offset of each partition read) are written
+    next to the table, after it.
+    """
+    run = new_run_dir(spark, f"catch-up-{group}")
+    decoded = group_messages(spark, data_dir, group)
+    accepted = distinct_positions(decoded.filter("accepted").select(*POSITION, "timestamp", *ITEM_SPEC.names))
+    changes = latest_changes(accepted, ITEM_SPEC, now)
+    sink = empty_position(item_sink(spark, data_dir))
+    merged = upsert_by_position(sink, changes, "item_id")
+    merged.write.mode("overwrite").parquet(f"{run}/table")
+    ends = decoded.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    ends.select(
+        F.lit(group).alias("consumer_group"),
+        "topic",
+        "partition",
+        "committed_offset",
+        F.current_timestamp().alias("committed_at"),
+        F.lit("catch-up").alias("metadata"),
+    ).write.mode("append").parquet(f"{run}/commits")
+    return spark.read.parquet(f"{run}/table").select(*ITEM_SPEC.names)
