@@ -67,12 +67,17 @@ def decode_messages(log: DataFrame, spec: RecordSpec = ITEM_SPEC, value_col: str
     def raw(f) -> str:
         return f"{PARSED}.{_q(f.wire)}"
 
-    # Stage 1: one conversion per field.
+    # Stage 1: one conversion per field. Integer text takes the fast exact cast;
+    # only other spellings (7.0, 1e2) go through the decimal check.
     first = []
     for f in spec.fields:
         r = raw(f)
         if f.kind in ("int", "bigint"):
-            first.append(f"try_cast({r} AS DECIMAL(38,10)) AS {_q('_n_' + f.name)}")
+            t = "INT" if f.kind == "int" else "BIGINT"
+            d = f"try_cast({r} AS DECIMAL(38,10))"
+            first.append(
+                f"coalesce(try_cast({r} AS {t}), CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {t}) END) AS {_q(f.name)}"
+            )
         elif f.kind == "timestamp":
             first.append(f"CASE WHEN {r} RLIKE {_lit(ISO_LOCAL_PATTERN)} THEN try_cast({r} AS TIMESTAMP_NTZ) END AS {_q(f.name)}")
         elif f.kind == "decimal":
@@ -81,66 +86,75 @@ def decode_messages(log: DataFrame, spec: RecordSpec = ITEM_SPEC, value_col: str
             first.append(f"{r} AS {_q(f.name)}")
     s1 = staged.selectExpr(*env, "value_text", PARSED, *first)
 
-    # Stage 2: integers must be whole and fit their type.
-    second = []
-    for f in spec.fields:
-        if f.kind in ("int", "bigint"):
-            n = _q("_n_" + f.name)
-            t = "INT" if f.kind == "int" else "BIGINT"
-            second.append(f"CASE WHEN {n} = floor({n}) THEN try_cast({n} AS {t}) END AS {_q(f.name)}")
-        else:
-            second.append(_q(f.name))
-    s2 = s1.selectExpr(*env, "value_text", PARSED, *second)
-
-    # Stage 3: which fields fail which rule.
+    # Stage 2: which rules fail. Cheap yes/no checks run for every message; the
+    # lists of field names are only built for the few that fail.
     type_errors, char_errors, decimal_errors, length_errors = [], [], [], []
     for f in spec.fields:
         r, v = raw(f), _q(f.name)
         if f.kind in ("int", "bigint", "timestamp"):
-            type_errors.append((f"{r} IS NOT NULL AND {v} IS NULL", f.name))
+            type_errors.append((f"({r} IS NOT NULL AND {v} IS NULL)", f.name))
         elif f.kind == "char":
-            char_errors.append((f"char_length({r}) <> 1", f.name))
+            char_errors.append((f"coalesce(char_length({r}) <> 1, false)", f.name))
         elif f.kind == "decimal":
-            decimal_errors.append((f"{r} IS NOT NULL AND {v} IS NULL", f.name))
+            decimal_errors.append((f"({r} IS NOT NULL AND {v} IS NULL)", f.name))
         elif f.kind == "text" and f.max_length is not None:
-            length_errors.append((f"char_length({r}) > {f.max_length}", f.name))
+            length_errors.append((f"coalesce(char_length({r}) > {f.max_length}, false)", f.name))
+
+    def any_of(pairs):
+        return "(" + " OR ".join(c for c, _ in pairs) + ")" if pairs else "false"
+
     structural = (
         f"CASE WHEN {_q(value_col)} IS NULL THEN 'null value' "
         f"WHEN {PARSED} IS NULL THEN 'empty or blank value' "
         f"WHEN {PARSED}.{_q(CORRUPT_COLUMN)} IS NOT NULL THEN 'not a well-formed JSON object' END"
     )
     names = [_q(f.name) for f in spec.fields]
-    s3 = s2.selectExpr(
+    s2 = s1.selectExpr(
         *env,
         "value_text",
+        PARSED,
         *names,
         f"{structural} AS _structural",
-        f"{_names_where(type_errors)} AS _type_errors",
-        f"{_names_where(char_errors)} AS _char_errors",
-        f"{_names_where(decimal_errors)} AS _decimal_errors",
-        f"{_names_where(length_errors)} AS _length_errors",
+        f"{any_of(type_errors)} AS _tbad",
+        f"{any_of(char_errors)} AS _cbad",
+        f"{any_of(decimal_errors)} AS _dbad",
+        f"{any_of(length_errors)} AS _lbad",
     )
 
-    ok = "(_structural IS NULL AND size(_type_errors) = 0)"
-    decodable = f"({ok} AND size(_char_errors) = 0 AND size(_decimal_errors) = 0)"
-    accepted = f"({decodable} AND size(_length_errors) = 0)"
+    ok = "(_structural IS NULL AND NOT _tbad)"
+    decodable = f"({ok} AND NOT _cbad AND NOT _dbad)"
+    accepted = f"({decodable} AND NOT _lbad)"
+
+    def listed(prefix, pairs):
+        return f"concat('{prefix}', array_join({_names_where(pairs)}, ', '))"
+
     error = (
         "CASE WHEN _structural IS NOT NULL THEN _structural "
-        "WHEN size(_type_errors) > 0 THEN concat('wrong type: ', array_join(_type_errors, ', ')) "
-        "WHEN size(_char_errors) > 0 THEN concat('not one character: ', array_join(_char_errors, ', ')) "
-        "WHEN size(_decimal_errors) > 0 THEN concat('decimal out of range: ', array_join(_decimal_errors, ', ')) "
-        "WHEN size(_length_errors) > 0 THEN concat('text too long: ', array_join(_length_errors, ', ')) END"
+        f"WHEN _tbad THEN {listed('wrong type: ', type_errors)} "
+        f"WHEN _cbad THEN {listed('not one character: ', char_errors)} "
+        f"WHEN _dbad THEN {listed('decimal out of range: ', decimal_errors)} "
+        f"WHEN _lbad THEN {listed('text too long: ', length_errors)} END"
+    )
+    limits = char_errors + decimal_errors + length_errors
+    violations = (
+        f"CASE WHEN NOT {ok} THEN NULL "
+        f"WHEN _cbad OR _dbad OR _lbad THEN array_sort({_names_where(limits)}) "
+        "ELSE CAST(array() AS array<string>) END"
     )
-    violations = f"CASE WHEN {ok} THEN array_sort(concat(_char_errors, _decimal_errors, _length_errors)) END"
-    # Emitting the results through a generator makes every output a plain
-    # attribute: filters on ``accepted`` stay small instead of carrying (and
-    # deriving constraints from) the whole decode expression.
-    fields = ", ".join([*env, "value_text", *names])
-    result = (
-        f"struct({fields}, {decodable} AS decodable, {accepted} AS accepted, "
-        f"{error} AS error, {violations} AS violations)"
+    s3 = s2.selectExpr(
+        *env,
+        "value_text",
+        *names,
+        f"{decodable} AS _decodable",
+        f"{accepted} AS _accepted",
+        f"{error} AS _error",
+        f"{violations} AS _violations",
     )
-    return s3.selectExpr(f"inline(array({result}))")
+    # The flags come out of a generator, so they are plain attributes: filters
+    # on ``accepted`` stay small instead of carrying (and deriving constraints
+    # from) the whole decode expression. The generator reads only the flags.
+    flags = "struct(_decodable AS decodable, _accepted AS accepted, _error AS error, _violations AS violations)"
+    return s3.selectExpr(*env, "value_text", *names, f"inline(array({flags}))")
 
 
 def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -56,6 +56,10 @@ def upsert_latest(target: DataFrame, changes: DataFrame, key: str | list[str] =
     return kept.unionByName(changes.select(*cols))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 STORED_POSITION = ["_src_topic", "_src_partition", "_src_offset", "_src_timestamp"]
 
 
@@ -71,22 +75,24 @@ def upsert_by_position(target: DataFrame, changes: DataFrame, key: str = "item_i
     log into batches differently, leaves the same table.
     """
     cols = target.columns
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
-    c = changes.select(*[F.col(x).alias(f"_c_{x}") for x in cols])
+    q = _quoted
+    t = target.selectExpr(*[f"{q(c)} AS {q('_t_' + c)}" for c in cols])
+    c = changes.selectExpr(*[f"{q(x)} AS {q('_c_' + x)}" for x in cols])
     j = t.join(c, F.col(f"_t_{key}") == F.col(f"_c_{key}"), "full")
-    same_partition = (F.col("_t__src_topic") == F.col("_c__src_topic")) & (
-        F.col("_t__src_partition") == F.col("_c__src_partition")
-    )
-    later = F.struct(F.col("_c__src_timestamp"), F.col("_c__src_partition"), F.col("_c__src_topic")) > F.struct(
-        F.col("_t__src_timestamp"), F.col("_t__src_partition"), F.col("_t__src_topic")
+    tk, ck = q("_t_" + key), q("_c_" + key)
+    take = (
+        f"({tk} IS NULL"
+        f" OR ({ck} IS NOT NULL AND _t__src_offset IS NULL)"
+        f" OR ({ck} IS NOT NULL AND _t__src_topic = _c__src_topic AND _t__src_partition = _c__src_partition"
+        f" AND _c__src_offset > _t__src_offset)"
+        f" OR ({ck} IS NOT NULL AND NOT (_t__src_topic = _c__src_topic AND _t__src_partition = _c__src_partition)"
+        f" AND struct(_c__src_timestamp, _c__src_partition, _c__src_topic)"
+        f" > struct(_t__src_timestamp, _t__src_partition, _t__src_topic)))"
     )
-    take_change = (
-        F.col(f"_t_{key}").isNull()
-        | (F.col(f"_c_{key}").isNotNull() & F.col("_t__src_offset").isNull())
-        | (F.col(f"_c_{key}").isNotNull() & same_partition & (F.col("_c__src_offset") > F.col("_t__src_offset")))
-        | (F.col(f"_c_{key}").isNotNull() & ~same_partition & later)
+    picked = j.selectExpr("*", f"coalesce({take}, false) AS _take")
+    return picked.selectExpr(
+        *[f"CASE WHEN _take THEN {q('_c_' + x)} ELSE {q('_t_' + x)} END AS {q(x)}" for x in cols]
     )
-    return j.select(*[F.when(take_change, F.col(f"_c_{x}")).otherwise(F.col(f"_t_{x}")).alias(x) for x in cols])
 
 
 def replace_where(target: DataFrame, rows: DataFrame, predicate: Column) -> DataFrame:

@@ -215,8 +215,10 @@ def field_presence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     d = distinct_positions(
         decoded_log(spark, data_dir).filter("accepted").select(*POSITION, "value_text", *ITEM_SPEC.names)
     )
-    keys = F.json_object_keys("value_text")
-    flagged = d.select(
+    # Parse the field names once per message; every field's check reads the list.
+    keyed = d.select(F.json_object_keys("value_text").alias("_keys"), *ITEM_SPEC.names)
+    keys = F.col("_keys")
+    flagged = keyed.select(
         *[F.col(f.name).isNotNull().alias(f"v_{i}") for i, f in enumerate(ITEM_SPEC.fields)],
         *[
             (F.array_contains(keys, f.wire) & F.col(f.name).isNull()).alias(f"n_{i}")

@@ -73,7 +73,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
+        # Hashing on the log position means a later de-duplication of landed
+        # copies finds the rows already co-located and adds no shuffle.
+        cols = [c for c in POSITION if c in df.columns]
+        return df.repartition(cores, *cols) if len(cols) == len(POSITION) else df.repartition(cores)
     return df
 
 

@@ -78,7 +78,11 @@ def apply_batch(
     spark = batch.sparkSession
     if topic is not None:
         batch = batch.filter(F.col("topic") == topic)
-    decoded = distinct_positions(decode_messages(batch, spec)).persist()
+    # Copies are collapsed on the raw envelope (narrower than the decoded row).
+    # Hashing on the position with an explicit partition count is the
+    # de-duplication's own shuffle, and it spreads the decode over all tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    decoded = decode_messages(distinct_positions(batch.repartition(n, *POSITION)), spec).persist()
     try:
         rejects = decoded.filter(~F.col("accepted")).select(
             "key", F.col("value_text").alias("value"), "topic", "partition", "offset", "timestamp", "error"
