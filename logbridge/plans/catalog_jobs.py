@@ -262,3 +262,132 @@ def item_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source item's top ancestor through parent links, its depth, and whether the chain cycles."""
     src = spark.read.parquet(table_path(data_dir, "item_source")).select("item_id", "item_parent")
     return ancestry(src, "item_id", "item_parent")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above whose result SQL can state directly.
+
+COUNT_ITEMS_SQL = "SELECT count(*) AS n FROM item_source"
+
+PAGE_TOTALS_SQL = """
+SELECT count(*) AS total_elements,
+       CAST(ceil(count(*) / 15.0) AS BIGINT) AS total_pages,
+       CAST(0 AS INTEGER) AS number,
+       CAST(15 AS INTEGER) AS size
+FROM item_source
+"""
+
+FIRST_PAGE_SQL = "SELECT * FROM item_source ORDER BY item_id LIMIT 15 OFFSET 0"
+
+FIRST_100_ITEMS_SQL = "SELECT * FROM item_source ORDER BY item_id LIMIT 100"
+
+ALL_ITEMS_SQL = "SELECT * FROM item_source"
+
+SPLIT_HALVES_SQL = """
+SELECT item_id,
+       CASE WHEN row_number() OVER (ORDER BY item_id) <= (count(*) OVER ()) // 2
+            THEN 'item_group' ELSE 'manual-item-group' END AS tag
+FROM item_source
+"""
+
+ROUTING_KEY_SQL = "SELECT item_id, 'item_group_' || item_id AS key FROM item_source"
+
+ITEMS_BY_HIERARCHY_SQL = """
+SELECT company_id, dept_id, class_id,
+       CAST(3 - grouping(company_id) - grouping(dept_id) - grouping(class_id) AS INTEGER) AS level,
+       count(*) AS items
+FROM item_source
+GROUP BY ROLLUP (company_id, dept_id, class_id)
+"""
+
+HIERARCHY_CONSISTENCY_SQL = """
+SELECT c.item_id, c.item_parent, c.item_grandparent,
+       p.item_parent AS expected_grandparent,
+       CASE WHEN p.item_id IS NULL THEN 'dangling_parent' ELSE 'grandparent_mismatch' END AS problem
+FROM item_source c LEFT JOIN item_source p ON p.item_id = c.item_parent
+WHERE c.item_parent IS NOT NULL
+  AND (p.item_id IS NULL OR c.item_grandparent IS DISTINCT FROM p.item_parent)
+"""
+
+ITEM_ANCESTRY_SQL = """
+WITH RECURSIVE walk(start_id, cur, depth, path) AS (
+    SELECT item_id, item_id, 0, [item_id] FROM item_source
+    UNION ALL
+    SELECT w.start_id, p.item_id, w.depth + 1, list_append(w.path, p.item_id)
+    FROM walk w
+    JOIN item_source c ON c.item_id = w.cur
+    JOIN item_source p ON p.item_id = c.item_parent
+    WHERE NOT list_contains(w.path, p.item_id)
+),
+last AS (
+    SELECT start_id, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY start_id
+)
+SELECT l.start_id AS item_id,
+       CASE WHEN p.item_id IS NULL THEN l.cur END AS root_id,
+       CASE WHEN p.item_id IS NULL THEN CAST(l.depth AS INTEGER) END AS depth,
+       p.item_id IS NOT NULL AS in_cycle
+FROM last l
+JOIN item_source c ON c.item_id = l.cur
+LEFT JOIN item_source p ON p.item_id = c.item_parent
+"""
+
+UPSERT_SOURCE_INTO_SINK_SQL = """
+SELECT * FROM item_sink WHERE item_id NOT IN (SELECT item_id FROM item_source)
+UNION ALL
+SELECT * FROM item_source
+"""
+
+REPLACE_PREFIX_SQL = """
+SELECT * FROM item_sink WHERE NOT starts_with(item_id, 'SKU-0000000001')
+UNION ALL
+SELECT * FROM item_source WHERE starts_with(item_id, 'SKU-0000000001')
+"""
+
+ISO_TIMESTAMPS_SQL = """
+SELECT item_id,
+       regexp_replace(strftime(create_dte, '%Y-%m-%dT%H:%M:%S.%f'), '\\.?0{1,6}$', '') AS create_dte_text,
+       regexp_replace(strftime(last_update_dte, '%Y-%m-%dT%H:%M:%S.%f'), '\\.?0{1,6}$', '') AS last_update_dte_text,
+       create_dte AS create_dte_back,
+       last_update_dte AS last_update_dte_back
+FROM item_source
+"""
+
+
+def _profile_sql(spec) -> str:
+    parts = []
+    for f in spec.fields:
+        c = '"' + f.name + '"'
+        text = f.kind in ("text", "char")
+        empty = f"count(*) FILTER (WHERE {c} = '')" if text else "0"
+        longest = f"max(length({c}))" if text else "NULL"
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, count(*) - count({c}) AS nulls, CAST({empty} AS BIGINT) AS empty_strings, "
+            f"count(DISTINCT {c}) AS distinct_values, CAST({longest} AS INTEGER) AS max_length FROM item_source"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _reconcile_sql(spec) -> str:
+    diff = " + ".join(f'CAST(s."{f.name}" IS DISTINCT FROM k."{f.name}" AS INTEGER)' for f in spec.non_key)
+    return f"""
+SELECT coalesce(s.item_id, k.item_id) AS item_id,
+       CASE WHEN k.item_id IS NULL THEN 'only_source'
+            WHEN s.item_id IS NULL THEN 'only_sink'
+            WHEN ({diff}) > 0 THEN 'different' ELSE 'same' END AS state,
+       CASE WHEN s.item_id IS NOT NULL AND k.item_id IS NOT NULL THEN CAST(({diff}) AS INTEGER) END AS differing
+FROM item_source s FULL OUTER JOIN item_sink k ON s.item_id = k.item_id
+"""
+
+
+def _column_diff_sql(spec) -> str:
+    parts = [
+        f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE s.\"{f.name}\" IS DISTINCT FROM k.\"{f.name}\") AS differing "
+        "FROM item_source s JOIN item_sink k ON s.item_id = k.item_id"
+        for f in spec.non_key
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql(ITEM_SPEC)
+RECONCILE_SOURCE_SINK_SQL = _reconcile_sql(ITEM_SPEC)
+COLUMN_DIFF_COUNTS_SQL = _column_diff_sql(ITEM_SPEC)

@@ -117,3 +117,49 @@ def audit_consumption(
     accepted = distinct_positions(d.select(*POSITION, "item_id", "short_dsc", "status"))
     append_audit(accepted, out, group)
     return spark.read.parquet(out).filter(F.col("consumer_group") == group).select(*AUDIT_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_COMMITS = "WITH c AS (SELECT DISTINCT * FROM offset_commits)"
+
+COMMITTED_POSITIONS_SQL = f"""{_COMMITS}
+SELECT consumer_group, topic, "partition", committed_offset AS position, committed_at
+FROM c
+QUALIFY row_number() OVER (PARTITION BY consumer_group, topic, "partition"
+                           ORDER BY committed_at DESC, committed_offset DESC) = 1
+"""
+
+_PREVIOUS_MAX = f"""{_COMMITS},
+p AS (SELECT *, max(committed_offset) OVER (PARTITION BY consumer_group, topic, "partition"
+                                            ORDER BY committed_at, committed_offset
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_max
+      FROM c)"""
+
+OFFSET_COMMIT_REGRESSIONS_SQL = f"""{_PREVIOUS_MAX}
+SELECT consumer_group, topic, "partition", committed_at, committed_offset, previous_max
+FROM p WHERE committed_offset < previous_max
+"""
+
+COMMIT_ACTIVITY_SQL = f"""{_PREVIOUS_MAX}
+SELECT consumer_group, topic, "partition", count(*) AS commits,
+       min(committed_at) AS first_commit_at, max(committed_at) AS last_commit_at,
+       min(committed_offset) AS lowest, max(committed_offset) AS highest,
+       count(*) FILTER (WHERE committed_offset < previous_max) AS regressions
+FROM p GROUP BY consumer_group, topic, "partition"
+"""
+
+CONSUMER_LAG_SQL = f"""{_COMMITS},
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM item_messages WHERE topic = 'item_topic'),
+b AS (SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset FROM m GROUP BY ALL),
+g AS (SELECT DISTINCT consumer_group, topic FROM c),
+pos AS (SELECT consumer_group, topic, "partition", committed_offset AS position FROM c
+        QUALIFY row_number() OVER (PARTITION BY consumer_group, topic, "partition"
+                                   ORDER BY committed_at DESC, committed_offset DESC) = 1),
+s AS (SELECT g.consumer_group, b.topic, b."partition", coalesce(pos.position, b.first_offset) AS position, b.end_offset
+      FROM g JOIN b ON g.topic = b.topic
+      LEFT JOIN pos ON pos.consumer_group = g.consumer_group AND pos.topic = b.topic AND pos."partition" = b."partition")
+SELECT s.consumer_group, s."partition", s.position, s.end_offset, greatest(s.end_offset - s.position, 0) AS lag,
+       (SELECT count(*) FROM m WHERE m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.position) AS pending
+FROM s
+"""

@@ -318,3 +318,69 @@ def compact_log(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or new_run_dir(spark, "compacted")
     log_stats.compact_log(distinct_positions(item_log(spark, data_dir))).write.mode("overwrite").parquet(out)
     return read_log_folder(spark, out)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above that do not need the message decoder.
+
+_POSITIONS = "WITH m AS (SELECT DISTINCT * FROM item_messages WHERE topic = 'item_topic')"
+
+PARTITION_OFFSETS_SQL = f"""{_POSITIONS}
+SELECT "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") + 1 AS end_offset, count(*) AS messages,
+       max("offset") + 1 - min("offset") - count(*) AS missing,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+FROM m GROUP BY "partition"
+"""
+
+OFFSET_GAPS_SQL = f"""{_POSITIONS},
+n AS (SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS nxt FROM m)
+SELECT "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS gap_size
+FROM n WHERE nxt > "offset" + 1
+"""
+
+LATE_MESSAGES_SQL = f"""{_POSITIONS},
+p AS (SELECT "partition", "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM m)
+SELECT "partition", "offset", "timestamp", prior_max, epoch_us(prior_max) - epoch_us("timestamp") AS lateness_us
+FROM p WHERE "timestamp" < prior_max
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""{_POSITIONS},
+s AS (SELECT "partition", "offset",
+             min("offset") OVER (PARTITION BY "partition", key, value) AS first_offset,
+             count(*) OVER (PARTITION BY "partition", key, value) AS copies
+      FROM m)
+SELECT "partition", "offset", first_offset, copies FROM s WHERE "offset" > first_offset
+"""
+
+MESSAGES_BY_TAG_SQL = f"""{_POSITIONS},
+t AS (SELECT CASE WHEN key IS NULL THEN '(none)'
+                  WHEN starts_with(decode(key), 'manual-item-group_') THEN 'manual-item-group'
+                  WHEN starts_with(decode(key), 'item_group_') THEN 'item_group'
+                  ELSE '(other)' END AS tag,
+             CASE WHEN key IS NULL THEN NULL
+                  WHEN starts_with(decode(key), 'manual-item-group_') THEN substr(decode(key), 19)
+                  WHEN starts_with(decode(key), 'item_group_') THEN substr(decode(key), 12)
+                  ELSE decode(key) END AS item
+      FROM m)
+SELECT tag, count(*) AS messages, count(DISTINCT item) AS items FROM t GROUP BY tag
+"""
+
+REPLAY_FROM_TIME_SQL = f"""{_POSITIONS},
+s AS (SELECT "partition", min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-02-15 00:00:00+00') AS start_offset
+      FROM m GROUP BY "partition")
+SELECT s."partition", s.start_offset,
+       (SELECT count(*) FROM m WHERE m."partition" = s."partition" AND m."offset" >= s.start_offset) AS messages_from
+FROM s
+"""
+
+DEDUPE_ENVELOPES_SQL = "SELECT DISTINCT * FROM item_messages"
+
+COMPACT_LOG_SQL = f"""{_POSITIONS}
+SELECT * FROM m
+WHERE key IS NULL
+   OR "offset" = (SELECT max(o."offset") FROM m o WHERE o."partition" = m."partition" AND o.key = m.key)
+"""

@@ -106,3 +106,19 @@ def word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "word-counts")
     _run(words.start_word_counts(spark, table_path(data_dir, "word_stream"), f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out").select("word", F.col("occurrences").cast("bigint").alias("occurrences"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+PREFIX_WORDS_SQL = "SELECT line_id, 'Processed: ' || value AS value FROM word_stream"
+
+# Unicode white space spelled out for the regular-expression engine, plus the
+# four ASCII separator controls.
+WORD_COUNTS_SQL = """
+SELECT word, count(*) AS occurrences
+FROM (SELECT unnest(regexp_split_to_array(value,
+        '[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+')) AS word
+      FROM word_stream WHERE value IS NOT NULL)
+WHERE word <> ''
+GROUP BY word
+"""

@@ -1,5 +1,10 @@
 import os
 import tempfile
+import time
+
+# Timestamps are compared as UTC wall-clock values.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
