@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..storage import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -45,6 +47,11 @@ def global_row_number(
             "_local": F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1),
         }
     )
+    # Range bounds are sampled, and the count branch below prunes columns, so it
+    # would plan its own exchange with its own bounds. Pinning the numbered rows
+    # (a reliable checkpoint in the shared folder) makes both read one layout.
+    ensure_checkpoint_dir(spark)
+    numbered = numbered.checkpoint(eager=True)
     # One row per range partition and group present in it: every partition holds
     # a contiguous run of (group, order), so this is at most partitions + groups rows.
     counts = numbered.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import conformed_columns, dense_json, sparse_json
@@ -45,11 +45,8 @@ def routed_messages(source: DataFrame, tags=TAGS) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, log_dir: str, keyed: bool) -> int:
-    """Append messages to a log folder; returns the number of rows written (observed during the write)."""
-    obs = Observation("written")
-    counted = messages.observe(obs, F.count(F.lit(1)).alias("rows"))
-    publish(counted, log_dir, TOPIC, order="item_id", partitions=LOG_PARTITIONS, keyed=keyed)
-    return int(obs.get.get("rows", 0))
+    """Append messages to a log folder; returns the number of rows written."""
+    return publish(messages, log_dir, TOPIC, order="item_id", partitions=LOG_PARTITIONS, keyed=keyed)
 
 
 def _read_back(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -120,14 +117,13 @@ def export_changed_since(
             mark = F.lit(stored).cast("timestamp_ntz")
     src = item_source(spark, data_dir)
     changed = src.filter(F.col("last_update_dte") > mark)
-    obs = Observation("high-water mark")
-    msgs = snapshot_messages(changed.observe(obs, F.max("last_update_dte").alias("m")))
+    msgs = snapshot_messages(changed)
     publish(msgs, out, TOPIC, order="item_id", partitions=LOG_PARTITIONS, keyed=False)
-    new_mark = obs.get.get("m")
+    # Stored only after the write: a failed write leaves the old mark in place.
+    new_mark = changed.agg(F.max("last_update_dte")).first()[0]
     if new_mark is not None:
         spark.createDataFrame([(new_mark,)], "high_water_mark timestamp_ntz").write.mode("append").parquet(state)
-    back = _read_back(spark, out)
-    return back.select(F.get_json_object("_text", "$.itemId").alias("item_id"), F.col("_text").alias("value"))
+    return msgs.select("item_id", "value")
 
 
 def ingest_log(

@@ -55,13 +55,14 @@ def publish(
     order: str | list[str],
     partitions: int = 3,
     keyed: bool = True,
-) -> None:
+) -> int:
     """Append ``key``/``value`` messages to a log folder.
 
     Keyed messages go to partition ``hash(key) mod partitions``, unkeyed ones by a
     hash of the order columns. Offsets continue after the folder's current end
     and increase in ``order`` within each partition. The write is one Spark job;
-    a failure raises and leaves no partial output.
+    a failure raises and leaves no partial output. Returns the number of
+    messages written (from the Parquet footers, without reading the data).
     """
     spark = messages.sparkSession
     order_cols = [order] if isinstance(order, str) else list(order)
@@ -73,6 +74,7 @@ def publish(
         F.pmod(F.hash(*part_src), F.lit(partitions)).cast("int").alias("partition"),
     )
     numbered = global_row_number(staged, order_cols, name="_seq", group=["partition"])
+    before = read_log_folder(spark, log_dir).count() if path_exists(spark, log_dir) else 0
     base = next_offsets(spark, log_dir)
     if base is not None:
         numbered = numbered.join(F.broadcast(base), "partition", "left")
@@ -88,6 +90,7 @@ def publish(
         F.lit(0).alias("timestampType"),
     )
     out.write.mode("append").parquet(log_dir)
+    return read_log_folder(spark, log_dir).count() - before
 
 
 def kafka_writer(messages: DataFrame, bootstrap_servers: str, topic: str, options: dict | None = None):
