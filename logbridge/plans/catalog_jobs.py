@@ -11,8 +11,10 @@ from ..functions.timestamps import parse_iso_text, to_iso_text
 from ..operators import ordering
 from ..operators.cleanse import conform_rows
 from ..operators.decode import decode_messages
+from ..operators.classify import predict_missing
 from ..operators.hierarchy import ancestry
 from ..operators.merge import record_differences, replace_where, upsert_latest
+from ..operators.similarity import near_duplicates
 from ..sources.tables import scan_table, table_path
 from ..spec import ITEM_SPEC
 
@@ -391,3 +393,16 @@ def _column_diff_sql(spec) -> str:
 COLUMN_PROFILE_SQL = _profile_sql(ITEM_SPEC)
 RECONCILE_SOURCE_SINK_SQL = _reconcile_sql(ITEM_SPEC)
 COLUMN_DIFF_COUNTS_SQL = _column_diff_sql(ITEM_SPEC)
+
+
+def similar_item_descriptions(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of source items whose long descriptions are near copies (MinHash estimate of
+    the Jaccard similarity of their words and word pairs), each linked to the smallest
+    item id of its group."""
+    src = spark.read.parquet(table_path(data_dir, "item_source")).select("item_id", "item_long_desc")
+    return near_duplicates(src, "item_id", "item_long_desc", threshold)
+
+
+def predict_missing_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed class_id for each source item without one, learnt from the classified items."""
+    return predict_missing(item_source(spark, data_dir))
