@@ -122,3 +122,14 @@ FROM (SELECT unnest(regexp_split_to_array(value,
 WHERE word <> ''
 GROUP BY word
 """
+
+
+def observe_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received, accepted and rejected messages, counted while the accepted ones flow on to
+    the next step (a landed folder) in the same run."""
+    run = new_run_dir(spark, "flow")
+    q = consumers.observed_flow(spark, table_path(data_dir, "item_messages"), f"{run}/out", f"{run}/checkpoint", TOPIC)
+    received, accepted = consumers.flow_counts(q)
+    return spark.createDataFrame(
+        [(received, accepted, received - accepted)], "received bigint, accepted bigint, rejected bigint"
+    )

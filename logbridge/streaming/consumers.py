@@ -197,3 +197,51 @@ def hourly_volume_query(
     writer = counts.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def observed_flow(
+    spark: SparkSession,
+    log_path: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    topic: str | None = None,
+    spec: RecordSpec = ITEM_SPEC,
+    name: str = "flow",
+):
+    """Pass the decoded log through unchanged to ``out_dir`` (accepted messages) while
+    counting received and accepted messages as metrics of the same run.
+
+    The counts are Spark observed metrics: they are computed by the query that
+    writes the messages, with no second read. Returns the finished query; the
+    per-batch counts are in its progress reports under ``name``.
+    """
+    stream = stream_log_folder(spark, log_path)
+    if topic is not None:
+        stream = stream.filter(F.col("topic") == topic)
+    decoded = decode_messages(stream.dropDuplicates(POSITION), spec)
+    observed = decoded.observe(
+        name, F.count(F.lit(1)).alias("received"), F.count_if(F.col("accepted")).alias("accepted")
+    )
+    q = (
+        observed.filter("accepted")
+        .select(*POSITION, "timestamp", *spec.names)
+        .writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q
+
+
+def flow_counts(query, name: str = "flow") -> tuple[int, int]:
+    """Received and accepted messages summed over a finished query's batches."""
+    received = accepted = 0
+    for p in query.recentProgress:
+        m = (p.get("observedMetrics") if isinstance(p, dict) else p.observedMetrics) or {}
+        row = m.get(name)
+        if row is not None:
+            received += int(row["received"])
+            accepted += int(row["accepted"])
+    return received, accepted

@@ -176,3 +176,15 @@ def test_upsert_and_replace_are_rerunnable(spark):
     r1 = replace_where(target, changes, pred)
     r2 = replace_where(r1, changes, pred)
     assert sorted((r["item_id"], r["short_dsc"]) for r in r2.collect()) == [("A", "new"), ("B", "keep")]
+
+
+def test_merge_statements_name_every_column():
+    from logbridge.sources.jdbc import merge_statement
+
+    mysql = merge_statement("item_sink", "item_stage", ITEM_SPEC, "mysql")
+    ansi = merge_statement("item_sink", "item_stage", ITEM_SPEC, "ansi")
+    for f in ITEM_SPEC.non_key:
+        assert f"{f.name} = VALUES({f.name})" in mysql
+        assert f"t.{f.name} = s.{f.name}" in ansi
+    assert "ON DUPLICATE KEY UPDATE" in mysql and "item_id = VALUES" not in mysql
+    assert ansi.startswith("MERGE INTO item_sink t USING item_stage s ON t.item_id = s.item_id")

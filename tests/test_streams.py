@@ -145,3 +145,13 @@ def test_changed_since_advances(spark, sf001, scratch):
     second = replication.export_changed_since(spark, sf001, "2024-01-01T00:00:00", log, state)
     assert second.count() == 0
     assert read_log_folder(spark, log).count() == first.count()
+
+
+def test_observed_flow_counts_match_the_reject_report(spark, sf001):
+    from logbridge.plans import log_jobs, stream_jobs
+
+    flow = stream_jobs.observe_flow(spark, sf001).first()
+    report = log_jobs.reject_report(spark, sf001).collect()
+    assert flow["received"] == sum(r["received"] for r in report)
+    assert flow["accepted"] == sum(r["accepted"] for r in report)
+    assert flow["rejected"] == flow["received"] - flow["accepted"]
