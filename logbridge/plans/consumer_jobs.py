@@ -20,8 +20,13 @@ def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (topic, partition, offset) of the item topic."""
-    return distinct_positions(item_log(spark, data_dir).select(*POSITION))
+    """Distinct (topic, partition, offset) of the item topic.
+
+    Positions are never null; saying so up front keeps every use of this frame
+    the same plan, so its shuffle is computed once and reused.
+    """
+    log = item_log(spark, data_dir).filter(F.col("partition").isNotNull() & F.col("offset").isNotNull())
+    return distinct_positions(log.select(*POSITION))
 
 
 def committed_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from ..sources.log_folder import read_log_folder
 from ..sources.tables import POSITION, distinct_positions, read_log, table_path
 from ..spec import ITEM_SPEC
 from ..storage import new_run_dir
+from .catalog_jobs import item_sink, item_source
 
 TOPIC = "item_topic"
 DEFAULT_NOW = "2026-04-01T00:00:00"
@@ -384,3 +385,37 @@ SELECT * FROM m
 WHERE key IS NULL
    OR "offset" = (SELECT max(o."offset") FROM m o WHERE o."partition" = m."partition" AND o.key = m.key)
 """
+
+
+def reject_reasons_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per partition, rule and field (a structural failure has no field),
+    so producers can see which fields they send wrongly."""
+    d = distinct_positions(decoded_log(spark, data_dir).filter(~F.col("accepted")).select(*POSITION, "error"))
+    rule = F.when(F.col("error").contains(": "), F.substring_index("error", ": ", 1)).otherwise(F.col("error"))
+    fields = F.when(
+        F.col("error").contains(": "), F.split(F.substring_index("error", ": ", -1), ", ")
+    ).otherwise(F.array(F.lit(None).cast("string")))
+    return (
+        d.select("partition", rule.alias("rule"), F.explode(fields).alias("field"))
+        .groupBy("partition", "rule", "field")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
+def item_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items named under more than one spelling (case, surrounding spaces) across the log's
+    accepted messages and the source and sink tables: one row per spelling and place."""
+    log_ids = accepted_items(spark, data_dir).select(F.col("item_id"), F.lit("log").alias("found_in"))
+    src = item_source(spark, data_dir).select("item_id", F.lit("item_source").alias("found_in"))
+    sink = item_sink(spark, data_dir).select("item_id", F.lit("item_sink").alias("found_in"))
+    seen = (
+        log_ids.unionByName(src)
+        .unionByName(sink)
+        .groupBy("item_id", "found_in")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .withColumn("canonical_id", F.upper(F.trim("item_id")))
+    )
+    variants = seen.groupBy("canonical_id").agg(F.count_distinct("item_id").alias("_n")).filter("_n > 1")
+    return seen.join(variants, "canonical_id", "left_semi").select(
+        "canonical_id", F.col("item_id").alias("spelling"), "found_in", "occurrences"
+    )

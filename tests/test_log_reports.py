@@ -251,3 +251,30 @@ def test_estimates_within_their_bounds(spark, case):
             hi = len(sizes) - 1 - sizes[::-1].index(r[col])
             target = q * len(sizes)
             assert lo - 0.01 * len(sizes) - 1 <= target <= hi + 0.01 * len(sizes) + 1
+
+
+def test_item_id_spellings(spark, case):
+    folder, m = case
+    counts = Counter()
+    for i in m[m["accepted"] & m["item_id"].notna()]["item_id"]:
+        counts[(i, "log")] += 1
+    for table in ("item_source", "item_sink"):
+        for i in pq.read_table(os.path.join(folder, f"{table}.parquet"), columns=["item_id"]).column(0).to_pylist():
+            counts[(i, table)] += 1
+    spellings = {}
+    for (i, _) in counts:
+        spellings.setdefault(i.strip().upper(), set()).add(i)
+    want = {(i.strip().upper(), i, where, n) for (i, where), n in counts.items() if len(spellings[i.strip().upper()]) > 1}
+    got = {(r["canonical_id"], r["spelling"], r["found_in"], r["occurrences"]) for r in spark_rows(lj.item_id_spellings(spark, folder))}
+    assert got == want
+
+
+def test_reject_reasons_add_up(spark, case):
+    folder, m = case
+    rejected = m[~m["accepted"]]
+    got = spark_rows(lj.reject_reasons_by_field(spark, folder))
+    structural = sum(r["messages"] for r in got if r["field"] is None)
+    assert structural == int((~m["decodable"] & m["keys"].isna()).sum())
+    per_partition = rejected.groupby("partition").size().to_dict()
+    for p, n in per_partition.items():
+        assert sum(r["messages"] for r in got if r["partition"] == p) >= n
