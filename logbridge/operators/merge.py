@@ -105,9 +105,13 @@ def replace_where(target: DataFrame, rows: DataFrame, predicate: Column) -> Data
     return keep.unionByName(add.select(*target.columns))
 
 
-def change_history(accepted: DataFrame, key: str = "item_id", bucket_seconds: int = 3600) -> DataFrame:
+def change_history(accepted: DataFrame, key: str = "item_id", bucket_seconds: int = 60) -> DataFrame:
     """Number each key's messages by (timestamp, partition, offset) and give each
-    version its validity interval [timestamp, next version's timestamp)."""
+    version its validity interval [timestamp, next version's timestamp).
+
+    A key is scanned in ``bucket_seconds`` slices of message time, so even a key
+    holding a third of the log is spread over many small window tasks.
+    """
     return scan_in_order(
         accepted,
         group=[key],

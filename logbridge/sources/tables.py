@@ -72,7 +72,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     reads only the file listing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
+    # Only the number of files crosses to Python, never the listing itself.
+    if len(df._jdf.inputFiles()) < cores:
         # Hashing on the log position means a later de-duplication of landed
         # copies finds the rows already co-located and adds no shuffle.
         cols = [c for c in POSITION if c in df.columns]

@@ -124,12 +124,13 @@ def start_ingest(
     topic: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1024,
 ):
     """Start the ingest query over a log folder; returns the StreamingQuery.
 
-    ``available_now`` processes what is there and stops; otherwise batches run
-    every ``processing_time``.
+    ``available_now`` processes what is there and stops (in batches of at most
+    ``max_files_per_trigger`` files, so a large backlog never becomes one
+    batch); otherwise batches run every ``processing_time``.
     """
     stream = stream_log_folder(spark, log_path, max_files_per_trigger)
 
