@@ -40,9 +40,17 @@ def winning_positions(msgs: DataFrame, key: str = "item_id") -> DataFrame:
 
 
 def latest_rows(msgs: DataFrame, key: str = "item_id") -> DataFrame:
-    """The winning row of each key, all columns kept (``msgs`` one row per position)."""
-    winners = winning_positions(msgs.select(key, *POSITION, "timestamp"), key).select(*POSITION)
-    return msgs.join(winners, POSITION, "left_semi")
+    """The winning row of each (non-null) key, all columns kept.
+
+    Two aggregations that combine map-side carry the whole row: the
+    highest-offset row per (key, partition), then the latest of those by
+    (timestamp, partition). The log is decoded once and never joined with
+    itself; rows landed twice are identical, so they need no de-duplication.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in msgs.columns])
+    per_partition = msgs.groupBy(key, "topic", "partition").agg(F.max_by(row, "offset").alias("_r"))
+    best = F.max_by(F.col("_r"), F.struct(F.col("_r.timestamp"), F.col("partition"), F.col("topic")))
+    return per_partition.groupBy(key).agg(best.alias("_r")).select("_r.*")
 
 
 def upsert_latest(target: DataFrame, changes: DataFrame, key: str | list[str] = "item_id") -> DataFrame:
@@ -119,31 +127,36 @@ def change_history(accepted: DataFrame, key: str = "item_id", bucket_seconds: in
         bucket=time_bucket("timestamp", bucket_seconds),
         index="version",
         following={"timestamp": "valid_to"},
+        pin=True,
     ).withColumnRenamed("timestamp", "valid_from")
 
 
 def stale_winners(accepted: DataFrame, key: str = "item_id", updated: str = "last_update_dte") -> DataFrame:
     """Keys whose winning message carries an older update time than the newest one sent.
 
-    A null update time in the winner counts as oldest; in other messages it is ignored.
+    A null update time in the winner counts as oldest; in other messages it is
+    ignored. One pass of map-side-combined aggregations; no join.
     """
-    winners = winning_positions(accepted.select(key, *POSITION, "timestamp"), key)
-    newest = accepted.groupBy(key).agg(F.max(updated).alias("newest_update"))
-    winner_rows = accepted.select(*POSITION, F.col(updated).alias("winner_update"))
-    return (
-        winners.join(winner_rows, POSITION)
-        .join(newest, key)
-        .filter(
-            F.col("newest_update").isNotNull()
-            & (F.col("winner_update").isNull() | (F.col("winner_update") < F.col("newest_update")))
-        )
-        .select(
-            key,
-            F.col("partition").alias("winner_partition"),
-            F.col("offset").alias("winner_offset"),
-            "winner_update",
-            "newest_update",
-        )
+    per_partition = accepted.groupBy(key, "topic", "partition").agg(
+        F.max_by(F.struct("offset", "timestamp", F.col(updated).alias("u")), "offset").alias("_w"),
+        F.max(updated).alias("_newest"),
+    )
+    per_key = per_partition.groupBy(key).agg(
+        F.max_by(F.struct("partition", "_w"), F.struct(F.col("_w.timestamp"), F.col("partition"), F.col("topic"))).alias(
+            "_b"
+        ),
+        F.max("_newest").alias("newest_update"),
+    )
+    out = per_key.select(
+        key,
+        F.col("_b.partition").alias("winner_partition"),
+        F.col("_b._w.offset").alias("winner_offset"),
+        F.col("_b._w.u").alias("winner_update"),
+        "newest_update",
+    )
+    return out.filter(
+        F.col("newest_update").isNotNull()
+        & (F.col("winner_update").isNull() | (F.col("winner_update") < F.col("newest_update")))
     )
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..storage import ensure_checkpoint_dir
+
 
 def offset_bucket(offset: str = "offset", width: int = 1 << 16) -> Column:
     """Bucket of a unique integer position: at most ``width`` rows per group and bucket."""
@@ -32,6 +34,7 @@ def scan_in_order(
     index: str | None = None,
     following: dict[str, str] | None = None,
     prior_max: dict[str, str] | None = None,
+    pin: bool = False,
 ) -> DataFrame:
     """Add per-row results of an ordered scan within each group.
 
@@ -43,10 +46,17 @@ def scan_in_order(
       group (null for the last row).
     - ``prior_max``: {column: name} - the greatest value of the column among the
       earlier rows of the group (null for the first row).
+
+    The input is read by two branches (the windows and the per-bucket table).
+    With ``pin`` it is checkpointed to the shared folder first, so costly input
+    (a decoded log) is computed once.
     """
     following = following or {}
     prior_max = prior_max or {}
     b = df.withColumn("_b", bucket)
+    if pin:
+        ensure_checkpoint_dir(df.sparkSession)
+        b = b.checkpoint(eager=True)
     w = Window.partitionBy(*group, "_b").orderBy(*order)
     local = {"_li": F.row_number().over(w)}
     for c in following:

@@ -170,7 +170,8 @@ def replicate_table(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW)
 
 
 def _state_from(decoded: DataFrame, now) -> DataFrame:
-    accepted = distinct_positions(decoded.filter("accepted").select(*POSITION, "timestamp", *ITEM_SPEC.names))
+    # Rows landed twice are identical and pick the same winner: no de-duplication needed.
+    accepted = decoded.filter("accepted").select(*POSITION, "timestamp", *ITEM_SPEC.names)
     changes = latest_changes(accepted, ITEM_SPEC, now)
     return changes.select(
         *ITEM_SPEC.names,
@@ -215,8 +216,7 @@ def item_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_winner_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose winning message carries an older update time than another accepted one."""
     d = decoded_log(spark, data_dir).filter(F.col("accepted") & F.col("item_id").isNotNull())
-    rows = distinct_positions(d.select(*POSITION, "timestamp", "item_id", "last_update_dte"))
-    return stale_winners(rows, "item_id", "last_update_dte")
+    return stale_winners(d.select(*POSITION, "timestamp", "item_id", "last_update_dte"), "item_id", "last_update_dte")
 
 
 def sink_drift_report(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
