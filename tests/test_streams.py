@@ -155,3 +155,16 @@ def test_observed_flow_counts_match_the_reject_report(spark, sf001):
     assert flow["received"] == sum(r["received"] for r in report)
     assert flow["accepted"] == sum(r["accepted"] for r in report)
     assert flow["rejected"] == flow["received"] - flow["accepted"]
+
+
+def test_keyed_messages_decode_back_to_unfilled_rows(spark, sf001, scratch):
+    from logbridge.functions.codec import conformed_columns
+
+    out = replication.export_routed(spark, sf001, os.path.join(scratch, "log"))
+    tags = {r["tag"] for r in out.select("tag").distinct().collect()}
+    assert tags == {"item_group", "manual-item-group"}
+    decoded = decode_messages(read_log_folder(spark, os.path.join(scratch, "log")), ITEM_SPEC)
+    assert decoded.filter(~F.col("accepted")).count() == 0
+    src = replication.item_source(spark, sf001).select(*conformed_columns(ITEM_SPEC, zero_fill=False))
+    got = decoded.select(*ITEM_SPEC.names)
+    assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
