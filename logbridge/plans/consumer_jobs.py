@@ -96,8 +96,14 @@ def append_audit(accepted: DataFrame, audit_dir: str, group: str, batch_time=Non
     start = F.lit(0).cast("bigint")
     if path_exists(spark, audit_dir):
         existing = spark.read.parquet(audit_dir).filter(F.col("consumer_group") == group)
+        # Only audit rows at or after the lowest new offset of each partition can
+        # collide; the per-partition bounds are one row per log partition.
+        lows = rows.groupBy("kafka_topic", "kafka_partition").agg(F.min("kafka_offset").alias("_low"))
+        recent = existing.join(F.broadcast(lows), ["kafka_topic", "kafka_partition"]).filter(
+            F.col("kafka_offset") >= F.col("_low")
+        )
         rows = rows.join(
-            existing.select("consumer_group", "kafka_topic", "kafka_partition", "kafka_offset"),
+            recent.select("consumer_group", "kafka_topic", "kafka_partition", "kafka_offset"),
             ["consumer_group", "kafka_topic", "kafka_partition", "kafka_offset"],
             "left_anti",
         )
