@@ -255,10 +255,18 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decoded_once_each(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item topic decoded, one row per position.
+
+    For jobs that keep whole decoded rows, copies are collapsed on the raw
+    envelope first: it is far narrower than the decoded record.
+    """
+    return decode_messages(distinct_positions(item_log(spark, data_dir)), ITEM_SPEC)
+
+
 def decode_item_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message decoded to typed item columns, with acceptance flags and a reason for rejects."""
-    d = decoded_log(spark, data_dir)
-    return distinct_positions(d).drop("value").withColumnRenamed("value_text", "value")
+    return decoded_once_each(spark, data_dir).drop("value").withColumnRenamed("value_text", "value")
 
 
 def filter_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,8 +288,8 @@ def split_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str | None
 
 
 def _accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = decoded_log(spark, data_dir).filter("accepted")
-    return distinct_positions(d.select(*POSITION, "timestamp", *ITEM_SPEC.names))
+    d = decoded_once_each(spark, data_dir).filter("accepted")
+    return d.select(*POSITION, "timestamp", *ITEM_SPEC.names)
 
 
 def fill_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:
