@@ -79,9 +79,9 @@ def apply_batch(
     if topic is not None:
         batch = batch.filter(F.col("topic") == topic)
     # Copies are collapsed on the raw envelope (narrower than the decoded row).
-    # Hashing on the position with an explicit partition count is the
-    # de-duplication's own shuffle, and it spreads the decode over all tasks.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Hashing on the position into one partition per core is the
+    # de-duplication's own shuffle, and it spreads the decode over all cores.
+    n = spark.sparkContext.defaultParallelism
     decoded = decode_messages(distinct_positions(batch.repartition(n, *POSITION)), spec).persist()
     try:
         rejects = decoded.filter(~F.col("accepted")).select(
