@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..spec import RecordSpec
-from .timestamps import parse_iso_text, to_iso_text
+from .timestamps import to_iso_text
 
 CORRUPT_COLUMN = "_corrupt_record"
 # Decimals are read wide and narrowed afterwards, so an out-of-range value is
@@ -74,23 +74,3 @@ def parse_schema(spec: RecordSpec) -> T.StructType:
         fields.append(T.StructField(f.wire, t, True))
     fields.append(T.StructField(CORRUPT_COLUMN, T.StringType(), True))
     return T.StructType(fields)
-
-
-def parse_options() -> dict:
-    return {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-        "allowSingleQuotes": "true",
-    }
-
-
-def typed_value(f, raw: Column) -> Column:
-    """Convert one raw parsed field to its spec type; null when it does not convert."""
-    if f.kind in ("int", "bigint"):
-        d = raw.try_cast("decimal(38,10)")
-        return F.when(d == F.floor(d), d.try_cast(f.spark_type))
-    if f.kind == "timestamp":
-        return parse_iso_text(raw)
-    if f.kind == "decimal":
-        return raw.try_cast(f.spark_type)
-    return raw

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..spec import ITEM_SPEC, RecordSpec
 
-ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 POSITION = ["topic", "partition", "offset"]
 
 

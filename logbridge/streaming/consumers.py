@@ -24,12 +24,6 @@ from ..sources.log_folder import path_exists, stream_log_folder
 from ..sources.tables import POSITION, distinct_positions
 from ..spec import ITEM_SPEC, RecordSpec
 
-COMMIT_SCHEMA = (
-    "consumer_group string, topic string, partition int, committed_offset bigint, "
-    "committed_at timestamp, metadata string"
-)
-
-
 def consume(
     spark: SparkSession,
     log_path: str,

@@ -29,9 +29,6 @@ from ..sources.tables import POSITION, distinct_positions
 from ..spec import ITEM_SPEC, RecordSpec
 from ..storage import committed_versions, version_path
 
-REJECT_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "error"]
-
-
 def with_stored_position(df: DataFrame) -> DataFrame:
     """Keep the message position under the stored-position names."""
     return df.withColumns(

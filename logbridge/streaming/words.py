@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.cleanse import prefix_text
 from ..storage import stream_glob
 
 # Unicode white space, plus the four ASCII separator controls that text tools
@@ -18,7 +19,7 @@ def text_stream(spark: SparkSession, path: str, schema: str = "line_id bigint, t
 
 def prefixed(lines: DataFrame, label: str = "Processed: ") -> DataFrame:
     """Each line with ``label`` in front of its text; a null text stays null."""
-    return lines.select("line_id", F.concat(F.lit(label), F.col("value")).alias("value"))
+    return prefix_text(lines.select("line_id", "value"), "value", label)
 
 
 def words(lines: DataFrame) -> DataFrame:
