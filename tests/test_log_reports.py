@@ -278,3 +278,43 @@ def test_reject_reasons_add_up(spark, case):
     per_partition = rejected.groupby("partition").size().to_dict()
     for p, n in per_partition.items():
         assert sum(r["messages"] for r in got if r["partition"] == p) >= n
+
+
+def test_state_as_of(spark, case):
+    folder, m = case
+    at = pd.Timestamp("2026-02-15")
+    a = m[m["accepted"] & m["item_id"].notna() & (m["timestamp"] <= at)]
+    win = _winners(a)
+    got = {
+        r["item_id"]: (r["partition"], r["offset"])
+        for r in spark_rows(rj.item_state_as_of(spark, folder, "2026-02-15T00:00:00Z"))
+        if r["item_id"] in win
+    }
+    assert got == {i: (r.partition, r.offset) for i, r in win.items()}
+
+
+def test_catch_up_ingest(spark, case):
+    folder, m = case
+    pos = _positions(folder, "item_group")
+    first = m.groupby("partition")["offset"].min().to_dict()
+    start = {p: pos.get(p, first[p]) for p in first}
+    a = m[m["accepted"] & m["item_id"].notna() & (m["offset"] >= m["partition"].map(start))]
+    win = _winners(a)
+    sink = pq.read_table(os.path.join(folder, "item_sink.parquet"), columns=["item_id", "short_dsc"]).to_pylist()
+    want = {r["item_id"]: r["short_dsc"] for r in sink}
+    for i, r in win.items():
+        want[i] = r.short_dsc if r.short_dsc is not None else "N/A"
+    got = {r["item_id"]: r["short_dsc"] for r in spark_rows(rj.ingest_incremental(spark, folder)) if r["item_id"] in want}
+    assert got == want
+
+
+def test_replicate_table(spark, case):
+    folder, _ = case
+    src = pq.read_table(os.path.join(folder, "item_source.parquet"), columns=["item_id", "phase_id", "short_dsc"]).to_pylist()
+    sink = pq.read_table(os.path.join(folder, "item_sink.parquet"), columns=["item_id", "phase_id", "short_dsc"]).to_pylist()
+    want = {r["item_id"]: (r["phase_id"], r["short_dsc"]) for r in sink}
+    for r in src:
+        # The snapshot writes null integers as 0; ingest fills a null text with its default.
+        want[r["item_id"]] = (r["phase_id"] if r["phase_id"] is not None else 0, r["short_dsc"] if r["short_dsc"] is not None else "N/A")
+    got = {r["item_id"]: (r["phase_id"], r["short_dsc"]) for r in spark_rows(rj.replicate_table(spark, folder))}
+    assert got == want
