@@ -23,6 +23,8 @@ from ..operators.decode import decode_messages
 from ..sources.log_folder import path_exists, stream_log_folder
 from ..sources.tables import POSITION, distinct_positions
 from ..spec import ITEM_SPEC, RecordSpec
+from ..storage import committed_versions, version_path
+from .dedupe import first_deliveries
 
 def consume(
     spark: SparkSession,
@@ -169,26 +171,33 @@ def hourly_volume_query(
 ):
     """Stream per-partition message and accepted counts in UTC hour windows of message time.
 
-    No watermark: a late message still counts in its own hour. Landed copies are
-    collapsed by the streaming de-duplication on the log position (its state
-    holds the positions seen; a Kafka source has no landed copies). The whole
-    result is rewritten to ``out_dir`` after every batch.
+    No watermark: a late message still counts in its own hour. Landed copies
+    are dropped by ``dedupe.first_deliveries``, whose state is ranges of
+    delivered offsets. Each batch's counts are added to the previous counts
+    and written as a new version of ``out_dir`` (one row per hour and
+    partition), so a retried batch rewrites its own version.
     """
     stream = stream_log_folder(spark, log_path)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
     decoded = decode_messages(stream, spec).select(*POSITION, "timestamp", "accepted")
-    counts = (
-        decoded.dropDuplicates(POSITION)
-        .groupBy(F.window("timestamp", "1 hour").alias("w"), "partition")
-        .agg(F.count(F.lit(1)).alias("messages"), F.count_if("accepted").alias("accepted"))
-        .select(F.col("w.start").alias("window_start"), "partition", "messages", "accepted")
-    )
+    firsts = first_deliveries(decoded, [*POSITION, "timestamp", "accepted"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        counts = batch.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "partition").agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if("accepted").alias("accepted")
+        )
+        earlier = [v for v in committed_versions(spark, out_dir) if v < batch_id]
+        if earlier:
+            counts = (
+                spark.read.parquet(version_path(out_dir, earlier[-1]))
+                .unionByName(counts)
+                .groupBy("window_start", "partition")
+                .agg(F.sum("messages").alias("messages"), F.sum("accepted").alias("accepted"))
+            )
+        counts.write.mode("overwrite").parquet(version_path(out_dir, batch_id))
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+    writer = firsts.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -212,7 +221,8 @@ def observed_flow(
     stream = stream_log_folder(spark, log_path)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
-    decoded = decode_messages(stream.dropDuplicates(POSITION), spec)
+    firsts = first_deliveries(stream, ["key", "value", *POSITION, "timestamp"])
+    decoded = decode_messages(firsts, spec)
     observed = decoded.observe(
         name, F.count(F.lit(1)).alias("received"), F.count_if(F.col("accepted")).alias("accepted")
     )

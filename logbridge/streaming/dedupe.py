@@ -1,0 +1,88 @@
+"""First delivery of each log position in a stream, with small state.
+
+Rows landed twice share (topic, partition, offset). Instead of remembering
+every position seen, the state for each (topic, partition, block of
+``BLOCK`` offsets) is the list of offset ranges already delivered: offsets
+are dense within a partition, so a block usually needs one range however many
+messages it holds. Grouping by block keeps any one partition spread over many
+keys, so no task holds a whole partition. The operator sees only the narrow
+columns it is given.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The per-group function runs in Python workers on the executors; shipping
+# this module's code with it means executors need only pandas and numpy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK = 1 << 20
+STATE_SCHEMA = "starts array<bigint>, ends array<bigint>"
+
+
+def _covered(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which offsets fall inside the sorted, disjoint ranges [starts, ends]."""
+    if len(starts) == 0:
+        return np.zeros(len(offsets), dtype=bool)
+    i = np.searchsorted(starts, offsets, side="right") - 1
+    ok = i >= 0
+    res = np.zeros(len(offsets), dtype=bool)
+    res[ok] = offsets[ok] <= ends[i[ok]]
+    return res
+
+
+def _merge(starts: np.ndarray, ends: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges covering the old ranges plus the new offsets, merged where they touch."""
+    new = np.unique(new)
+    if len(new):
+        breaks = np.flatnonzero(np.diff(new) != 1)
+        run_starts = np.concatenate(([new[0]], new[breaks + 1]))
+        run_ends = np.concatenate((new[breaks], [new[-1]]))
+    else:
+        run_starts = run_ends = np.array([], dtype=np.int64)
+    s = np.concatenate((starts, run_starts)).astype(np.int64)
+    e = np.concatenate((ends, run_ends)).astype(np.int64)
+    order = np.argsort(s, kind="stable")
+    s, e = s[order], e[order]
+    out_s, out_e = [], []
+    for a, b in zip(s, e):
+        if out_s and a <= out_e[-1] + 1:
+            out_e[-1] = max(out_e[-1], b)
+        else:
+            out_s.append(a)
+            out_e.append(b)
+    return np.array(out_s, dtype=np.int64), np.array(out_e, dtype=np.int64)
+
+
+def first_deliveries(stream: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of a streaming envelope frame whose position was not delivered before.
+
+    ``columns`` must include topic, partition and offset; only they are kept.
+    """
+    keyed = stream.select(*columns).withColumn("_block", F.floor(F.col("offset") / F.lit(BLOCK)).cast("bigint"))
+    out_schema = stream.select(*columns).schema
+
+    def keep_new(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates(subset=["offset"])
+        if state.exists:
+            starts, ends = (np.array(x, dtype=np.int64) for x in state.get)
+        else:
+            starts = ends = np.array([], dtype=np.int64)
+        offsets = pdf["offset"].to_numpy(dtype=np.int64)
+        fresh = pdf[~_covered(offsets, starts, ends)]
+        starts, ends = _merge(starts, ends, fresh["offset"].to_numpy(dtype=np.int64))
+        state.update((starts.tolist(), ends.tolist()))
+        yield fresh[columns]
+
+    return keyed.groupBy("topic", "partition", "_block").applyInPandasWithState(
+        keep_new, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )

@@ -168,3 +168,32 @@ def test_keyed_messages_decode_back_to_unfilled_rows(spark, sf001, scratch):
     src = replication.item_source(spark, sf001).select(*conformed_columns(ITEM_SPEC, zero_fill=False))
     got = decoded.select(*ITEM_SPEC.names)
     assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
+
+
+def test_first_deliveries_across_batches_and_restarts(spark, scratch):
+    from logbridge.streaming.dedupe import first_deliveries
+
+    log = os.path.join(scratch, "log")
+    out = os.path.join(scratch, "out")
+    ck = os.path.join(scratch, "ck")
+
+    def run():
+        stream = consumers.stream_log_folder(spark, log)
+        q = (
+            first_deliveries(stream, ["topic", "partition", "offset", "value"])
+            .writeStream.format("parquet")
+            .option("path", out)
+            .option("checkpointLocation", ck)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        return sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
+
+    write_log_file(spark, log, ['{"a":1}', '{"a":2}', '{"a":3}'], start=0)
+    write_log_file(spark, log, ['{"a":2}', '{"a":3}'], start=1)  # the same positions landed again
+    first = run()
+    assert first == [(0, 0), (0, 1), (0, 2)]
+    write_log_file(spark, log, ['{"a":1}', '{"a":4}', '{"a":5}'], start=2 + 0)  # offset 2 again, then 3 and 4
+    write_log_file(spark, log, ['{"a":9}'], start=1_048_576 + 5)  # another offset block
+    assert run() == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (0, 1_048_581)]
