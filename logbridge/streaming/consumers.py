@@ -50,6 +50,8 @@ def consume(
     stream = stream_log_folder(spark, log_path)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
+    # Copies of a position landed in different batches are delivered once.
+    stream = first_deliveries(stream, ["key", "value", *POSITION, "timestamp"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         b = batch
@@ -58,7 +60,7 @@ def consume(
             b = b.join(s, ["topic", "partition"], "left").filter(
                 F.col("position").isNull() | (F.col("offset") >= F.col("position"))
             ).drop("position")
-        decoded = distinct_positions(decode_messages(b, spec)).persist()
+        decoded = decode_messages(b, spec).persist()
         try:
             project(decoded).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
             now = _dt.datetime.now(_dt.timezone.utc)
@@ -101,10 +103,11 @@ def replay(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str
     stream = stream_log_folder(spark, log_path)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
+    stream = first_deliveries(stream, [*POSITION, "value"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_positions(batch.select(*POSITION, utf8_text("value").alias("value")))
-        rows.select("partition", "offset", "value").write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        rows = batch.select("partition", "offset", utf8_text("value").alias("value"))
+        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
 
     return (
         stream.writeStream.foreachBatch(each)
