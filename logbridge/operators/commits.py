@@ -117,13 +117,23 @@ def consumer_lag(commits: DataFrame, log_positions: DataFrame) -> DataFrame:
     )
 
 
+def group_commit_positions(commits: DataFrame, group: str) -> DataFrame:
+    """(topic, partition, position) of one group's latest commits."""
+    mine = distinct_commits(commits.filter(F.col("consumer_group") == group))
+    return committed_positions(mine).select("topic", "partition", "position")
+
+
 def from_position(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages at or after a group's start position on their partition.
+    """Messages at or after a group's start position on their partition; all
+    messages of partitions without a position (the group starts at their first
+    offset).
 
     ``starts`` has one row per (topic, partition) for the group, so it is as
     small as the topic's partition list.
     """
     s = starts.select("topic", "partition", "position")
-    return messages.join(F.broadcast(s), ["topic", "partition"]).filter(F.col("offset") >= F.col("position")).drop(
-        "position"
+    return (
+        messages.join(F.broadcast(s), ["topic", "partition"], "left")
+        .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
+        .drop("position")
     )

@@ -51,7 +51,7 @@ def commit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_messages(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
     """Decoded messages at or after ``group``'s position, one row per position."""
-    starts = ops.group_start_positions(offset_commits(spark, data_dir), log_positions(spark, data_dir), group)
+    starts = ops.group_commit_positions(offset_commits(spark, data_dir), group)
     return ops.from_position(decoded_log(spark, data_dir), starts)
 
 

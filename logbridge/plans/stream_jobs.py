@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.commits import group_start_positions
+from ..operators.commits import group_commit_positions
 from ..sources.tables import read_table, table_path
 from ..spec import ITEM_SPEC
 from ..storage import committed_versions, new_run_dir, version_path
 from ..streaming import consumers, words
 from ..streaming.ingest import current_table, start_ingest
-from .consumer_jobs import log_positions
 from .log_jobs import DEFAULT_NOW, TOPIC
 
 
@@ -26,9 +25,8 @@ def _run(query) -> None:
 
 
 def _group_starts(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
-    commits = read_table(spark, data_dir, "offset_commits")
-    starts = group_start_positions(commits, log_positions(spark, data_dir), group)
-    return starts.select("topic", "partition", "position")
+    # Partitions without a commit have no row: the group reads them from the start.
+    return group_commit_positions(read_table(spark, data_dir, "offset_commits"), group)
 
 
 def listen_log(spark: SparkSession, data_dir: str, group: str = "item_group") -> DataFrame:
