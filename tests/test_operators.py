@@ -188,3 +188,24 @@ def test_merge_statements_name_every_column():
         assert f"t.{f.name} = s.{f.name}" in ansi
     assert "ON DUPLICATE KEY UPDATE" in mysql and "item_id = VALUES" not in mysql
     assert ansi.startswith("MERGE INTO item_sink t USING item_stage s ON t.item_id = s.item_id")
+
+
+def test_change_history_with_a_hot_key_spread_over_buckets(spark):
+    from logbridge.operators.merge import change_history
+
+    rnd = random.Random(11)
+    rows, t0 = [], dt.datetime(2026, 1, 1)
+    for k in range(900):
+        item = "HOT" if k % 3 == 0 else f"I{rnd.randint(0, 40):02d}"  # one key holds a third of the rows
+        rows.append((item, "t", rnd.randint(0, 2), k, t0 + dt.timedelta(seconds=rnd.randint(0, 3000))))
+    df = spark.createDataFrame(rows, "item_id string, topic string, partition int, offset long, timestamp timestamp")
+    got = {
+        (r["item_id"], r["version"]): (r["offset"], r["valid_to"])
+        for r in change_history(df, "item_id", bucket_seconds=60).collect()
+    }
+    want = {}
+    for item in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == item), key=lambda r: (r[4], r[2], r[3]))
+        for v, r in enumerate(mine):
+            want[(item, v + 1)] = (r[3], mine[v + 1][4] if v + 1 < len(mine) else None)
+    assert got == want
