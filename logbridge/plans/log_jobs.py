@@ -277,13 +277,13 @@ def filter_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Write every message that cannot be accepted, with its envelope and a reason, to a
-    quarantine folder, and return the folder's contents."""
+    new quarantine folder (an existing folder is an error), and return its contents."""
     out = quarantine_dir or new_run_dir(spark, "quarantine")
     d = decoded_log(spark, data_dir).filter(~F.col("accepted"))
     rejects = distinct_positions(
         d.select(*POSITION, "key", F.col("value_text").alias("value"), "timestamp", "error")
     )
-    rejects.write.mode("overwrite").parquet(out)
+    rejects.write.parquet(out)
     return spark.read.parquet(out).select("partition", "offset", "key", "value", "timestamp", "error")
 
 
@@ -317,7 +317,7 @@ def dedupe_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write the log with rows landed twice collapsed to one per position, and return it."""
     out = out_dir or new_run_dir(spark, "dedupe")
     raw = spark.read.parquet(table_path(data_dir, "item_messages"))
-    distinct_positions(raw).write.mode("overwrite").parquet(out)
+    distinct_positions(raw).write.parquet(out)
     return read_log_folder(spark, out)
 
 
@@ -325,7 +325,7 @@ def compact_log(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write the log compacted like a key-compacted topic (newest message per key and
     partition, unkeyed messages kept), and return it."""
     out = out_dir or new_run_dir(spark, "compacted")
-    log_stats.compact_log(distinct_positions(item_log(spark, data_dir))).write.mode("overwrite").parquet(out)
+    log_stats.compact_log(distinct_positions(item_log(spark, data_dir))).write.parquet(out)
     return read_log_folder(spark, out)
 
 

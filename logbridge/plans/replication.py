@@ -296,7 +296,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str, group: str = "item_gr
     changes = latest_changes(accepted, ITEM_SPEC, now)
     sink = empty_position(item_sink(spark, data_dir))
     merged = upsert_by_position(sink, changes, "item_id")
-    merged.write.mode("overwrite").parquet(f"{run}/table")
+    merged.write.parquet(f"{run}/table")
     ends = decoded.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     ends.select(
         F.lit(group).alias("consumer_group"),

@@ -108,7 +108,8 @@ def word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the word stream, counted as a stream."""
     run = new_run_dir(spark, "word-counts")
     _run(words.start_word_counts(spark, table_path(data_dir, "word_stream"), f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select("word", F.col("occurrences").cast("bigint").alias("occurrences"))
+    counts = words.current_counts(spark, f"{run}/out")
+    return counts.select("word", F.col("occurrences").cast("bigint").alias("occurrences"))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleanse import prefix_text
-from ..storage import stream_glob
+from ..storage import committed_versions, stream_glob, version_path
 
 # Unicode white space, plus the four ASCII separator controls that text tools
 # also split on.
@@ -41,16 +41,26 @@ def start_prefix_words(spark: SparkSession, path: str, out_dir: str, checkpoint_
 
 
 def start_word_counts(spark: SparkSession, path: str, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Stream running word counts; the full table is rewritten to ``out_dir`` after each batch.
+    """Stream running word counts; after each batch the full table is written as a
+    new version ``v=<batch>`` of ``out_dir`` (see ``current_counts``).
 
     The counts live in the streaming state, so a restart from the checkpoint
-    continues them without counting a line twice.
+    continues them without counting a line twice; a retried batch rewrites only
+    its own version.
     """
     counts = word_counts(text_stream(spark, path))
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        batch.write.mode("overwrite").parquet(version_path(out_dir, batch_id))
 
     q = counts.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     return q.start()
+
+
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete version of a word-count folder."""
+    versions = committed_versions(spark, out_dir)
+    if not versions:
+        return spark.createDataFrame([], "word string, occurrences bigint")
+    return spark.read.parquet(version_path(out_dir, versions[-1]))

@@ -122,10 +122,10 @@ def test_word_counts_restart_without_double_counting(spark, scratch):
     add([(1, t, "a b  a"), (2, t, None), (3, t, ""), (4, t, " \tB a ")])
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     words.start_word_counts(spark, src, out, ck).awaitTermination()
-    assert {r["word"]: r["occurrences"] for r in spark.read.parquet(out).collect()} == {"a": 3, "b": 1, "B": 1}
+    assert {r["word"]: r["occurrences"] for r in words.current_counts(spark, out).collect()} == {"a": 3, "b": 1, "B": 1}
     add([(5, t, "b c")])
     words.start_word_counts(spark, src, out, ck).awaitTermination()
-    assert {r["word"]: r["occurrences"] for r in spark.read.parquet(out).collect()} == {"a": 3, "b": 2, "B": 1, "c": 1}
+    assert {r["word"]: r["occurrences"] for r in words.current_counts(spark, out).collect()} == {"a": 3, "b": 2, "B": 1, "c": 1}
 
 
 def test_audit_appends_each_position_once(spark, sf001, scratch):
