@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from .sequence import offset_bucket, scan_in_order
 
+POSITION = ["topic", "partition", "offset"]
+
 
 def partition_offsets(msgs: DataFrame) -> DataFrame:
     """First and last offset, end offset, message count, missing offsets and time range per partition."""
@@ -76,10 +78,25 @@ def late_messages(msgs: DataFrame) -> DataFrame:
 def duplicate_deliveries(msgs: DataFrame) -> DataFrame:
     """Messages repeating the key and value (byte for byte, nulls equal) of an earlier offset.
 
-    Repeat sets are found by a map-side-combined aggregation; only sets with two or
-    more members are joined back, so the join's small side is usually tiny.
+    Two phases keep the shuffles narrow: repeat candidates are found by grouping
+    64-bit hashes and lengths of key and value; only candidate rows (fetched by
+    a join on the log position, on which ``msgs`` is already partitioned) are
+    then grouped by their exact bytes.
     """
-    keyed = msgs.select(
+    hashed = msgs.select(
+        *POSITION,
+        F.col("key").isNull().alias("_kn"),
+        F.xxhash64("key").alias("_kh"),
+        F.col("value").isNull().alias("_vn"),
+        F.xxhash64("value").alias("_vh"),
+        F.coalesce(F.octet_length("value"), F.lit(-1)).alias("_vl"),
+    )
+    # Every signature column is non-null, so the equi-join below matches null keys and values too.
+    sig = ["partition", "_kn", "_kh", "_vn", "_vh", "_vl"]
+    candidate_sets = hashed.groupBy(*sig).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1)
+    candidates = hashed.join(candidate_sets, sig, "left_semi").select(*POSITION)
+    rows = msgs.join(candidates, POSITION, "left_semi")
+    keyed = rows.select(
         "partition",
         "offset",
         F.col("key").isNull().alias("_kn"),

@@ -54,7 +54,9 @@ def test_matches_reference_sql(spark, sf001, con, name):
     assert_same_rows(got, rows_of_duck(con, sql, cols))
 
 
-@pytest.mark.parametrize("name", ["item_ancestry", "column_profile", "offset_gaps", "late_messages", "commit_activity"])
+@pytest.mark.parametrize(
+    "name", ["item_ancestry", "column_profile", "offset_gaps", "late_messages", "commit_activity", "duplicate_deliveries", "compact_log"]
+)
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     fn, sql = CASES[name]
     cols, got = rows_of_spark(fn(spark, odd_dir))
