@@ -427,3 +427,24 @@ def item_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return seen.join(variants, "canonical_id", "left_semi").select(
         "canonical_id", F.col("item_id").alias("spelling"), "found_in", "occurrences"
     )
+
+
+def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log partition: its messages and share of the log, and its busiest item (most
+    accepted messages, ties to the smaller id) with that item's share of the partition."""
+    msgs = distinct_positions(item_log(spark, data_dir).select(*POSITION))
+    per_partition = msgs.groupBy("partition").agg(F.count(F.lit(1)).alias("messages"))
+    per_item = accepted_items(spark, data_dir).groupBy("partition", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    busiest = per_item.groupBy("partition").agg(F.min(F.struct((-F.col("n")).alias("neg"), "item_id")).alias("_b"))
+    total = F.sum("messages").over(Window.partitionBy())
+    return (
+        per_partition.join(busiest, "partition", "left")
+        .select(
+            "partition",
+            "messages",
+            (F.col("messages") / total).cast("double").alias("share_of_log"),
+            F.col("_b.item_id").alias("top_item"),
+            (-F.col("_b.neg")).cast("bigint").alias("top_item_messages"),
+            ((-F.col("_b.neg")) / F.col("messages")).cast("double").alias("top_item_share"),
+        )
+    )

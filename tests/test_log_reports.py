@@ -318,3 +318,17 @@ def test_replicate_table(spark, case):
         want[r["item_id"]] = (r["phase_id"] if r["phase_id"] is not None else 0, r["short_dsc"] if r["short_dsc"] is not None else "N/A")
     got = {r["item_id"]: (r["phase_id"], r["short_dsc"]) for r in spark_rows(rj.replicate_table(spark, folder))}
     assert got == want
+
+
+def test_partition_load_report(spark, case):
+    folder, m = case
+    got = {r["partition"]: r for r in spark_rows(lj.partition_load_report(spark, folder))}
+    a = m[m["accepted"] & m["item_id"].notna()]
+    for p, g in m.groupby("partition"):
+        r = got[p]
+        assert r["messages"] == len(g)
+        assert abs(r["share_of_log"] - len(g) / len(m)) < 1e-12
+        counts = a[a["partition"] == p]["item_id"].value_counts()
+        top_n = counts.max()
+        top_id = min(i for i, n in counts.items() if n == top_n)
+        assert (r["top_item"], r["top_item_messages"]) == (top_id, top_n)
