@@ -175,3 +175,10 @@ def check_constraints(decoded: DataFrame) -> DataFrame:
 def filter_keyed(df: DataFrame, key: str = "item_id") -> DataFrame:
     """Keep rows whose key is present and not null."""
     return df.filter(F.col(key).isNotNull())
+
+
+def observe_flow(decoded: DataFrame, name: str = "flow") -> DataFrame:
+    """The same rows, with the numbers of received and accepted messages reported as
+    Spark observed metrics (under ``name``) of whichever action or stream runs them,
+    so counting needs no second read."""
+    return decoded.observe(name, F.count(F.lit(1)).alias("received"), F.count_if(F.col("accepted")).alias("accepted"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import utf8_text
-from ..operators.decode import decode_messages
+from ..operators.decode import decode_messages, observe_flow
 from ..sources.log_folder import path_exists, stream_log_folder
 from ..sources.tables import POSITION, distinct_positions
 from ..spec import ITEM_SPEC, RecordSpec
@@ -226,9 +226,7 @@ def observed_flow(
         stream = stream.filter(F.col("topic") == topic)
     firsts = first_deliveries(stream, ["key", "value", *POSITION, "timestamp"])
     decoded = decode_messages(firsts, spec)
-    observed = decoded.observe(
-        name, F.count(F.lit(1)).alias("received"), F.count_if(F.col("accepted")).alias("accepted")
-    )
+    observed = observe_flow(decoded, name)
     q = (
         observed.filter("accepted")
         .select(*POSITION, "timestamp", *spec.names)
