@@ -423,8 +423,11 @@ def item_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .withColumn("canonical_id", F.upper(F.trim("item_id")))
     )
-    variants = seen.groupBy("canonical_id").agg(F.count_distinct("item_id").alias("_n")).filter("_n > 1")
-    return seen.join(variants, "canonical_id", "left_semi").select(
+    # After the aggregation a canonical id has one row per spelling and place,
+    # so this window is small for every id; the log is read once.
+    w = Window.partitionBy("canonical_id")
+    marked = seen.withColumn("_variants", F.min("item_id").over(w) != F.max("item_id").over(w))
+    return marked.filter("_variants").select(
         "canonical_id", F.col("item_id").alias("spelling"), "found_in", "occurrences"
     )
 

@@ -37,6 +37,11 @@ JOBS = {
     "reconcile_source_sink": cj.reconcile_source_sink,
     "items_by_hierarchy": cj.items_by_hierarchy,
     "hierarchy_consistency": cj.hierarchy_consistency,
+    "similar_item_descriptions": cj.similar_item_descriptions,
+    "partition_load_report": lj.partition_load_report,
+    "reject_reasons_by_field": lj.reject_reasons_by_field,
+    "item_id_spellings": lj.item_id_spellings,
+    "duplicate_deliveries_two_phase": lj.duplicate_deliveries,
 }
 
 def plan_of(df):
