@@ -195,6 +195,18 @@ def score(docs: DataFrame, model: dict) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(partial(_score, model), "doc_id long, score double")
 
 
+def _keep(model: dict, below: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        code, first = codes(block)
+        x = features([code[a:b] for a, b in zip(first[:-1], first[1:], strict=True)], model)
+        yield block.rows.filter(pa.array(_probability(x, model["weights"]) < below))
+
+
+def drop_toxic(docs: DataFrame, model: dict, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more; all columns stay."""
+    return docs.mapInArrow(partial(_keep, model, threshold), docs.schema)
+
+
 def held_out(doc_id):
     """Whether a document is kept out of training: the checksum of its id leaves remainder 1 by 3."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
