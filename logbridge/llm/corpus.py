@@ -24,5 +24,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def parts(spark: SparkSession) -> int:
-    """Number of groups for work that is dealt out by hash: two for each shuffle partition."""
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Number of groups for work that is dealt out by hash: one for each shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

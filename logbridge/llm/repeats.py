@@ -76,12 +76,13 @@ def _keep_repeated(table: pa.Table) -> pa.Table:
     repeated[order[:-1][same]] = True
     kept = np.concatenate([[0], np.cumsum(repeated)])[first]
     part = table["part"].to_numpy()
-    return pa.table(
+    found = pa.table(
         {
             "part": np.concatenate([part, part]),
             "names": pa.concat_arrays([list_column(once[repeated], kept), list_column(several, more)]),
         }
     )
+    return found.filter(np.concatenate([np.diff(kept), np.diff(more)]) > 0)
 
 
 def repeated_names(texts: DataFrame, namer: Namer, buckets: int) -> DataFrame:
