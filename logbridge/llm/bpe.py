@@ -33,7 +33,7 @@ from .corpus import documents, stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Largest vocabulary sent to the tasks: about 24 bytes a word in each of them.
-LOOKUP_WORDS = 5_000_000
+LOOKUP_WORDS = 4_000_000
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 _state: dict = {}
