@@ -18,8 +18,8 @@ ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
 def to_iso_text(col: Column | str) -> Column:
     """Timestamp (NTZ) to ISO text with seconds and only the needed fraction digits."""
     c = F.col(col) if isinstance(col, str) else col
-    full = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.?0{1,6}$", "")
+    # A cast never passes through the session's time zone, unlike date_format.
+    return F.replace(c.cast("string"), F.lit(" "), F.lit("T"))
 
 
 def parse_iso_text(col: Column | str) -> Column:

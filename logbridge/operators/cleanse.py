@@ -80,7 +80,7 @@ def as_time(now) -> Column:
     if isinstance(now, Column):
         return now.cast("timestamp_ntz")
     if isinstance(now, _dt.datetime):
-        return F.lit(now.replace(tzinfo=None)).cast("timestamp_ntz")
+        return F.lit(now.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     return F.lit(str(now)).cast("timestamp_ntz")
 
 

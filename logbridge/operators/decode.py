@@ -18,7 +18,7 @@ record takes a handful of calls instead of thousands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.codec import CORRUPT_COLUMN, parse_schema
@@ -177,7 +177,7 @@ def filter_keyed(df: DataFrame, key: str = "item_id") -> DataFrame:
     return df.filter(F.col(key).isNotNull())
 
 
-def observe_flow(decoded: DataFrame, name: str = "flow") -> DataFrame:
+def observe_flow(decoded: DataFrame, name: "str | Observation" = "flow") -> DataFrame:
     """The same rows, with the numbers of received and accepted messages reported as
     Spark observed metrics (under ``name``) of whichever action or stream runs them,
     so counting needs no second read."""

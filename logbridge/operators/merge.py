@@ -5,11 +5,9 @@ For each key the highest-offset message of every partition is a candidate, and
 the candidate with the latest timestamp (then the higher partition) wins. When
 timestamps never decrease within a partition this is the last write.
 
-Winners are found with two map-side-combined aggregations on narrow columns,
-so a key that holds a third of the log costs one row per task before the
-shuffle. The full rows of the winners are then fetched by a join on the log
-position, which is evenly spread; adaptive execution turns it into a
-broadcast join when the winners turn out small.
+Winners are found with two aggregations that combine map-side, so a key that
+holds a third of the log costs one row per task and partition before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -23,34 +21,27 @@ from .sequence import scan_in_order, time_bucket
 POSITION = ["topic", "partition", "offset"]
 
 
-def winning_positions(msgs: DataFrame, key: str = "item_id") -> DataFrame:
-    """One row per key: the winning message's topic, partition, offset and timestamp.
+def newest_per_partition(msgs: DataFrame, key: str = "item_id") -> DataFrame:
+    """The highest-offset row of each key in each log partition, all columns kept.
 
-    ``msgs`` needs the key and the envelope position and timestamp columns.
+    These are the candidates for a key's current state. Unlike the winner itself
+    they can be computed batch by batch: a later batch only ever replaces a
+    candidate by one with a higher offset. Rows landed twice are identical, so
+    they need no de-duplication.
     """
-    per_partition = msgs.groupBy(key, "topic", "partition").agg(
-        F.max("offset").alias("offset"),
-        F.max_by("timestamp", "offset").alias("timestamp"),
-    )
-    best = F.max_by(
-        F.struct("topic", "partition", "offset", "timestamp"),
-        F.struct("timestamp", "partition", "topic"),
-    )
-    return per_partition.groupBy(key).agg(best.alias("_w")).select(key, "_w.*")
+    row = F.struct(*[F.col(f"`{c}`") for c in msgs.columns])
+    return msgs.groupBy(key, "topic", "partition").agg(F.max_by(row, "offset").alias("_r")).select("_r.*")
 
 
 def latest_rows(msgs: DataFrame, key: str = "item_id") -> DataFrame:
     """The winning row of each (non-null) key, all columns kept.
 
-    Two aggregations that combine map-side carry the whole row: the
-    highest-offset row per (key, partition), then the latest of those by
-    (timestamp, partition). The log is decoded once and never joined with
-    itself; rows landed twice are identical, so they need no de-duplication.
+    Among a key's candidates the latest timestamp wins, then the higher partition.
+    The log is decoded once and never joined with itself.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in msgs.columns])
-    per_partition = msgs.groupBy(key, "topic", "partition").agg(F.max_by(row, "offset").alias("_r"))
-    best = F.max_by(F.col("_r"), F.struct(F.col("_r.timestamp"), F.col("partition"), F.col("topic")))
-    return per_partition.groupBy(key).agg(best.alias("_r")).select("_r.*")
+    best = F.max_by(row, F.struct("timestamp", "partition", "topic"))
+    return newest_per_partition(msgs, key).groupBy(key).agg(best.alias("_r")).select("_r.*")
 
 
 def upsert_latest(target: DataFrame, changes: DataFrame, key: str | list[str] = "item_id") -> DataFrame:

@@ -111,8 +111,10 @@ def export_changed_since(
     out = log_dir or f"{run}/log"
     state = state_dir or f"{run}/state"
     mark = F.lit(since).cast("timestamp_ntz")
+    # The mark travels as text: Python's time zone has no part in it.
     if path_exists(spark, state):
-        stored = spark.read.parquet(state).agg(F.max("high_water_mark").alias("m")).first()["m"]
+        marks = spark.read.schema("high_water_mark timestamp_ntz").parquet(state)
+        stored = marks.agg(F.max("high_water_mark").cast("string").alias("m")).first()["m"]
         if stored is not None:
             mark = F.lit(stored).cast("timestamp_ntz")
     src = item_source(spark, data_dir)
@@ -120,9 +122,10 @@ def export_changed_since(
     msgs = snapshot_messages(changed)
     publish(msgs, out, TOPIC, order="item_id", partitions=LOG_PARTITIONS, keyed=False)
     # Stored only after the write: a failed write leaves the old mark in place.
-    new_mark = changed.agg(F.max("last_update_dte")).first()[0]
+    new_mark = changed.agg(F.max("last_update_dte").cast("string")).first()[0]
     if new_mark is not None:
-        spark.createDataFrame([(new_mark,)], "high_water_mark timestamp_ntz").write.mode("append").parquet(state)
+        row = spark.createDataFrame([(new_mark,)], "high_water_mark string")
+        row.select(F.col("high_water_mark").cast("timestamp_ntz")).write.mode("append").parquet(state)
     return msgs.select("item_id", "value")
 
 

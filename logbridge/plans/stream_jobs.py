@@ -39,14 +39,22 @@ def listen_log(spark: SparkSession, data_dir: str, group: str = "item_group") ->
     return spark.read.parquet(f"{run}/out").select("consumer_group", "item_id", "partition", "offset")
 
 
-def drain_log(spark: SparkSession, data_dir: str, group: str = "manual-item-group") -> DataFrame:
+def drain_log(
+    spark: SparkSession, data_dir: str, group: str = "manual-item-group", state_dir: str | None = None
+) -> DataFrame:
     """Read everything new for ``group`` since its committed position up to the current
-    end, return the decodable items and advance the group's position."""
-    run = new_run_dir(spark, f"drain-{group}")
+    end, return the decodable items and advance the group's position.
+
+    With the ``state_dir`` of an earlier drain it continues after that one, and
+    returns only what this call has read."""
+    run = state_dir or new_run_dir(spark, f"drain-{group}")
+    before = committed_versions(spark, f"{run}/out", "batch")
     starts = _group_starts(spark, data_dir, group)
     log = table_path(data_dir, "item_messages")
     _run(consumers.consume(spark, log, group, f"{run}/out", f"{run}/state", consumers.drained_items, starts, TOPIC))
-    return spark.read.parquet(f"{run}/out").select("partition", "offset", "item_id", "value")
+    new = [v for v in committed_versions(spark, f"{run}/out", "batch") if v not in before]
+    drained = spark.read.schema("partition int, offset bigint, item_id string, value string")
+    return drained.parquet(*[version_path(f"{run}/out", v, "batch") for v in new]) if new else spark.createDataFrame([], "partition int, offset bigint, item_id string, value string")
 
 
 def replay_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +140,8 @@ def observe_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received, accepted and rejected messages, counted while the accepted ones flow on to
     the next step (a landed folder) in the same run."""
     run = new_run_dir(spark, "flow")
-    q = consumers.observed_flow(spark, table_path(data_dir, "item_messages"), f"{run}/out", f"{run}/checkpoint", TOPIC)
-    received, accepted = consumers.flow_counts(q)
+    log = table_path(data_dir, "item_messages")
+    received, accepted = consumers.observed_flow(spark, log, f"{run}/out", f"{run}/checkpoint", TOPIC)
     return spark.createDataFrame(
         [(received, accepted, received - accepted)], "received bigint, accepted bigint, rejected bigint"
     )

@@ -54,19 +54,19 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch numbers of the complete versions (``v=<n>`` with a success marker) of a table folder."""
+def committed_versions(spark: SparkSession, table_dir: str, kind: str = "v") -> list[int]:
+    """Batch numbers of the complete versions (``<kind>=<n>`` with a success marker) of a table folder."""
     p, fs = _fs(spark, table_dir)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
+        if st.isDirectory() and name.startswith(f"{kind}="):
             if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append(int(name[len(kind) + 1 :]))
     return sorted(out)
 
 
-def version_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/v={batch_id:012d}"
+def version_path(table_dir: str, batch_id: int, kind: str = "v") -> str:
+    return f"{table_dir}/{kind}={batch_id:012d}"

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codec import utf8_text
@@ -26,6 +26,11 @@ from ..spec import ITEM_SPEC, RecordSpec
 from ..storage import committed_versions, version_path
 from .dedupe import first_deliveries
 
+
+#: Files in one micro-batch at most, so that a long log is read in bounded steps.
+MAX_FILES = 1024
+
+
 def consume(
     spark: SparkSession,
     log_path: str,
@@ -45,14 +50,17 @@ def consume(
     ``starts`` (topic, partition, position) holds the group's committed start
     positions; messages before them are skipped. Batch output is written under
     its batch id, so a retried batch replaces its own output, and the group's
-    new positions go to ``<state_dir>/commits`` after the output.
+    new positions go to ``<state_dir>/commits`` after the output, once per batch
+    and never below an earlier position.
     """
-    stream = stream_log_folder(spark, log_path)
+    stream = stream_log_folder(spark, log_path, MAX_FILES)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
     # Copies of a position landed in different batches are delivered once.
     stream = first_deliveries(stream, ["key", "value", *POSITION, "timestamp"])
 
+    commit_dir = f"{state_dir}/commits"
+
     def each(batch: DataFrame, batch_id: int) -> None:
         b = batch
         if starts is not None:
@@ -64,15 +72,23 @@ def consume(
         try:
             project(decoded).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
             now = _dt.datetime.now(_dt.timezone.utc)
-            commits = decoded.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-            commits.select(
+            reached = decoded.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+            earlier = [v for v in committed_versions(spark, commit_dir, "batch") if v < batch_id]
+            if earlier:
+                # A file that lands late must not move the position back.
+                paths = [version_path(commit_dir, v, "batch") for v in earlier]
+                before = spark.read.parquet(*paths).groupBy("topic", "partition").agg(F.max("committed_offset").alias("before"))
+                reached = reached.join(before, ["topic", "partition"], "left").withColumn(
+                    "committed_offset", F.greatest("committed_offset", "before")
+                )
+            reached.select(
                 F.lit(group).alias("consumer_group"),
                 "topic",
                 "partition",
                 "committed_offset",
                 F.lit(now).cast("timestamp").alias("committed_at"),
                 F.lit(f"batch {batch_id}").alias("metadata"),
-            ).write.mode("append").parquet(f"{state_dir}/commits")
+            ).write.mode("overwrite").parquet(version_path(commit_dir, batch_id, "batch"))
         finally:
             decoded.unpersist()
 
@@ -100,7 +116,7 @@ def drained_items(decoded: DataFrame) -> DataFrame:
 def replay(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str, topic: str | None = None):
     """Stream the whole log from its earliest offset into ``out_dir``: partition, offset and
     the value as text, keys dropped. Give each run a new checkpoint to replay everything."""
-    stream = stream_log_folder(spark, log_path)
+    stream = stream_log_folder(spark, log_path, MAX_FILES)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
     stream = first_deliveries(stream, [*POSITION, "value"])
@@ -132,7 +148,7 @@ def land_decoded(
     Positions already landed in the dates a batch touches are skipped, so copies
     and batch retries land once.
     """
-    stream = stream_log_folder(spark, log_path)
+    stream = stream_log_folder(spark, log_path, MAX_FILES)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
 
@@ -150,7 +166,9 @@ def land_decoded(
             if path_exists(spark, out_dir):
                 # The dates of one batch: a short list, used to prune the landed folder.
                 dates = [r[0] for r in rows.select("message_date").distinct().collect()]
-                landed = spark.read.parquet(out_dir).filter(F.col("message_date").isin(dates)).select(*POSITION)
+                # The schema is given, so that a folder left empty by a failed first write can be read.
+                landed = spark.read.schema("topic string, partition int, offset bigint, message_date date").parquet(out_dir)
+                landed = landed.filter(F.col("message_date").isin(dates)).select(*POSITION)
                 rows_new = rows.join(landed, POSITION, "left_anti")
             else:
                 rows_new = rows
@@ -180,7 +198,7 @@ def hourly_volume_query(
     and written as a new version of ``out_dir`` (one row per hour and
     partition), so a retried batch rewrites its own version.
     """
-    stream = stream_log_folder(spark, log_path)
+    stream = stream_log_folder(spark, log_path, MAX_FILES)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
     decoded = decode_messages(stream, spec).select(*POSITION, "timestamp", "accepted")
@@ -212,41 +230,33 @@ def observed_flow(
     checkpoint_dir: str,
     topic: str | None = None,
     spec: RecordSpec = ITEM_SPEC,
-    name: str = "flow",
-):
-    """Pass the decoded log through unchanged to ``out_dir`` (accepted messages) while
-    counting received and accepted messages as metrics of the same run.
-
-    The counts are Spark observed metrics: they are computed by the query that
-    writes the messages, with no second read. Returns the finished query; the
-    per-batch counts are in its progress reports under ``name``.
+    max_files_per_trigger: int = MAX_FILES,
+) -> tuple[int, int]:
+    """Pass the accepted messages of a log on to ``out_dir`` while counting received and
+    accepted ones in the same run; returns both counts over all runs with this checkpoint.
+
+    The counts are observed by the job that writes the messages, with no second
+    read, and stored per batch, so none is lost or counted twice however many
+    batches and restarts there are.
     """
-    stream = stream_log_folder(spark, log_path)
+    stream = stream_log_folder(spark, log_path, max_files_per_trigger)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
     firsts = first_deliveries(stream, ["key", "value", *POSITION, "timestamp"])
-    decoded = decode_messages(firsts, spec)
-    observed = observe_flow(decoded, name)
-    q = (
-        observed.filter("accepted")
-        .select(*POSITION, "timestamp", *spec.names)
-        .writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return q
-
-
-def flow_counts(query, name: str = "flow") -> tuple[int, int]:
-    """Received and accepted messages summed over a finished query's batches."""
-    received = accepted = 0
-    for p in query.recentProgress:
-        m = (p.get("observedMetrics") if isinstance(p, dict) else p.observedMetrics) or {}
-        row = m.get(name)
-        if row is not None:
-            received += int(row["received"])
-            accepted += int(row["accepted"])
-    return received, accepted
+    count_dir = f"{checkpoint_dir}/counts"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        decoded = observe_flow(decode_messages(batch, spec), seen)
+        rows = decoded.filter("accepted").select(*POSITION, "timestamp", *spec.names)
+        rows.write.mode("overwrite").parquet(version_path(out_dir, batch_id, "batch"))
+        counts = spark.createDataFrame([(seen.get["received"], seen.get["accepted"])], "received long, accepted long")
+        counts.write.mode("overwrite").parquet(version_path(count_dir, batch_id, "batch"))
+
+    writer = firsts.writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint_dir}/stream")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    paths = [version_path(count_dir, v, "batch") for v in committed_versions(spark, count_dir, "batch")]
+    if not paths:
+        return 0, 0
+    total = spark.read.parquet(*paths).agg(F.sum("received"), F.sum("accepted")).first()
+    return int(total[0]), int(total[1])

@@ -1,19 +1,17 @@
 """Continuous ingest: message log to a current-state table.
 
 One streaming query reads the log; every micro-batch is decoded, split into
-accepted messages and rejects (written to a quarantine folder), filled with
-defaults, reduced to the latest message per key and merged into the target.
-
-The target is a folder of versions ``v=<batch>``: a batch reads the newest
-complete version before it and writes its own, so a retried batch rewrites the
-same folder and never reads what it is writing. Each stored row keeps the log
-position it came from, and the merge keeps the later message, so replays and
-batch boundaries do not change the result. Generated ids derive from the log
-position, so a replay regenerates the same ids.
-
-Each version is a full rewrite of the table, which suits targets that fit a
-batch's budget; large targets belong in a database (``sources.jdbc``) or a
-table format with MERGE.
+accepted messages and rejects (written to a quarantine folder) and reduced to
+its newest message per key and log partition, which is filled with defaults and
+written as the batch's own folder ``v=<batch>`` of the target. A batch costs what
+it holds, whatever the size of the table; a retried batch rewrites its folder.
+
+The table is worked out when it is read: per key and partition the highest
+offset over all batches, then the latest timestamp among the partitions. Both
+are the same however the log was cut into batches and however often it was
+replayed. ``compact`` folds the batches so far into one folder that readers
+start from. Generated ids derive from the log position, so a replay regenerates
+the same ids.
 """
 
 from __future__ import annotations
@@ -21,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cleanse import fill_all
+from ..operators.cleanse import fill_defaults, fill_ids, fill_times
 from ..operators.decode import decode_messages
-from ..operators.merge import STORED_POSITION, latest_rows, upsert_by_position
+from ..operators.merge import STORED_POSITION, latest_rows, newest_per_partition
 from ..sources.log_folder import stream_log_folder
 from ..sources.tables import POSITION, distinct_positions
 from ..spec import ITEM_SPEC, RecordSpec
@@ -53,12 +51,15 @@ def empty_position(df: DataFrame) -> DataFrame:
     )
 
 
+def _filled(accepted: DataFrame, reduce, spec: RecordSpec, now) -> DataFrame:
+    # Ids come first, since they are the key; only rows that stay get the other defaults.
+    rows = reduce(fill_ids(accepted, spec), spec.key[0])
+    return with_stored_position(fill_times(fill_defaults(rows, spec), spec, now)).select(*spec.names, *STORED_POSITION)
+
+
 def latest_changes(accepted: DataFrame, spec: RecordSpec = ITEM_SPEC, now=None) -> DataFrame:
-    """Accepted messages (one row per position) reduced to the filled latest row per key."""
-    key = spec.key[0]
-    filled = fill_all(accepted, spec, now)
-    latest = latest_rows(filled, key)
-    return with_stored_position(latest).select(*spec.names, *STORED_POSITION)
+    """Accepted messages reduced to the filled latest row per key."""
+    return _filled(accepted, latest_rows, spec, now)
 
 
 def apply_batch(
@@ -68,10 +69,9 @@ def apply_batch(
     quarantine_dir: str,
     spec: RecordSpec = ITEM_SPEC,
     now=None,
-    initial_target: DataFrame | None = None,
     topic: str | None = None,
 ) -> None:
-    """Apply one batch of envelope rows to the versioned target folder."""
+    """Write one batch of envelope rows to the target folder as its newest rows per key and partition."""
     spark = batch.sparkSession
     if topic is not None:
         batch = batch.filter(F.col("topic") == topic)
@@ -86,27 +86,48 @@ def apply_batch(
         )
         rejects.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id:012d}")
 
-        changes = latest_changes(decoded.filter("accepted").select(*POSITION, "timestamp", *spec.names), spec, now)
-        earlier = [v for v in committed_versions(spark, target_dir) if v < batch_id]
-        if earlier:
-            previous = spark.read.parquet(version_path(target_dir, earlier[-1]))
-        elif initial_target is not None:
-            previous = empty_position(initial_target.select(*spec.names))
-        else:
-            previous = empty_position(spark.createDataFrame([], spec.schema))
-        merged = upsert_by_position(previous.select(*spec.names, *STORED_POSITION), changes, spec.key[0])
-        merged.write.mode("overwrite").parquet(version_path(target_dir, batch_id))
+        accepted = decoded.filter("accepted").select(*POSITION, "timestamp", *spec.names)
+        changes = _filled(accepted, newest_per_partition, spec, now)
+        changes.write.mode("overwrite").parquet(version_path(target_dir, batch_id))
     finally:
         decoded.unpersist()
 
 
+#: Version that holds the table as it was before the first batch.
+SEED = -1
+BASE = "base"
+
+
+def _candidates(spark: SparkSession, target_dir: str) -> tuple[DataFrame | None, int]:
+    """Newest row per key and partition over all batches, and the last batch; None before the first one."""
+    bases = committed_versions(spark, target_dir, BASE)
+    versions = [v for v in committed_versions(spark, target_dir) if not bases or v > bases[-1]]
+    paths = [version_path(target_dir, b, BASE) for b in bases[-1:]] + [version_path(target_dir, v) for v in versions]
+    if not paths:
+        return None, SEED
+    rows = spark.read.parquet(*paths)
+    # Rows from before the first batch have no position and count as the oldest.
+    named = rows.withColumns(
+        {name: F.col(f"_src_{name}") for name in ("topic", "partition", "timestamp")}
+        | {"offset": F.coalesce("_src_offset", F.lit(-1))}
+    )
+    return named, max([*versions, *bases])
+
+
+def compact(spark: SparkSession, target_dir: str, spec: RecordSpec = ITEM_SPEC) -> None:
+    """Fold all complete batches into one folder, from which later reads start. Earlier folders stay."""
+    rows, last = _candidates(spark, target_dir)
+    if rows is not None and last not in committed_versions(spark, target_dir, BASE):
+        folded = newest_per_partition(rows, spec.key[0]).select(*spec.names, *STORED_POSITION)
+        folded.write.mode("overwrite").parquet(version_path(target_dir, last, BASE))
+
+
 def current_table(spark: SparkSession, target_dir: str, spec: RecordSpec = ITEM_SPEC, with_position: bool = False):
-    """The newest complete version of a target folder (None before the first batch)."""
-    versions = committed_versions(spark, target_dir)
-    if not versions:
+    """The table after all complete batches of a target folder (None before the first)."""
+    rows, _ = _candidates(spark, target_dir)
+    if rows is None:
         return None
-    df = spark.read.parquet(version_path(target_dir, versions[-1]))
-    return df if with_position else df.select(*spec.names)
+    return latest_rows(rows, spec.key[0]).select(*spec.names, *(STORED_POSITION if with_position else []))
 
 
 def start_ingest(
@@ -127,12 +148,15 @@ def start_ingest(
 
     ``available_now`` processes what is there and stops (in batches of at most
     ``max_files_per_trigger`` files, so a large backlog never becomes one
-    batch); otherwise batches run every ``processing_time``.
+    batch); otherwise batches run every ``processing_time``. ``initial_target``
+    is what the table holds before the first batch; it is written once.
     """
+    if initial_target is not None and not committed_versions(spark, target_dir):
+        empty_position(initial_target.select(*spec.names)).write.mode("overwrite").parquet(version_path(target_dir, SEED))
     stream = stream_log_folder(spark, log_path, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, target_dir, quarantine_dir, spec, now, initial_target, topic)
+        apply_batch(batch, batch_id, target_dir, quarantine_dir, spec, now, topic)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")

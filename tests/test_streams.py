@@ -197,3 +197,79 @@ def test_first_deliveries_across_batches_and_restarts(spark, scratch):
     write_log_file(spark, log, ['{"a":1}', '{"a":4}', '{"a":5}'], start=2 + 0)  # offset 2 again, then 3 and 4
     write_log_file(spark, log, ['{"a":9}'], start=1_048_576 + 5)  # another offset block
     assert run() == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (0, 1_048_581)]
+
+
+def test_ingest_gives_one_table_however_the_log_is_cut(spark, scratch):
+    from logbridge.streaming.ingest import compact
+
+    log = os.path.join(scratch, "log")
+    at = lambda hour: dt.datetime(2026, 1, 5, hour, tzinfo=dt.timezone.utc)
+    # Made-up messages: the second one of partition 1 carries an earlier time than those before it.
+    sent = [(0, 5, at(9), "p0"), (1, 10, at(10), "p1 first"), (1, 11, at(5), "p1 late")]
+    for partition, offset, when, text in sent:
+        body = f'{{"itemId":"A","shortDsc":"{text}"}}'.encode()
+        row = spark.createDataFrame([(None, body, "item_topic", partition, offset, when, 0)], ENVELOPE_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(log)
+    old = spark.createDataFrame([("A",), ("B",)], "item_id string")
+    seed = old.select(*[F.col("item_id") if f.name == "item_id" else F.lit(None).cast(f.spark_type).alias(f.name) for f in ITEM_SPEC.fields])
+
+    def table(folder):
+        return {r["item_id"]: r["short_dsc"] for r in current_table(spark, folder + "/t").collect()}
+
+    for name, files in (("all", 100), ("single", 1)):
+        folder = os.path.join(scratch, name)
+        args = (spark, log, folder + "/t", folder + "/c", folder + "/q", ITEM_SPEC, "2026-04-01T00:00:00", seed, None)
+        start_ingest(*args, max_files_per_trigger=files).awaitTermination()
+        assert table(folder) == {"A": "p0", "B": None}
+    compact(spark, folder + "/t")
+    write_log_file(spark, log, ['{"itemId":"B","shortDsc":"new"}'], partition=2)
+    start_ingest(*args, max_files_per_trigger=1).awaitTermination()
+    assert table(folder) == {"A": "p0", "B": "new"}
+    last = max(os.listdir(folder + "/t"))
+    assert spark.read.parquet(os.path.join(folder, "t", last)).count() == 1  # a batch writes only its own changes
+
+
+def test_drain_continues_and_positions_never_move_back(spark, scratch):
+    from logbridge.plans import stream_jobs
+
+    data, state = os.path.join(scratch, "data"), os.path.join(scratch, "state")
+    log = data + "/item_messages.parquet"
+    commits = "consumer_group string, topic string, partition int, committed_offset bigint, committed_at timestamp, metadata string"
+    spark.createDataFrame([], commits).write.parquet(data + "/offset_commits.parquet")
+
+    def drain():
+        return sorted(r["offset"] for r in stream_jobs.drain_log(spark, data, "g", state).collect())
+
+    write_log_file(spark, log, ['{"itemId":"A"}'], start=100)
+    assert drain() == [100]
+    write_log_file(spark, log, ['{"itemId":"B"}'], start=50)
+    assert drain() == [50]
+    assert drain() == []
+    stored = spark.read.parquet(state + "/state/commits")
+    assert [r["committed_offset"] for r in stored.orderBy("batch").collect()] == [101, 101]
+
+
+def test_flow_counts_survive_many_batches_and_restarts(spark, scratch):
+    log = os.path.join(scratch, "log")
+    for k in range(4):
+        write_log_file(spark, log, [f'{{"itemId":"{k}"}}', "not json"], start=2 * k)
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        for _ in range(2):
+            assert consumers.observed_flow(spark, log, scratch + "/out", scratch + "/ck", max_files_per_trigger=1) == (8, 4)
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+
+
+def test_zoneless_times_stay_as_they_are_in_a_zone_with_daylight_saving(spark):
+    from logbridge.functions.timestamps import to_iso_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = ["2024-03-10 02:30:00", "2024-11-03 01:30:00.12", "2024-03-10 03:04:10.000001"]
+        df = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+        assert [r[0] for r in df.select(to_iso_text("t")).collect()] == [t.replace(" ", "T") for t in times]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
