@@ -218,8 +218,9 @@ def shingle_sets(w: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
 
 
 def list_column(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    """Slices of one array as an Arrow list column of longs."""
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
+    """Slices of one array as an Arrow list column of signed integers."""
+    signed = values.view(f"i{values.dtype.itemsize}")
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(signed))
 
 
 def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -49,19 +49,33 @@ def bucket_cuts(names: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(names, edges), [len(names)]])
 
 
-NAMES = "bucket int, part int, once array<long>, several array<long>"
+def short_names(names: np.ndarray, buckets: int) -> np.ndarray:
+    """Each name's bucket in the upper half and its last 32 bits in the lower.
+
+    A bucket holds a few million names, so about one in a thousand is taken for
+    repeated without being so. That only makes a few more places worth a closer
+    look.
+    """
+    edges = (np.arange(1, buckets, dtype=np.float64) * 2**64 / buckets).astype(np.uint64)
+    low = names & np.uint64(0xFFFFFFFF)
+    return (np.searchsorted(edges, names).astype(np.uint64) << np.uint64(32)) | low
+
+
+NAMES = "bucket int, part int, once array<int>, several array<int>"
 
 
 def _post_names(namer: Namer, buckets: int, table: pa.Table) -> pa.Table:
     found = [namer(block) for block in text_blocks(table.to_batches())]
-    names, counts = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
+    names = short_names(np.concatenate([*found, np.empty(0, np.uint64)]), buckets)
+    names, counts = np.unique(names, return_counts=True)
     once, several = names[counts == 1], names[counts > 1]
+    edges = np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32)
     return pa.table(
         {
             "bucket": np.arange(buckets, dtype=np.int32),
             "part": np.full(buckets, table["part"][0].as_py(), np.int32),
-            "once": list_column(once, bucket_cuts(once, buckets)),
-            "several": list_column(several, bucket_cuts(several, buckets)),
+            "once": list_column(once.astype(np.uint32), np.searchsorted(once, edges)),
+            "several": list_column(several.astype(np.uint32), np.searchsorted(several, edges)),
         }
     )
 
@@ -76,17 +90,19 @@ def _keep_repeated(table: pa.Table) -> pa.Table:
     repeated[order[:-1][same]] = True
     kept = np.concatenate([[0], np.cumsum(repeated)])[first]
     part = table["part"].to_numpy()
+    upper = table["bucket"][0].as_py() << 32
+    full = lambda low: low.view(np.uint32).astype(np.int64) + upper
     found = pa.table(
         {
             "part": np.concatenate([part, part]),
-            "names": pa.concat_arrays([list_column(once[repeated], kept), list_column(several, more)]),
+            "names": pa.concat_arrays([list_column(full(once[repeated]), kept), list_column(full(several), more)]),
         }
     )
     return found.filter(np.concatenate([np.diff(kept), np.diff(more)]) > 0)
 
 
 def repeated_names(texts: DataFrame, namer: Namer, buckets: int) -> DataFrame:
-    """Names that ``namer`` gives more than once in the corpus, for each part that has them: (part, names)."""
+    """Short names of what ``namer`` names more than once in the corpus, for each part that has them: (part, names)."""
     return (
         texts.groupBy("part")
         .applyInArrow(lambda table: _post_names(namer, buckets, table), NAMES)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .blocks import WINDOW_FACTORS, Block, Words, list_column, mix, row_sums, text_blocks, windows, words
 from .corpus import documents, parts
-from .repeats import bucket_cuts, covered, flat, in_parts, match_rows, repeated_names
+from .repeats import bucket_cuts, covered, flat, in_parts, match_rows, repeated_names, short_names
 
 WINDOW_WORDS = 13
 ROUNDS = 2
@@ -66,7 +66,7 @@ def _likely_windows(buckets: int, texts: pa.Table, shared: pa.Table) -> pa.Table
     for block in text_blocks(texts.to_batches()):
         w = words(block)
         at, name = _anchors(w)
-        at = at[np.isin(name, anchors)]
+        at = at[np.isin(short_names(name, buckets), anchors)]
         likely = np.zeros(len(w.name) + WINDOW_WORDS, bool)
         for back in range(ROUNDS, WINDOW_WORDS - ANCHOR_WORDS + 1):
             likely[at[at >= back] - back] = True

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .blocks import INVERSE, Block, list_column, mix, powers, prefix_hash, row_sums, text_blocks
 from .corpus import documents, parts
-from .repeats import bucket_cuts, covered, flat, in_parts, match_rows, repeated_names
+from .repeats import bucket_cuts, covered, flat, in_parts, match_rows, repeated_names, short_names
 from .substrings import to_parts
 
 WINDOW_BYTES = 100
@@ -86,7 +86,7 @@ def _segments(buckets: int, texts: pa.Table, shared: pa.Table) -> pa.Table:
     found, data = [], []
     for block in text_blocks(texts.to_batches()):
         at, name, first, last = anchors(block)
-        likely = np.isin(name, names)
+        likely = np.isin(short_names(name, buckets), names)
         at, name, first, last = at[likely], name[likely], first[likely], last[likely]
         row = np.searchsorted(block.offsets, at, "right") - 1
         prefix = prefix_hash(block.data)
