@@ -26,6 +26,8 @@ from ..functions.timestamps import ISO_LOCAL_PATTERN
 from ..spec import ITEM_SPEC, RecordSpec
 
 PARSED = "_msg"
+DECIMAL_TEXTS = "_dec"
+NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\s*$"
 
 
 def _q(name: str) -> str:
@@ -63,6 +65,13 @@ def decode_messages(log: DataFrame, spec: RecordSpec = ITEM_SPEC, value_col: str
     staged = log.selectExpr(*env, f"make_valid_utf8(CAST({_q(value_col)} AS STRING)) AS value_text").selectExpr(
         *env, "value_text", f"explode(array(from_json(value_text, {_lit(schema)}, {options}))) AS {PARSED}"
     )
+    # A number with more digits than the widest decimal fails the parse of its
+    # message. Of failed messages that are JSON objects all the same, the decimals are looked up as text.
+    decimals = spec.of_kind("decimal")
+    failed = f"{PARSED}.{_q(CORRUPT_COLUMN)} IS NOT NULL"
+    texts = ", ".join(f"get_json_object(value_text, {_lit(f'$.{f.wire}')}) AS {_q(f.wire)}" for f in decimals)
+    again = f"CASE WHEN {failed} AND json_object_keys(value_text) IS NOT NULL THEN struct({texts}) END"
+    staged = staged.selectExpr(*env, "value_text", PARSED, f"explode(array({again})) AS {DECIMAL_TEXTS}")
 
     def raw(f) -> str:
         return f"{PARSED}.{_q(f.wire)}"
@@ -74,20 +83,23 @@ def decode_messages(log: DataFrame, spec: RecordSpec = ITEM_SPEC, value_col: str
         r = raw(f)
         if f.kind in ("int", "bigint"):
             t = "INT" if f.kind == "int" else "BIGINT"
-            d = f"try_cast({r} AS DECIMAL(38,10))"
-            first.append(
-                f"coalesce(try_cast({r} AS {t}), CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {t}) END) AS {_q(f.name)}"
-            )
+            d, x = f"try_cast({r} AS DECIMAL(38,10))", f"try_cast({r} AS DOUBLE)"
+            # The decimal keeps all digits of a large number, the double the fraction of a small one.
+            whole = f"{d} = floor({d}) AND {x} = floor({x})"
+            first.append(f"coalesce(try_cast({r} AS {t}), CASE WHEN {whole} THEN try_cast({d} AS {t}) END) AS {_q(f.name)}")
         elif f.kind == "timestamp":
             first.append(f"CASE WHEN {r} RLIKE {_lit(ISO_LOCAL_PATTERN)} THEN try_cast({r} AS TIMESTAMP_NTZ) END AS {_q(f.name)}")
         elif f.kind == "decimal":
             first.append(f"try_cast({r} AS DECIMAL({f.precision},{f.scale})) AS {_q(f.name)}")
         else:
             first.append(f"{r} AS {_q(f.name)}")
-    s1 = staged.selectExpr(*env, "value_text", PARSED, *first)
+    s1 = staged.selectExpr(*env, "value_text", PARSED, DECIMAL_TEXTS, *first)
 
     # Stage 2: which rules fail. Cheap yes/no checks run for every message; the
     # lists of field names are only built for the few that fail.
+    def is_number(f) -> str:
+        return f"coalesce({DECIMAL_TEXTS}.{_q(f.wire)} RLIKE {_lit(NUMBER_PATTERN)}, false)"
+
     type_errors, char_errors, decimal_errors, length_errors = [], [], [], []
     for f in spec.fields:
         r, v = raw(f), _q(f.name)
@@ -96,23 +108,28 @@ def decode_messages(log: DataFrame, spec: RecordSpec = ITEM_SPEC, value_col: str
         elif f.kind == "char":
             char_errors.append((f"coalesce(char_length({r}) <> 1, false)", f.name))
         elif f.kind == "decimal":
-            decimal_errors.append((f"({r} IS NOT NULL AND {v} IS NULL)", f.name))
+            decimal_errors.append((f"(({r} IS NOT NULL OR {is_number(f)}) AND {v} IS NULL)", f.name))
         elif f.kind == "text" and f.max_length is not None:
             length_errors.append((f"coalesce(char_length({r}) > {f.max_length}, false)", f.name))
 
     def any_of(pairs):
         return "(" + " OR ".join(c for c, _ in pairs) + ")" if pairs else "false"
 
+    # Such a number explains the failure if the message has one and its other decimals are numbers or null.
+    unread = [f"({is_number(f)} AND {raw(f)} IS NULL)" for f in decimals]
+    numbers = [f"({DECIMAL_TEXTS}.{_q(f.wire)} IS NULL OR {is_number(f)})" for f in decimals]
+    explained = f"({' OR '.join(unread)}) AND {' AND '.join(numbers)}" if decimals else "false"
     structural = (
         f"CASE WHEN {_q(value_col)} IS NULL THEN 'null value' "
         f"WHEN {PARSED} IS NULL THEN 'empty or blank value' "
-        f"WHEN {PARSED}.{_q(CORRUPT_COLUMN)} IS NOT NULL THEN 'not a well-formed JSON object' END"
+        f"WHEN {failed} AND NOT ({explained}) THEN 'not a well-formed JSON object' END"
     )
     names = [_q(f.name) for f in spec.fields]
     s2 = s1.selectExpr(
         *env,
         "value_text",
         PARSED,
+        DECIMAL_TEXTS,
         *names,
         f"{structural} AS _structural",
         f"{any_of(type_errors)} AS _tbad",
@@ -157,26 +174,6 @@ def decode_messages(log: DataFrame, spec: RecordSpec = ITEM_SPEC, value_col: str
     return s3.selectExpr(*env, "value_text", *names, f"inline(array({flags}))")
 
 
-def split_rejects(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a decoded frame into accepted rows and rejects (with their ``error``)."""
-    return decoded.filter(F.col("accepted")), decoded.filter(~F.col("accepted"))
-
-
-def check_constraints(decoded: DataFrame) -> DataFrame:
-    """Messages that decode apart from the sink's limits but break at least one.
-
-    Returns partition, offset and ``columns``, the sorted names of the broken fields.
-    """
-    return decoded.filter(F.size("violations") > 0).select(
-        "partition", "offset", F.col("violations").alias("columns")
-    )
-
-
-def filter_keyed(df: DataFrame, key: str = "item_id") -> DataFrame:
-    """Keep rows whose key is present and not null."""
-    return df.filter(F.col(key).isNotNull())
-
-
 def observe_flow(decoded: DataFrame, name: "str | Observation" = "flow") -> DataFrame:
     """The same rows, with the numbers of received and accepted messages reported as
     Spark observed metrics (under ``name``) of whichever action or stream runs them,
