@@ -90,6 +90,16 @@ def split_halves(
     )
 
 
+def halves_boundary(ids: DataFrame, order: str = "item_id"):
+    """The last value of the first half (floor(n/2) rows) of a unique column; None when that half is empty.
+
+    Only this column is sorted, and one value comes back to the driver.
+    """
+    ranked = global_row_number(ids.select(order), order, name="_rank", total="_total")
+    last = ranked.filter(F.col("_rank") == F.floor(F.col("_total") / 2)).first()
+    return last[order] if last else None
+
+
 def take_first(df: DataFrame, n: int | None, order="item_id") -> DataFrame:
     """At most ``n`` rows in ``order``; every row when ``n`` is None."""
     ordered = df.orderBy(*_order_columns(order))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ..functions.codec import conformed_columns, dense_json, sparse_json
 from ..functions.timestamps import to_iso_text
 from ..operators import log_stats
-from ..operators.cleanse import conform_rows, fill_all
+from ..operators.cleanse import conform_rows, fill_all, fill_defaults
 from ..operators.decode import decode_messages
 from ..operators.merge import POSITION, change_history, stale_winners
-from ..operators.ordering import split_halves
+from ..operators.ordering import halves_boundary
 from ..sources.log_folder import path_exists, publish, read_log_folder
 from ..sources.tables import distinct_positions, table_path
-from ..spec import ITEM_SPEC
+from ..spec import CURRENT_TIME, GENERATED_ID, ITEM_SPEC
 from ..storage import new_run_dir
 from ..operators.merge import upsert_by_position
 from ..streaming.ingest import current_table, empty_position, latest_changes, start_ingest
@@ -32,11 +32,11 @@ def snapshot_messages(source: DataFrame) -> DataFrame:
 
 
 def routed_messages(source: DataFrame, tags=TAGS) -> DataFrame:
-    """Keyed sparse messages: first half by item_id tagged ``tags[0]``, the rest ``tags[1]``."""
+    """Keyed sparse messages: first half by item_id (which is unique) tagged ``tags[0]``, the rest ``tags[1]``."""
     keyed = source.filter(F.col("item_id").isNotNull())
-    tagged = split_halves(keyed, "item_id", tags)
-    rows = tagged.select(*conformed_columns(ITEM_SPEC, zero_fill=False), "tag")
-    return rows.select(
+    last = halves_boundary(keyed, "item_id")
+    rows = keyed.select(*conformed_columns(ITEM_SPEC, zero_fill=False))
+    return rows.withColumn("tag", F.when(F.col("item_id") <= F.lit(last), tags[0]).otherwise(tags[1])).select(
         "item_id",
         "tag",
         F.concat(F.col("tag"), F.lit("_"), F.col("item_id")).alias("key"),
@@ -45,8 +45,8 @@ def routed_messages(source: DataFrame, tags=TAGS) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, log_dir: str, keyed: bool) -> int:
-    """Append messages to a log folder; returns the number of rows written."""
-    return publish(messages, log_dir, TOPIC, order="item_id", partitions=LOG_PARTITIONS, keyed=keyed)
+    """Append messages to a log folder, keyed ones in item_id order; returns the number of rows written."""
+    return publish(messages, log_dir, TOPIC, order="item_id" if keyed else None, partitions=LOG_PARTITIONS)
 
 
 def _read_back(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def export_changed_since(
     src = item_source(spark, data_dir)
     changed = src.filter(F.col("last_update_dte") > mark)
     msgs = snapshot_messages(changed)
-    publish(msgs, out, TOPIC, order="item_id", partitions=LOG_PARTITIONS, keyed=False)
+    write_messages(msgs, out, keyed=False)
     # Stored only after the write: a failed write leaves the old mark in place.
     new_mark = changed.agg(F.max("last_update_dte").cast("string")).first()[0]
     if new_mark is not None:
@@ -172,6 +172,45 @@ def replicate_table(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW)
     return ingest_log(spark, f"{run}/log", f"{run}/target", item_sink(spark, data_dir), now)
 
 
+def repair_sink(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Publish again the source items that the sink lacks or holds with other values, and list them.
+
+    The sink's row is compared with what ingest would store for the source row.
+    Where ingest would generate an id or time, any value in the sink is right.
+    Items found only in the sink are left alone.
+    """
+    out = log_dir or new_run_dir(spark, "repair-log")
+    wanted = conform_rows(item_source(spark, data_dir), ITEM_SPEC).withColumn("value", dense_json(ITEM_SPEC))
+    wanted = fill_defaults(wanted, ITEM_SPEC)
+    held = item_sink(spark, data_dir).select(
+        F.col("item_id"), F.lit(True).alias("_held"), *[F.col(f.name).alias(f"_s_{f.name}") for f in ITEM_SPEC.non_key]
+    )
+
+    def differs(f):
+        want, have = F.col(f.name), F.col(f"_s_{f.name}")
+        if f.default in (GENERATED_ID, CURRENT_TIME):
+            return F.when(want.isNull(), have.isNull()).otherwise(~want.eqNullSafe(have))
+        return ~want.eqNullSafe(have)
+
+    n = sum((differs(f).cast("int") for f in ITEM_SPEC.non_key), F.lit(0))
+    repairs = (
+        wanted.join(held, "item_id", "left")
+        .select(
+            "item_id",
+            F.when(F.col("_held").isNull(), "missing").otherwise("different").alias("reason"),
+            F.when(F.col("_held"), n).alias("differing"),
+            "value",
+        )
+        .filter((F.col("reason") == "missing") | (F.col("differing") > 0))
+    )
+    # Stored first, so that what is listed is what is published.
+    listed = f"{out}-items"
+    repairs.write.parquet(listed)
+    repairs = spark.read.schema("item_id string, reason string, differing int, value string").parquet(listed)
+    write_messages(repairs.withColumn("key", F.lit(None).cast("binary")), out, keyed=False)
+    return repairs
+
+
 def _state_from(decoded: DataFrame, now) -> DataFrame:
     # Rows landed twice are identical and pick the same winner: no de-duplication needed.
     accepted = decoded.filter("accepted").select(*POSITION, "timestamp", *ITEM_SPEC.names)

@@ -3,9 +3,8 @@ Kafka binding for the same frames.
 
 A log folder holds rows of ``key binary, value binary, topic string,
 partition int, offset bigint, timestamp timestamp, timestampType int``. The
-writer chooses the partition (by key hash for keyed messages, so equal keys
-share a partition) and numbers offsets after the ones already in the folder,
-increasing within a partition in the order the caller gives.
+writer chooses the partition (by key hash for ordered messages, so equal keys
+share a partition) and numbers offsets after the ones already in the folder.
 """
 
 from __future__ import annotations
@@ -48,32 +47,51 @@ def next_offsets(spark: SparkSession, log_dir: str) -> DataFrame | None:
     return read_log_folder(spark, log_dir).groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
 
 
+def _numbered_in_order(messages: DataFrame, order: str | list[str], partitions: int) -> DataFrame:
+    """Keyed messages with their log partition (by key) and 0-based ``_seq`` in ``order`` there."""
+    order_cols = [order] if isinstance(order, str) else list(order)
+    partition = F.pmod(F.hash("key"), F.lit(partitions)).cast("int")
+    staged = messages.select("key", "value", *order_cols, partition.alias("partition"))
+    return global_row_number(staged, order_cols, name="_n", group=["partition"]).withColumn("_seq", F.col("_n") - 1)
+
+
+def _numbered_as_read(messages: DataFrame, partitions: int) -> DataFrame:
+    """Messages dealt out to the log partitions in turn, with a ``_seq`` unique in each.
+
+    The tasks take turns at the numbers, so each can number its rows without
+    knowing how many the others have: no shuffle and no second pass. Where a task
+    runs out of rows before the others, its numbers stay unused.
+    """
+    tasks = messages.rdd.getNumPartitions()
+    task, row = F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    checked = F.when(task < tasks, task).otherwise(F.raise_error(F.lit("the number of tasks changed during the export")))
+    return messages.select("key", "value", checked.cast("bigint").alias("_task"), row.alias("_row")).select(
+        "key",
+        "value",
+        F.pmod(F.col("_row") + F.col("_task"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.floor(F.col("_row") / partitions) * tasks + F.col("_task")).alias("_seq"),
+    )
+
+
 def publish(
     messages: DataFrame,
     log_dir: str,
     topic: str,
-    order: str | list[str],
+    order: str | list[str] | None = None,
     partitions: int = 3,
-    keyed: bool = True,
 ) -> int:
     """Append ``key``/``value`` messages to a log folder.
 
-    Keyed messages go to partition ``hash(key) mod partitions``, unkeyed ones by a
-    hash of the order columns. Offsets continue after the folder's current end
-    and increase in ``order`` within each partition. The write is one Spark job;
-    a failure raises and leaves no partial output. Returns the number of
-    messages written (from the Parquet footers, without reading the data).
+    With ``order`` messages go to partition ``hash(key) mod partitions`` and offsets
+    increase in that order within each partition. Without it they are written as
+    they are read, spread over the partitions. Offsets continue after the folder's
+    current end. The write is one Spark job; a failure raises and leaves no partial
+    output. Returns the number of messages written (from the Parquet footers,
+    without reading the data).
     """
     spark = messages.sparkSession
-    order_cols = [order] if isinstance(order, str) else list(order)
-    part_src = [F.col("key")] if keyed else [F.col(c) for c in order_cols]
-    staged = messages.select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        *order_cols,
-        F.pmod(F.hash(*part_src), F.lit(partitions)).cast("int").alias("partition"),
-    )
-    numbered = global_row_number(staged, order_cols, name="_seq", group=["partition"])
+    binary = messages.withColumns({c: F.col(c).cast("binary") for c in ("key", "value")})
+    numbered = _numbered_as_read(binary, partitions) if order is None else _numbered_in_order(binary, order, partitions)
     before = read_log_folder(spark, log_dir).count() if path_exists(spark, log_dir) else 0
     base = next_offsets(spark, log_dir)
     if base is not None:
@@ -85,7 +103,7 @@ def publish(
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_seq") - 1).alias("offset"),
+        (F.coalesce(F.col("_base"), F.lit(0)) + F.col("_seq")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -28,8 +28,8 @@ def test_publish_numbers_offsets_and_keeps_keys_together(spark, scratch):
     msgs = spark.createDataFrame(
         [(f"k{i % 7}", f'{{"itemId":"I{i:04d}"}}', f"I{i:04d}") for i in range(60)], "key string, value string, item_id string"
     )
-    publish(msgs, log, "item_topic", "item_id", partitions=3, keyed=True)
-    publish(msgs, log, "item_topic", "item_id", partitions=3, keyed=True)
+    publish(msgs, log, "item_topic", "item_id", partitions=3)
+    publish(msgs, log, "item_topic", "item_id", partitions=3)
     rows = read_log_folder(spark, log).collect()
     assert len(rows) == 120
     by_part = {}
