@@ -8,7 +8,7 @@ group starts at the partition's first offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .sequence import scan_in_order, time_bucket
@@ -98,15 +98,39 @@ def group_start_positions(commits: DataFrame, log_positions: DataFrame, group: s
     )
 
 
-def consumer_lag(commits: DataFrame, log_positions: DataFrame) -> DataFrame:
-    """How far each group is behind the end of each partition, and how many offsets remain."""
-    starts = group_start_positions(commits, log_positions)
-    pending = (
-        log_positions.join(starts.select(*GROUP_KEY, "position"), ["topic", "partition"])
+def _still_to_read(log: DataFrame, starts: DataFrame, *totals: Column) -> DataFrame:
+    """``totals`` over the messages at or after each group's position, per group and partition.
+
+    ``starts`` has one row per group and partition, so every task of the log can hold it.
+    """
+    return (
+        log.join(F.broadcast(starts.select(*GROUP_KEY, "position")), ["topic", "partition"])
         .filter(F.col("offset") >= F.col("position"))
         .groupBy(*GROUP_KEY)
-        .agg(F.count(F.lit(1)).alias("pending"))
+        .agg(*totals)
     )
+
+
+def replay_cost(commits: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Messages and bytes that a restart from the committed position would read again, per group and partition.
+
+    ``sizes`` has one row per log position with the message's size in ``bytes``.
+    Groups with nothing to read have zeros.
+    """
+    starts = group_start_positions(commits, sizes)
+    again = _still_to_read(sizes, starts, F.count(F.lit(1)).alias("messages"), F.sum("bytes").alias("bytes"))
+    return starts.join(again, GROUP_KEY, "left").select(
+        "consumer_group",
+        "partition",
+        "position",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("messages", "bytes")],
+    )
+
+
+def consumer_lag(commits: DataFrame, log_positions: DataFrame) -> DataFrame:
+    """How far each group is behind the end of each partition, and how many offsets remain."""
+    starts = group_start_positions(commits, log_positions)
+    pending = _still_to_read(log_positions, starts, F.count(F.lit(1)).alias("pending"))
     return starts.join(pending, GROUP_KEY, "left").select(
         "consumer_group",
         "partition",

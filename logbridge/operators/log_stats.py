@@ -8,7 +8,7 @@ a large partition or a hot key never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .sequence import offset_bucket, scan_in_order
@@ -75,6 +75,19 @@ def late_messages(msgs: DataFrame) -> DataFrame:
     )
 
 
+def _repeated(rows: DataFrame, same: list[str]) -> DataFrame:
+    """First offset and size of each set of rows equal in ``same``, one row per set and offset slice ``_b``.
+
+    Joining on the slice as well keeps a body that fills a third of the log from
+    meeting in one task.
+    """
+    slices = rows.groupBy(*same, "_b").agg(F.min("offset").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*same)
+    return slices.select(
+        *same, "_b", F.min("_first").over(whole).alias("first_offset"), F.sum("_n").over(whole).alias("copies")
+    ).filter(F.col("copies") > 1)
+
+
 def duplicate_deliveries(msgs: DataFrame) -> DataFrame:
     """Messages repeating the key and value (byte for byte, nulls equal) of an earlier offset.
 
@@ -85,6 +98,7 @@ def duplicate_deliveries(msgs: DataFrame) -> DataFrame:
     """
     hashed = msgs.select(
         *POSITION,
+        offset_bucket("offset").alias("_b"),
         F.col("key").isNull().alias("_kn"),
         F.xxhash64("key").alias("_kh"),
         F.col("value").isNull().alias("_vn"),
@@ -93,25 +107,20 @@ def duplicate_deliveries(msgs: DataFrame) -> DataFrame:
     )
     # Every signature column is non-null, so the equi-join below matches null keys and values too.
     sig = ["partition", "_kn", "_kh", "_vn", "_vh", "_vl"]
-    candidate_sets = hashed.groupBy(*sig).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1)
-    candidates = hashed.join(candidate_sets, sig, "left_semi").select(*POSITION)
+    candidates = hashed.join(_repeated(hashed, sig), [*sig, "_b"], "left_semi").select(*POSITION)
     rows = msgs.join(candidates, POSITION, "left_semi")
     keyed = rows.select(
         "partition",
         "offset",
+        offset_bucket("offset").alias("_b"),
         F.col("key").isNull().alias("_kn"),
         F.coalesce(F.col("key"), F.lit(b"").cast("binary")).alias("_k"),
         F.col("value").isNull().alias("_vn"),
         F.coalesce(F.col("value"), F.lit(b"").cast("binary")).alias("_v"),
     )
     group = ["partition", "_kn", "_k", "_vn", "_v"]
-    sets = (
-        keyed.groupBy(*group)
-        .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
     return (
-        keyed.join(sets, group)
+        keyed.join(_repeated(keyed, group), [*group, "_b"])
         .filter(F.col("offset") > F.col("first_offset"))
         .select("partition", "offset", "first_offset", "copies")
     )
@@ -155,7 +164,7 @@ def replay_from_time(msgs: DataFrame, at) -> DataFrame:
     partitions = msgs.select("partition").distinct()
     starts = msgs.filter(F.col("timestamp") >= at_col).groupBy("partition").agg(F.min("offset").alias("start_offset"))
     counted = (
-        msgs.join(starts, "partition")
+        msgs.join(F.broadcast(starts), "partition")  # one row per log partition
         .filter(F.col("offset") >= F.col("start_offset"))
         .groupBy("partition")
         .agg(F.count(F.lit(1)).alias("messages_from"))

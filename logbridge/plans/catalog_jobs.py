@@ -145,12 +145,17 @@ def items_by_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source items per company, department and class with subtotals and a grand total.
 
     One pass with a rollup; ``level`` tells a subtotal from a group of null ids.
+    An empty table has a grand total of 0.
     """
-    src = spark.read.parquet(table_path(data_dir, "item_source"))
-    gid = F.grouping_id("company_id", "dept_id", "class_id")
+    ids = ["company_id", "dept_id", "class_id"]
+    src = spark.read.parquet(table_path(data_dir, "item_source")).select(*ids, F.lit(1).alias("_n"))
+    # A row that counts nothing gives an empty table its total; groups made by it alone go.
+    extra = spark.range(1).select(*[F.lit(None).cast("int").alias(c) for c in ids], F.lit(0).alias("_n"))
     return (
-        src.rollup("company_id", "dept_id", "class_id")
-        .agg(F.count(F.lit(1)).alias("items"), gid.alias("_gid"))
+        src.unionByName(extra)
+        .rollup(*ids)
+        .agg(F.sum("_n").alias("items"), F.grouping_id(*ids).alias("_gid"))
+        .filter((F.col("items") > 0) | (F.col("_gid") == 7))
         .select(
             "company_id",
             "dept_id",
@@ -181,7 +186,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     values = src.select(pairs.alias("p")).groupBy("p.c", "p.t", "p.v").agg(F.count(F.lit(1)).alias("n"))
-    out = values.groupBy("c", "t").agg(
+    # A null seen 0 times for every column, so an empty table has its rows too.
+    columns = F.explode(
+        F.array(*[F.struct(F.lit(f.name).alias("c"), F.lit(f.kind in ("text", "char")).alias("t")) for f in ITEM_SPEC.fields])
+    )
+    unseen = spark.range(1).select(columns.alias("p")).selectExpr("p.c", "p.t", "CAST(NULL AS STRING) AS v", "0L AS n")
+    out = values.unionByName(unseen).groupBy("c", "t").agg(
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("t") & (F.col("v") == ""), F.col("n")).otherwise(0)).alias("empty_strings"),
         F.count("v").alias("distinct_values"),

@@ -12,7 +12,7 @@ from ..operators.ordering import global_row_number
 from ..sources.log_folder import path_exists
 from ..sources.tables import POSITION, distinct_positions, read_table
 from ..storage import new_run_dir
-from .log_jobs import decoded_log, item_log
+from .log_jobs import TOPIC, decoded_log, item_log
 
 
 def offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.consumer_lag(offset_commits(spark, data_dir), log_positions(spark, data_dir))
 
 
+def consumer_replay_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and bytes each consumer group would read again on every partition after a restart from its committed position."""
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c in ("key", "value")), F.lit(0))
+    sizes = distinct_positions(item_log(spark, data_dir).select(*POSITION, size.alias("bytes")))
+    return ops.replay_cost(offset_commits(spark, data_dir).filter(F.col("topic") == TOPIC), sizes)
+
+
 def offset_commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that moved a group's position backwards."""
     return ops.offset_commit_regressions(offset_commits(spark, data_dir))
@@ -61,17 +68,11 @@ def count_consumed(spark: SparkSession, data_dir: str, group: str = "manual-item
     return d.agg(F.count_if("decodable").alias("n")).select(F.lit(group).alias("consumer_group"), "n")
 
 
-AUDIT_COLUMNS = [
-    "consumed_seq_no",
-    "item_id",
-    "consumer_group",
-    "kafka_topic",
-    "kafka_partition",
-    "kafka_offset",
-    "short_dsc",
-    "status",
-    "consumed_at",
-]
+AUDIT_SCHEMA = (
+    "consumed_seq_no bigint, item_id string, consumer_group string, kafka_topic string, kafka_partition int, "
+    "kafka_offset bigint, short_dsc string, status string, consumed_at timestamp_ntz"
+)
+AUDIT_COLUMNS = [column.split()[0] for column in AUDIT_SCHEMA.split(", ")]
 
 
 def append_audit(accepted: DataFrame, audit_dir: str, group: str, batch_time=None) -> DataFrame:
@@ -95,7 +96,7 @@ def append_audit(accepted: DataFrame, audit_dir: str, group: str, batch_time=Non
     )
     start = F.lit(0).cast("bigint")
     if path_exists(spark, audit_dir):
-        existing = spark.read.parquet(audit_dir).filter(F.col("consumer_group") == group)
+        existing = spark.read.schema(AUDIT_SCHEMA).parquet(audit_dir).filter(F.col("consumer_group") == group)
         # Only audit rows at or after the lowest new offset of each partition can
         # collide; the per-partition bounds are one row per log partition.
         lows = rows.groupBy("kafka_topic", "kafka_partition").agg(F.min("kafka_offset").alias("_low"))
@@ -127,7 +128,7 @@ def audit_consumption(
     d = decoded_log(spark, data_dir).filter("accepted")
     accepted = distinct_positions(d.select(*POSITION, "item_id", "short_dsc", "status"))
     append_audit(accepted, out, group)
-    return spark.read.parquet(out).filter(F.col("consumer_group") == group).select(*AUDIT_COLUMNS)
+    return spark.read.schema(AUDIT_SCHEMA).parquet(out).filter(F.col("consumer_group") == group).select(*AUDIT_COLUMNS)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

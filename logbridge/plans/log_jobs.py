@@ -102,25 +102,26 @@ def repeat_consumption_report(spark: SparkSession, data_dir: str, group: str = "
 def approx_distinct_items(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct items in accepted messages, per partition and (partition null) overall.
 
-    Copies of a message name the same item, so no de-duplication is needed.
+    Copies of a message name the same item, so no de-duplication is needed. A
+    partition without identified items has 0, and so has an empty log as a whole.
     """
-    d = decoded_log(spark, data_dir).filter(F.col("accepted") & F.col("item_id").isNotNull())
+    items = decoded_log(spark, data_dir).select("partition", F.when(F.col("accepted"), F.col("item_id")).alias("item_id"))
+    # A row without partition or item gives an empty log its total.
+    extra = spark.range(1).selectExpr("CAST(NULL AS INT) AS partition", "CAST(NULL AS STRING) AS item_id")
     return (
-        d.rollup("partition")
-        .agg(F.approx_count_distinct("item_id", rsd).alias("approx_items"))
+        items.unionByName(extra)
+        .rollup("partition")
+        .agg(F.approx_count_distinct("item_id", rsd).alias("approx_items"), F.grouping("partition").alias("_total"))
+        .filter(F.col("partition").isNotNull() | (F.col("_total") == 1))
         .select("partition", "approx_items")
     )
 
 
 def message_size_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of value sizes (bytes) per partition."""
-    sizes = distinct_positions(
-        item_log(spark, data_dir)
-        .filter(F.col("value").isNotNull())
-        .select(*POSITION, F.octet_length("value").alias("size"))
-    )
+    """Approximate median, 90th and 99th percentile of value sizes (bytes) per partition; null values do not count."""
+    sizes = distinct_positions(item_log(spark, data_dir).select(*POSITION, F.octet_length("value").alias("size")))
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
-    return sizes.groupBy("partition").agg(q.alias("q"), F.count(F.lit(1)).alias("messages")).select(
+    return sizes.groupBy("partition").agg(q.alias("q"), F.count("size").alias("messages")).select(
         "partition",
         F.col("q")[0].cast("int").alias("p50"),
         F.col("q")[1].cast("int").alias("p90"),
@@ -201,11 +202,13 @@ def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level field names outside the record (foreign or wrongly cased) and how many messages carry each."""
-    d = distinct_positions(decoded_log(spark, data_dir).filter("decodable").select(*POSITION, "value_text"))
     known = F.array(*[F.lit(w) for w in ITEM_SPEC.wire_names])
-    names = F.array_distinct(F.json_object_keys("value_text"))
+    unknown = F.array_except(F.json_object_keys("value_text"), known)
+    # Only messages with such names, and of those only the names, are shuffled.
+    d = decoded_log(spark, data_dir).filter("decodable").select(*POSITION, unknown.alias("_unknown"))
     return (
-        d.select(F.explode(F.array_except(names, known)).alias("field"))
+        distinct_positions(d.filter(F.size("_unknown") > 0))
+        .select(F.explode("_unknown").alias("field"))
         .groupBy("field")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
@@ -213,23 +216,24 @@ def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_presence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record field: accepted messages sending it with a value, as null, or not at all."""
-    d = distinct_positions(
-        decoded_log(spark, data_dir).filter("accepted").select(*POSITION, "value_text", *ITEM_SPEC.names)
-    )
     # Parse the field names once per message; every field's check reads the list.
-    keyed = d.select(F.json_object_keys("value_text").alias("_keys"), *ITEM_SPEC.names)
-    keys = F.col("_keys")
-    flagged = keyed.select(
-        *[F.col(f.name).isNotNull().alias(f"v_{i}") for i, f in enumerate(ITEM_SPEC.fields)],
+    accepted = decoded_log(spark, data_dir).filter("accepted")
+    keyed = accepted.select(*POSITION, *ITEM_SPEC.names, F.explode(F.array(F.json_object_keys("value_text"))).alias("_keys"))
+    # One letter per field (value, null, absent) is all that is shuffled of a message.
+    letters = F.concat(
         *[
-            (F.array_contains(keys, f.wire) & F.col(f.name).isNull()).alias(f"n_{i}")
-            for i, f in enumerate(ITEM_SPEC.fields)
-        ],
+            F.when(F.col(f.name).isNotNull(), "v").when(F.array_contains("_keys", f.wire), "n").otherwise("-")
+            for f in ITEM_SPEC.fields
+        ]
     )
-    sums = flagged.agg(
+    sent = distinct_positions(keyed.select(*POSITION, letters.alias("_sent")))
+    sums = sent.agg(
         F.count(F.lit(1)).alias("total"),
-        *[F.count_if(f"v_{i}").alias(f"v_{i}") for i in range(len(ITEM_SPEC.fields))],
-        *[F.count_if(f"n_{i}").alias(f"n_{i}") for i in range(len(ITEM_SPEC.fields))],
+        *[
+            F.count_if(F.substring("_sent", i + 1, 1) == letter).alias(f"{letter}_{i}")
+            for i in range(len(ITEM_SPEC.fields))
+            for letter in "vn"
+        ],
     )
     rows = F.explode(
         F.array(

@@ -63,16 +63,15 @@ def scan_jdbc(
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan of fewer files than the cluster has cores over all cores.
+    """Spread a scan with fewer input splits than the cluster has cores over all cores.
 
-    A Parquet row group is read by one task, so a log kept in a few large files
-    would be decoded by a few tasks while the other cores idle. Large inputs
-    (at least one file per core) are left as the scan splits them. The check
-    reads only the file listing.
+    A small log would otherwise be decoded by a few tasks while the other cores
+    idle. What is shuffled is at most ``spark.sql.files.maxPartitionBytes`` for
+    each core; anything larger has a split per core and stays as the scan cuts
+    it, however few its files are. The check plans the scan and reads no data.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    # Only the number of files crosses to Python, never the listing itself.
-    if len(df._jdf.inputFiles()) < cores:
+    if df.rdd.getNumPartitions() < cores:
         # Hashing on the log position means a later de-duplication of landed
         # copies finds the rows already co-located and adds no shuffle.
         cols = [c for c in POSITION if c in df.columns]
@@ -84,7 +83,7 @@ def read_log(spark: SparkSession, path: str, topic: str | None = None, spread: b
     """Read a landed message log (Kafka envelope shape) from Parquet.
 
     With a ``topic`` only that topic's rows are returned; the filter reaches the
-    scan. With ``spread`` a log of few files is spread over all cores (see
+    scan. With ``spread`` a small log is spread over all cores (see
     ``spread_small_input``).
     """
     df = spark.read.parquet(path)

@@ -332,3 +332,51 @@ def test_partition_load_report(spark, case):
         top_n = counts.max()
         top_id = min(i for i, n in counts.items() if n == top_n)
         assert (r["top_item"], r["top_item_messages"]) == (top_id, top_n)
+
+
+def test_replay_cost(spark, case):
+    folder, m = case
+    raw = pq.read_table(os.path.join(folder, "item_messages.parquet")).to_pandas()
+    raw = raw[raw["topic"] == "item_topic"].drop_duplicates(["topic", "partition", "offset"])
+    size = raw["key"].map(lambda b: len(b or b"")) + raw["value"].map(lambda b: len(b or b""))
+    first = raw.groupby("partition")["offset"].min().to_dict()
+    want = {}
+    for group in pq.read_table(os.path.join(folder, "offset_commits.parquet"))["consumer_group"].unique().to_pylist():
+        start = first | {p: o for p, o in _positions(folder, group).items() if p in first}
+        for p, o in start.items():
+            again = (raw["partition"] == p) & (raw["offset"] >= o)
+            want[(group, p)] = (o, int(again.sum()), int(size[again].sum()))
+    got = {(r[0], r[1]): tuple(r)[2:] for r in kj.consumer_replay_cost(spark, folder).collect()}
+    assert got == want
+
+
+def test_rejects_are_set_aside_with_a_reason(spark, case):
+    folder, m = case
+    got = {(r["partition"], r["offset"]): r for r in lj.split_rejects(spark, folder).collect()}
+    want = {(r.partition, r.offset): r.value for r in m[~m["accepted"]].itertuples()}
+    assert {k: r["value"] for k, r in got.items()} == want
+    assert all(r["error"] for r in got.values())
+
+
+def test_replay_returns_every_message(spark, case):
+    folder, m = case
+    got = sorted((r["partition"], r["offset"], r["value"] or "") for r in spark_rows(sj.replay_log(spark, folder)))
+    assert got == sorted((r.partition, r.offset, r.value or "") for r in m.itertuples())
+
+
+def test_landed_messages_are_the_accepted_ones(spark, case):
+    folder, m = case
+    got = sorted((r["partition"], r["offset"], r["item_id"] or "") for r in spark_rows(sj.land_decoded_messages(spark, folder)))
+    assert got == sorted((r.partition, r.offset, r.item_id or "") for r in m[m["accepted"]].itertuples())
+
+
+def test_sink_drift(spark, case):
+    folder, _ = case
+    state = {r["item_id"]: r for r in spark_rows(rj.latest_item_state(spark, folder))}
+    sink = pq.read_table(os.path.join(folder, "item_sink.parquet")).to_pylist()
+    want = {}
+    for held in sink:
+        if held["item_id"] in state:
+            n = sum(held[f.name] != state[held["item_id"]][f.name] for f in ITEM_SPEC.non_key)
+            want[held["item_id"]] = (n, n > 0)
+    assert {r["item_id"]: (r["differing"], r["stale"]) for r in spark_rows(rj.sink_drift_report(spark, folder))} == want

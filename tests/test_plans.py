@@ -31,6 +31,7 @@ JOBS = {
     "sink_drift_report": rj.sink_drift_report,
     "committed_positions": kj.committed_positions,
     "consumer_lag": kj.consumer_lag,
+    "consumer_replay_cost": kj.consumer_replay_cost,
     "commit_activity": kj.commit_activity,
     "count_consumed": kj.count_consumed,
     "column_profile": cj.column_profile,
@@ -63,3 +64,17 @@ def test_log_scans_push_the_topic_filter_and_prune_columns(spark, sf001):
     assert "EqualTo(topic,item_topic)" in plan
     scan = re.search(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan).group(1)
     assert "key" not in scan and "timestampType" not in scan
+
+
+def test_only_small_logs_are_spread_and_start_tables_are_broadcast(spark, sf001):
+    cores = spark.sparkContext.defaultParallelism
+    assert lj.item_log(spark, sf001).rdd.getNumPartitions() == cores
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        assert "Exchange" not in plan_of(lj.item_log(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    for job in (kj.consumer_lag, kj.consumer_replay_cost, lj.replay_from_time):
+        assert "BroadcastHashJoin [topic" in plan_of(job(spark, sf001)) or "BroadcastHashJoin [partition" in plan_of(job(spark, sf001))
