@@ -19,7 +19,8 @@ similarity of at least ``threshold`` per cent. The join works in four steps:
    give each member a window, and pairs whose distances differ by more than
    1 - t are never compared. Regions whose members are all connected close;
    the others continue with 64 times as many pivots, until every pair that
-   could connect two groups has been decided.
+   could connect two groups has been decided. Members of a region's largest
+   group are no pivots: the pivots of the other groups meet them all.
 4. *Components.* Links join into groups named by their smallest id.
 
 Texts with equal sets are collapsed to one representative first, so copies cost
@@ -42,6 +43,8 @@ from .corpus import documents, parts, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 80
+#: Most pivots that a region gets at once.
+MAX_SLOTS = 64**5
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -153,11 +156,14 @@ def _groups(sets: DataFrame, threshold: int) -> DataFrame:
         named = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
             "component", F.coalesce("component", "rep")
         )
-        is_open = named.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        named = stored(named.join(is_open.filter("low != high").select("region"), "region"), "regions")
+        sizes = named.groupBy("region", "component").agg(F.count("*").alias("size"))
+        is_open = sizes.groupBy("region").agg(F.count("*").alias("components"), F.max(F.struct("size", "component")).alias("largest"))
+        is_open = is_open.filter("components > 1").select("region", F.col("largest.component").alias("largest"))
+        named = stored(named.join(is_open, "region"), "regions")
         if named.isEmpty():
             return groups
-        pivots = named.groupBy("region", F.pmod(F.hash("component", F.lit(slots)), F.lit(slots)).alias("slot")).agg(
+        slot = F.pmod(F.xxhash64(F.lit(slots), "rep"), F.lit(slots))
+        pivots = named.filter("component != largest").groupBy("region", slot.alias("slot")).agg(
             F.min(F.struct("rep", "n", "rest", "component", "reach")).alias("p")
         )
         pivots = pivots.select(
@@ -177,6 +183,8 @@ def _groups(sets: DataFrame, threshold: int) -> DataFrame:
                 & (F.least("rest", "pivot_rest") * (100 + threshold) >= (F.col("n") + F.col("pivot_n")) * threshold)
                 & (F.abs(F.col("reach") - F.col("pivot_reach")) * 100 <= 100 - threshold + 1e-6)
             )
+            # Two pivots meet once.
+            met = met.select(F.greatest("rep", "pivot").alias("rep"), F.least("rep", "pivot").alias("pivot"))
         measured = stored(_overlaps(met.select("rep", "pivot").distinct(), sets), "distances")
         found = measured.filter(F.col("both") * 100 >= F.col("either") * threshold).select(
             F.col("rep").alias("u"), F.col("pivot").alias("v")
@@ -184,7 +192,7 @@ def _groups(sets: DataFrame, threshold: int) -> DataFrame:
         if slots == 1:
             reach = measured.select("rep", "pivot", (1 - F.col("both") / F.col("either")).alias("reach"))
             members = (
-                named.drop("reach", "component")
+                named.drop("reach", "component", "largest")
                 .join(pivots.select("region", "pivot"), "region")
                 .join(reach, ["rep", "pivot"])
                 .select("region", "rep", "n", "rest", "reach")
@@ -195,7 +203,7 @@ def _groups(sets: DataFrame, threshold: int) -> DataFrame:
                 pivots.select("region", F.col("pivot").alias("rep")), ["region", "rep"], "left_anti"
             ).select("region", "rep", "n", "rest", "reach")
         groups = connected_components(found.union(groups.select("node", "component")))
-        slots *= 64
+        slots = min(slots * 64, MAX_SLOTS)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:

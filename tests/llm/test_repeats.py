@@ -48,7 +48,18 @@ def crowd():
     return list(enumerate(texts, 100))
 
 
-@pytest.mark.parametrize("texts", [odd_texts(), crowd()], ids=["odd", "crowd"])
+def families():
+    """Two families of near copies that share most of their text but do not link to each other."""
+    texts = []
+    for name, base in (("a", sentence(50, 200)), ("b", f"{sentence(51, 20)} {sentence(50, 200).split(' ', 20)[20]}")):
+        for k in range(20):
+            words = base.split()
+            words[25 + 8 * k] = f"{name}{k}"
+            texts.append(" ".join(words))
+    return list(enumerate(texts, 300))
+
+
+@pytest.mark.parametrize("texts", [odd_texts(), crowd(), families()], ids=["odd", "crowd", "families"])
 def test_groups_match_brute_force(spark, texts):
     rows = jaccard.near_duplicate_groups(frame(spark, texts)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_groups(texts)
