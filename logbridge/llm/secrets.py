@@ -38,7 +38,13 @@ MAX_LAYER = 64 << 20
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-TOKEN_END = re.compile(r"\s")
+#: Well-formed UTF-8 beyond ASCII.
+WIDE = (
+    rb"[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xed[\x80-\x9f][\x80-\xbf]"
+    rb"|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2}"
+)
+#: One character, or one byte that belongs to none.
+CHARACTER = re.compile(WIDE + rb"|.", re.DOTALL)
 
 Span = tuple[str, int, int]
 
@@ -85,45 +91,35 @@ def _from_bytes(data: bytes, starts: list[int], ends: list[int]) -> Layer | None
     return Layer(text, starts, ends)
 
 
-def _tokens(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
-    """Stretches without white space that hold a match."""
-    done = 0
-    for m in pattern.finditer(text):
-        if m.start() < done:
-            continue
-        start = m.start()
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        stop = TOKEN_END.search(text, m.end())
-        done = stop.start() if stop else len(text)
-        yield start, done
-
-
 def _unescape(layer: Layer, pattern: re.Pattern, value) -> Iterator[Layer]:
-    for start, end in _tokens(pattern, layer.text):
-        data, starts, ends, at = bytearray(), [], [], start
-        for m in [*pattern.finditer(layer.text, start, end), None]:
-            stop = m.start() if m else end
-            pieces = [(layer.text[i].encode("utf-8", "surrogatepass"), i, i + 1) for i in range(at, stop)]
-            if m:
-                pieces += value(m)
-                at = m.end()
-            for raw, a, b in pieces:
-                low, high = layer.span(a, b)
-                data += raw
-                starts += [low] * len(raw)
-                ends += [high] * len(raw)
-        found = _from_bytes(bytes(data), starts, ends)
-        if found:
-            yield found
-
-
-def _percent(m: re.Match) -> list[tuple[bytes, int, int]]:
-    return [(bytes([int(m[0][i + 1 : i + 3], 16)]), m.start() + i, m.start() + i + 3) for i in range(0, len(m[0]), 3)]
-
-
-def _escape(m: re.Match) -> list[tuple[bytes, int, int]]:
-    return [(chr(int(m[0][2:], 16)).encode("utf-8", "replace"), m.start(), m.end())]
+    """The whole layer with its escapes decoded, if it has any."""
+    text, starts, ends, at = [], [], [], 0
+    for m in pattern.finditer(layer.text):
+        _copy(layer, at, m.start(), text, starts, ends)
+        for char, a, b in value(m):
+            low, high = layer.span(a, b)
+            text.append(char)
+            starts.append(low)
+            ends.append(high)
+        at = m.end()
+    if at:
+        _copy(layer, at, len(layer.text), text, starts, ends)
+        yield Layer("".join(text), starts, ends)
+
+
+def _copy(layer: Layer, start: int, end: int, text: list[str], starts: list[int], ends: list[int]) -> None:
+    text.append(layer.text[start:end])
+    starts += range(start, end) if layer.starts is None else layer.starts[start:end]
+    ends += range(start + 1, end + 1) if layer.ends is None else layer.ends[start:end]
+
+
+def _percent(m: re.Match) -> Iterator[tuple[str, int, int]]:
+    for c in CHARACTER.finditer(bytes.fromhex(m[0].replace("%", ""))):
+        yield c[0].decode("utf-8", "replace"), m.start() + 3 * c.start(), m.start() + 3 * c.end()
+
+
+def _escape(m: re.Match) -> Iterator[tuple[str, int, int]]:
+    yield chr(int(m[0][2:], 16)).encode("utf-8", "replace").decode(), m.start(), m.end()
 
 
 def _decompress(data: bytes) -> bytes | None:
