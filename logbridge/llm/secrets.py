@@ -4,7 +4,7 @@ Every text is scanned for credentials as it stands. Then a worklist unwraps what
 it contains: percent-encoded text, \\uXXXX and \\xXX escapes, base64, and gzip,
 zlib or zstandard data inside base64. Each layer is scanned like the text and
 may hold further layers; the list ends when nothing new turns up, and a layer
-that was seen before is not opened again. Every character of a layer remembers
+that was seen before in the same place is not opened again. Every character of a layer remembers
 which characters of the document it came from, so a finding always names a span
 of the original text.
 """
@@ -12,11 +12,11 @@ of the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -31,13 +31,18 @@ ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
-#: Kind of a compressed layer that is larger than ``MAX_LAYER``: reported as a finding, not opened.
-OVERSIZED = "oversized"
-MAX_LAYER = 64 << 20
+#: Compressed data is read in steps of so many bytes, and its contents are scanned in pieces of about ``PIECE`` bytes.
+READ_BYTES = 1 << 10
+PIECE = 1 << 20
+MAX_PIECE = 64 << 20
+OVERLAP = 1 << 12
+RUN = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=\r\n"
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Start of gzip, zstandard or zlib data.
+COMPRESSED = re.compile(r"\A(?:H4sI|KLUv|e[AFJN])")
 #: Well-formed UTF-8 beyond ASCII.
 WIDE = (
     rb"[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xed[\x80-\x9f][\x80-\xbf]"
@@ -45,6 +50,9 @@ WIDE = (
 )
 #: One character, or one byte that belongs to none.
 CHARACTER = re.compile(WIDE + rb"|.", re.DOTALL)
+READABLE = re.compile(rb"(?:[\t\r\n\x20-\x7e]++|" + WIDE + rb")++")
+#: No credential or further encoding of one is shorter.
+MIN_READABLE = 16
 
 Span = tuple[str, int, int]
 
@@ -61,34 +69,39 @@ def scan(text: str) -> list[Span]:
 
 
 def _place(span: Span) -> tuple:
-    return span[1], KINDS.index(span[0]) if span[0] in KINDS else len(KINDS), span[2]
+    return span[1], KINDS.index(span[0]), span[2]
 
 
 class Layer:
-    """A text with the span of the document that each of its characters stands for (none: the document itself)."""
+    """A text with the span of the document that each of its characters stands for.
 
-    def __init__(self, text: str, starts: list[int] | None = None, ends: list[int] | None = None):
+    Without spans it is the document itself; a single span holds for all characters.
+    """
+
+    def __init__(self, text: str, starts: list[int] | int | None = None, ends: list[int] | int | None = None):
         self.text, self.starts, self.ends = text, starts, ends
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         if self.starts is None:
             return start, end
+        if isinstance(self.starts, int):
+            return self.starts, self.ends
         return min(self.starts[start:end]), max(self.ends[start:end])
 
+    def spans(self, start: int, end: int) -> tuple[Iterable[int], Iterable[int]]:
+        """Starts and ends for each character of a stretch."""
+        if self.starts is None:
+            return range(start, end), range(start + 1, end + 1)
+        if isinstance(self.starts, int):
+            return [self.starts] * (end - start), [self.ends] * (end - start)
+        return self.starts[start:end], self.ends[start:end]
+
 
-def _from_bytes(data: bytes, starts: list[int], ends: list[int]) -> Layer | None:
-    """A layer from decoded bytes, if they are readable text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    if sum(c.isprintable() or c in "\t\r\n" for c in text) < 0.9 * len(text):
-        return None
-    if len(text) < len(data):
-        at = [i for i, b in enumerate(data) if b & 0xC0 != 0x80] + [len(data)]
-        ends = [ends[b - 1] for b in at[1:]]
-        starts = [starts[a] for a in at[:-1]]
-    return Layer(text, starts, ends)
+def _readable(data: bytes) -> Iterator[tuple[int, bytes]]:
+    """Stretches of readable text, with their place in ``data``."""
+    for m in READABLE.finditer(data):
+        if len(m[0]) >= MIN_READABLE:
+            yield m.start(), m[0]
 
 
 def _unescape(layer: Layer, pattern: re.Pattern, value) -> Iterator[Layer]:
@@ -109,8 +122,9 @@ def _unescape(layer: Layer, pattern: re.Pattern, value) -> Iterator[Layer]:
 
 def _copy(layer: Layer, start: int, end: int, text: list[str], starts: list[int], ends: list[int]) -> None:
     text.append(layer.text[start:end])
-    starts += range(start, end) if layer.starts is None else layer.starts[start:end]
-    ends += range(start + 1, end + 1) if layer.ends is None else layer.ends[start:end]
+    low, high = layer.spans(start, end)
+    starts += low
+    ends += high
 
 
 def _percent(m: re.Match) -> Iterator[tuple[str, int, int]]:
@@ -122,69 +136,109 @@ def _escape(m: re.Match) -> Iterator[tuple[str, int, int]]:
     yield chr(int(m[0][2:], 16)).encode("utf-8", "replace").decode(), m.start(), m.end()
 
 
-def _decompress(data: bytes) -> bytes | None:
-    """Contents of gzip, zlib or zstandard data; None if it is none of these. Reads at most one byte over ``MAX_LAYER``."""
-    try:
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            with zstandard.ZstdDecompressor().stream_reader(data) as stream:
-                return stream.read(MAX_LAYER + 1)
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
-            return zlib.decompressobj(wbits=47).decompress(data, MAX_LAYER + 1)
-    except (zlib.error, zstandard.ZstdError):
-        pass
+def _member(data: bytes):
+    """Decompressor for gzip, zlib or zstandard data; None if it is none of these."""
+    if data[:4] == b"\x28\xb5\x2f\xfd":
+        return zstandard.ZstdDecompressor().decompressobj()
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
+        return zlib.decompressobj(wbits=47)
     return None
 
 
-def _base64(layer: Layer, findings: set[Span]) -> Iterator[Layer]:
-    for m in BASE64.finditer(layer.text):
-        body = m[0].rstrip("=").translate({45: 43, 95: 47})
-        body = body[: len(body) - (len(body) % 4 == 1)]
+def _contents(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """Contents of all members or frames in pieces, each with the number of bytes read up to there."""
+    at = 0
+    while stream := _member(data[at : at + 4]):
         try:
-            data = base64.b64decode(body + "=" * (-len(body) % 4))
-        except binascii.Error:
+            while at < len(data) and not stream.eof:
+                given = data[at : at + READ_BYTES]
+                piece = stream.decompress(given)
+                at += len(given) - len(stream.unused_data)
+                yield piece, at
+        except (zlib.error, zstandard.ZstdError):
+            return
+
+
+def _unpacked(layer: Layer, data: bytes, places: Sequence[int]) -> Iterator[Layer]:
+    """Readable text in compressed data, in pieces that overlap and do not cut a base64 run shorter than ``MAX_PIECE``."""
+    held, read = b"", 0
+    for piece, read in _contents(data):
+        held += piece
+        if len(held) < PIECE:
+            continue
+        run = len(held.rstrip(RUN))
+        if run == 0 and len(held) < MAX_PIECE:
             continue
-        opened = _decompress(data)
-        whole = layer.span(*m.span())
-        if opened is not None:
-            if len(opened) > MAX_LAYER:
-                findings.add((OVERSIZED, *whole))
-                continue
-            found = _from_bytes(opened, [whole[0]] * len(opened), [whole[1]] * len(opened))
-        else:
-            if not data.isascii() and data[:1] > b"\xf4":
-                continue
-            begin = m.start()
-            spans = [layer.span(begin + i * 4 // 3, min(begin + (i + 1) * 4 // 3 + 1, m.end())) for i in range(len(data))] if _readable(data) else []
-            found = _from_bytes(data, [a for a, _ in spans], [b for _, b in spans]) if spans else None
-        if found:
-            yield found
-
-
-def _readable(data: bytes) -> bool:
-    try:
-        return data.decode("utf-8").isprintable() or sum(32 <= b or b in b"\t\r\n" for b in data) >= 0.9 * len(data)
-    except UnicodeDecodeError:
-        return False
+        yield from _texts(layer, held, read, places)
+        held = held[min(run or len(held), len(held) - OVERLAP) :]
+    if held:
+        yield from _texts(layer, held, read, places)
+
+
+def _texts(layer: Layer, data: bytes, read: int, places: Sequence[int]) -> Iterator[Layer]:
+    last = min(-(-read * 4 // 3), len(places))
+    if last < len(places) and layer.text[places[last]] == "=":
+        last = len(places)
+    start, end = layer.span(places[0], places[last - 1] + 1)
+    for _, found in _readable(data):
+        yield Layer(found.decode(), start, end)
+
+
+def _decoded(body: str) -> bytes:
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _base64(layer: Layer) -> Iterator[Layer]:
+    """Readable text in base64 runs, and the contents of compressed data."""
+    for m in BASE64.finditer(layer.text):
+        body = "".join(m[0].split()).rstrip("=").translate({45: 43, 95: 47})
+        places = range(m.start(), m.end())
+        if len(body) + 2 < len(places):
+            places = [i for i in places if not layer.text[i].isspace()]
+        for head in COMPRESSED.finditer(m[0]):
+            first = bisect_left(places, m.start() + head.start())
+            yield from _unpacked(layer, _decoded(body[first:]), places[first:])
+        for first in range(1):
+            for at, found in _readable(_decoded(body[first:])):
+                text = found.decode()
+                starts, ends = [], []
+                for c in CHARACTER.finditer(found) if len(text) < len(found) else range(len(found)):
+                    a, b = (c, c + 1) if isinstance(c, int) else c.span()
+                    low = first + (at + a) * 4 // 3
+                    high = min(first + (at + b) * 4 // 3 + 1, len(places))
+                    low, high = layer.span(places[low], places[high - 1] + 1)
+                    starts.append(low)
+                    ends.append(high)
+                yield Layer(text, starts, ends)
+
+
+def _layers(layer: Layer) -> Iterator[Layer]:
+    """Everything that is encoded in a layer, one level down."""
+    yield from _base64(layer)
+    if "%" in layer.text:
+        yield from _unescape(layer, PERCENT, _percent)
+    if "\\" in layer.text:
+        yield from _unescape(layer, ESCAPES, _escape)
 
 
 def scan_layers(text: str) -> tuple[list[Span], list[Span]]:
     """Credentials in the text itself, and those together with the ones inside its encoded layers."""
     base = scan(text)
     findings: set[Span] = set(base)
-    seen = {text}
-    work = [Layer(text)]
+    seen = set()
+    work = [_layers(Layer(text))]
     while work:
-        layer = work.pop()
-        inner = list(_base64(layer, findings))
-        if "%" in layer.text:
-            inner += _unescape(layer, PERCENT, _percent)
-        if "\\" in layer.text:
-            inner += _unescape(layer, ESCAPES, _escape)
-        for found in inner:
-            if found.text not in seen:
-                seen.add(found.text)
-                findings.update((kind, *found.span(a, b)) for kind, a, b in scan(found.text))
-                work.append(found)
+        found = next(work[-1], None)
+        if found is None:
+            work.pop()
+            continue
+        # Equal layers in two places are two findings.
+        key = hashlib.sha256(found.text.encode("utf-8", "surrogatepass")).digest(), found.span(0, len(found.text))
+        if key not in seen:
+            seen.add(key)
+            findings.update((kind, *found.span(a, b)) for kind, a, b in scan(found.text))
+            work.append(_layers(found))
     return base, sorted(findings, key=_place)
 
 
