@@ -40,9 +40,10 @@ RUN = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=\r\n"
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-#: Start of gzip, zstandard or zlib data.
-COMPRESSED = re.compile(r"\A(?:H4sI|KLUv|e[AFJN])")
+#: A run that may go on over line breaks.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+#: Where gzip, zstandard or zlib data may start in such a run.
+COMPRESSED = re.compile(r"(?<![A-Za-z0-9+])(?:H4sI|KLUv|e[AFJN])")
 #: Well-formed UTF-8 beyond ASCII.
 WIDE = (
     rb"[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xed[\x80-\x9f][\x80-\xbf]"
@@ -190,7 +191,7 @@ def _decoded(body: str) -> bytes:
 
 
 def _base64(layer: Layer) -> Iterator[Layer]:
-    """Readable text in base64 runs, and the contents of compressed data."""
+    """Readable text in base64 runs, wherever in a run it starts, and the contents of compressed data."""
     for m in BASE64.finditer(layer.text):
         body = "".join(m[0].split()).rstrip("=").translate({45: 43, 95: 47})
         places = range(m.start(), m.end())
@@ -199,7 +200,8 @@ def _base64(layer: Layer) -> Iterator[Layer]:
         for head in COMPRESSED.finditer(m[0]):
             first = bisect_left(places, m.start() + head.start())
             yield from _unpacked(layer, _decoded(body[first:]), places[first:])
-        for first in range(1):
+        # Four characters hold three bytes, so one of four starts fits any text in the run.
+        for first in range(4):
             for at, found in _readable(_decoded(body[first:])):
                 text = found.decode()
                 starts, ends = [], []
