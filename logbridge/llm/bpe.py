@@ -4,7 +4,7 @@ Texts are cut into pre-tokens by the split pattern of the rank files. The
 distinct pre-tokens of the whole corpus meet in one shuffle and each is encoded
 once; their ids are then joined back to every place where the word stands. The
 vocabulary grows much more slowly than the corpus. While it is at most
-``LOOKUP_WORDS`` words, it travels to the tasks as a sorted table and the texts
+``LOOKUP_WORDS`` words with ``LOOKUP_IDS`` ids, it travels to the tasks as a sorted table and the texts
 stay where they are; beyond that size the pre-tokens are joined with it by a
 shuffle and put together again by position. Both ways give the same ids.
 
@@ -32,8 +32,10 @@ from .corpus import documents, stored
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Largest vocabulary sent to the tasks: about 24 bytes a word in each of them.
+#: Largest vocabulary sent to the tasks: 12 bytes a word and 4 bytes an id in each of them.
 LOOKUP_WORDS = 4_000_000
+#: Without spaces a word can be a whole clause with many ids.
+LOOKUP_IDS = 16_000_000
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 _state: dict = {}
@@ -187,7 +189,7 @@ def _by_shuffle(docs: DataFrame, words: DataFrame) -> DataFrame:
     return found.select("doc_id", F.flatten("all.ids").alias("ids"))
 
 
-def encode(docs: DataFrame, content: bytes, lookup_words: int = LOOKUP_WORDS) -> DataFrame:
+def encode(docs: DataFrame, content: bytes, lookup_words: int = LOOKUP_WORDS, lookup_ids: int = LOOKUP_IDS) -> DataFrame:
     """Token ids of each whole text: (doc_id, ids), one row per row of ``docs``.
 
     Null texts count as empty and give no ids. Rows without a doc_id are left
@@ -195,7 +197,8 @@ def encode(docs: DataFrame, content: bytes, lookup_words: int = LOOKUP_WORDS) ->
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     words = vocabulary(docs, content)
-    return _by_lookup(docs, words) if words.count() <= lookup_words else _by_shuffle(docs, words)
+    n_words, n_ids = words.agg(F.count("*"), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
+    return _by_lookup(docs, words) if n_words <= lookup_words and n_ids <= lookup_ids else _by_shuffle(docs, words)
 
 
 def token_bytes(content: bytes) -> tuple[np.ndarray, np.ndarray]:
