@@ -42,7 +42,7 @@ FREQUENT = 1 << 20
 #: Distinct pairs that a task adds up before it passes them on.
 HELD = 1 << 21
 #: Text aligned at once.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 2 << 20
 
 _state: dict = {}
 
