@@ -36,9 +36,11 @@ def newest_messages(decoded: DataFrame, key: str = "item_id") -> DataFrame:
     return latest_rows(rows.filter(F.col(key).isNotNull()), key)
 
 
-def _stated(field, names: str) -> Column:
-    # A value is stated; for a null the message's field names are looked through, but only of messages without a key.
-    return F.col(f"`{field.name}`").isNotNull() | F.col("key").isNotNull() | F.array_contains(names, field.wire)
+def _stated(field) -> str:
+    # SQL text, since 88 fields make thousands of single expressions. A value is
+    # stated; for a null the names are looked through, but only of messages without a key.
+    wire = field.wire.replace("\\", "\\\\").replace("'", "\\'")
+    return f"(`{field.name}` IS NOT NULL OR key IS NOT NULL OR array_contains(_names, '{wire}'))"
 
 
 def _statements(log: DataFrame, spec: RecordSpec, key: str) -> DataFrame:
@@ -60,27 +62,23 @@ def merged_updates(log: DataFrame, spec: RecordSpec = ITEM_SPEC, key: str = "ite
     before the shuffle. Only the messages they name are decoded with their values.
     """
     said = _statements(log, spec, key)
-    latest = [F.max(F.when(_stated(f, "_names"), F.col("offset"))).alias(f"_o{i}") for i, f in enumerate(spec.fields)]
-    offsets = said.groupBy(key, "topic", "partition").agg(*latest)
-    needed = offsets.select(
-        "topic", "partition", F.explode(F.array_distinct(F.array_compact(F.array(*[f"_o{i}" for i in range(len(latest))])))).alias("offset")
+    fields = [(i, f) for i, f in enumerate(spec.fields) if f.name != key]
+    offsets = said.groupBy(key, "topic", "partition").agg(
+        *[F.expr(f"max(CASE WHEN {_stated(f)} THEN offset END) AS _o{i}") for i, f in fields], F.max("offset").alias("_last")
     )
+    every = ", ".join(f"_o{i}" for i, _ in fields)
+    needed = offsets.selectExpr("topic", "partition", f"explode(array_distinct(array_compact(array({every}, _last)))) AS offset")
 
     few = _statements(log.join(needed, POSITION, "left_semi"), spec, key)
     by_partition = few.groupBy(key, "topic", "partition").agg(
         *[
-            F.max_by(F.struct(F.col(f"`{f.name}`").alias("v"), "timestamp"), F.when(_stated(f, "_names"), F.col("offset"))).alias(f"_f{i}")
-            for i, f in enumerate(spec.fields)
-            if f.name != key
+            F.expr(f"max_by(struct(`{f.name}` AS v, timestamp), CASE WHEN {_stated(f)} THEN offset END) AS _f{i}")
+            for i, f in fields
         ]
     )
-    order = ("partition", "topic")
-    values = [
-        # Partitions without a statement of the field do not count.
-        F.max_by(F.col(f"_f{i}.v"), F.when(F.col(f"_f{i}").isNotNull(), F.struct(F.col(f"_f{i}.timestamp"), *order))).alias(f.name)
-        for i, f in enumerate(spec.fields)
-        if f.name != key
-    ]
+    # Partitions without a statement of the field do not count.
+    order = "CASE WHEN _f{i} IS NOT NULL THEN struct(_f{i}.timestamp, partition, topic) END"
+    values = [F.expr(f"max_by(_f{i}.v, {order.format(i=i)}) AS `{f.name}`") for i, f in fields]
     return by_partition.groupBy(key).agg(*values).select(*spec.names)
 
 
