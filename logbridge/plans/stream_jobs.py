@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators.commits import group_commit_positions
 from ..sources.tables import read_table, table_path
 from ..spec import ITEM_SPEC
-from ..storage import committed_versions, new_run_dir, version_path
+from ..storage import committed_versions, new_run_dir, recent_versions, version_path
 from ..streaming import consumers, words
 from ..streaming.ingest import current_table, start_ingest
 from .log_jobs import DEFAULT_NOW, TOPIC
@@ -77,10 +77,10 @@ def hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "hourly")
     log = table_path(data_dir, "item_messages")
     _run(consumers.hourly_volume_query(spark, log, f"{run}/out", f"{run}/checkpoint", TOPIC, ITEM_SPEC))
-    versions = committed_versions(spark, f"{run}/out")
+    versions = recent_versions(spark, f"{run}/out")
     if not versions:
         return spark.createDataFrame([], "window_start timestamp, partition int, messages bigint, accepted bigint")
-    return spark.read.parquet(version_path(f"{run}/out", versions[-1])).select(
+    return spark.read.parquet(versions[-1]).select(
         "window_start", "partition", F.col("messages").cast("bigint"), F.col("accepted").cast("bigint")
     )
 

@@ -68,5 +68,30 @@ def committed_versions(spark: SparkSession, table_dir: str, kind: str = "v") ->
     return sorted(out)
 
 
+#: Kind of folder that holds everything up to its batch.
+BASE = "base"
+#: A table that is written batch by batch is folded into one folder every so many batches.
+FOLD_EVERY = 32
+
+
+def recent_versions(spark: SparkSession, table_dir: str, before: int | None = None) -> list[str]:
+    """Complete folders that make up a table written batch by batch: the last fold, then the batches since.
+
+    Only batches below ``before`` count. However many batches there were, at most
+    about ``FOLD_EVERY`` folders are looked into.
+    """
+    p, fs = _fs(spark, table_dir)
+    names = [s.getPath().getName().split("=") for s in fs.listStatus(p)] if fs.exists(p) else []
+    numbers = {kind: sorted((int(n[1]) for n in names if n[0] == kind and (before is None or int(n[1]) < before)), reverse=True) for kind in (BASE, "v")}
+
+    def complete(number: int, kind: str) -> bool:
+        return fs.exists(_fs(spark, version_path(table_dir, number, kind) + "/_SUCCESS")[0])
+
+    fold = next((n for n in numbers[BASE] if complete(n, BASE)), None)
+    since = [n for n in reversed(numbers["v"]) if (fold is None or n > fold) and complete(n, "v")]
+    folds = [] if fold is None else [version_path(table_dir, fold, BASE)]
+    return folds + [version_path(table_dir, n) for n in since]
+
+
 def version_path(table_dir: str, batch_id: int, kind: str = "v") -> str:
     return f"{table_dir}/{kind}={batch_id:012d}"

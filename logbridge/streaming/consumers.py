@@ -23,8 +23,8 @@ from ..operators.decode import decode_messages, observe_flow
 from ..sources.log_folder import path_exists, stream_log_folder
 from ..sources.tables import POSITION, distinct_positions
 from ..spec import ITEM_SPEC, RecordSpec
-from ..storage import committed_versions, version_path
-from .dedupe import first_deliveries
+from ..storage import BASE, committed_versions, recent_versions, version_path
+from .delivered import delivered_ranges, first_deliveries
 
 
 #: Files in one micro-batch at most, so that a long log is read in bounded steps.
@@ -56,10 +56,7 @@ def consume(
     stream = stream_log_folder(spark, log_path, MAX_FILES)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
-    # Copies of a position landed in different batches are delivered once.
-    stream = first_deliveries(stream, ["key", "value", *POSITION, "timestamp"])
-
-    commit_dir = f"{state_dir}/commits"
+    commit_dir, range_dir = f"{state_dir}/commits", f"{state_dir}/delivered"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         b = batch
@@ -68,16 +65,15 @@ def consume(
             b = b.join(s, ["topic", "partition"], "left").filter(
                 F.col("position").isNull() | (F.col("offset") >= F.col("position"))
             ).drop("position")
-        decoded = decode_messages(b, spec).persist()
-        try:
-            project(decoded).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        # Copies of a position landed in different batches are delivered once.
+        with first_deliveries(b.select("key", "value", *POSITION, "timestamp"), range_dir, batch_id) as new:
+            project(decode_messages(new, spec)).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
             now = _dt.datetime.now(_dt.timezone.utc)
-            reached = decoded.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-            earlier = [v for v in committed_versions(spark, commit_dir, "batch") if v < batch_id]
-            if earlier:
+            reached = new.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+            earlier = delivered_ranges(spark, range_dir, batch_id)
+            if earlier is not None:
                 # A file that lands late must not move the position back.
-                paths = [version_path(commit_dir, v, "batch") for v in earlier]
-                before = spark.read.parquet(*paths).groupBy("topic", "partition").agg(F.max("committed_offset").alias("before"))
+                before = earlier.groupBy("topic", "partition").agg((F.max("last") + 1).alias("before"))
                 reached = reached.join(before, ["topic", "partition"], "left").withColumn(
                     "committed_offset", F.greatest("committed_offset", "before")
                 )
@@ -89,8 +85,6 @@ def consume(
                 F.lit(now).cast("timestamp").alias("committed_at"),
                 F.lit(f"batch {batch_id}").alias("metadata"),
             ).write.mode("overwrite").parquet(version_path(commit_dir, batch_id, "batch"))
-        finally:
-            decoded.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{state_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -119,15 +113,15 @@ def replay(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str
     stream = stream_log_folder(spark, log_path, MAX_FILES)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
-    stream = first_deliveries(stream, [*POSITION, "value"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("partition", "offset", utf8_text("value").alias("value"))
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        with first_deliveries(batch.select(*POSITION, "value"), f"{checkpoint_dir}/delivered", batch_id) as new:
+            rows = new.select("partition", "offset", utf8_text("value").alias("value"))
+            rows.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
 
     return (
         stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint_dir)
+        .option("checkpointLocation", f"{checkpoint_dir}/stream")
         .trigger(availableNow=True)
         .start()
     )
@@ -172,7 +166,8 @@ def land_decoded(
                 rows_new = rows.join(landed, POSITION, "left_anti")
             else:
                 rows_new = rows
-            rows_new.write.mode("append").partitionBy("message_date").parquet(out_dir)
+            # A few full files for each date, however many tasks and dates there are.
+            rows_new.hint("rebalance", "message_date").write.mode("append").partitionBy("message_date").parquet(out_dir)
         finally:
             rows.unpersist()
 
@@ -193,7 +188,7 @@ def hourly_volume_query(
     """Stream per-partition message and accepted counts in UTC hour windows of message time.
 
     No watermark: a late message still counts in its own hour. Landed copies
-    are dropped by ``dedupe.first_deliveries``, whose state is ranges of
+    are dropped by ``delivered.first_deliveries``, whose state is ranges of
     delivered offsets. Each batch's counts are added to the previous counts
     and written as a new version of ``out_dir`` (one row per hour and
     partition), so a retried batch rewrites its own version.
@@ -201,24 +196,25 @@ def hourly_volume_query(
     stream = stream_log_folder(spark, log_path, MAX_FILES)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
-    decoded = decode_messages(stream, spec).select(*POSITION, "timestamp", "accepted")
-    firsts = first_deliveries(decoded, [*POSITION, "timestamp", "accepted"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "partition").agg(
-            F.count(F.lit(1)).alias("messages"), F.count_if("accepted").alias("accepted")
-        )
-        earlier = [v for v in committed_versions(spark, out_dir) if v < batch_id]
-        if earlier:
-            counts = (
-                spark.read.parquet(version_path(out_dir, earlier[-1]))
-                .unionByName(counts)
-                .groupBy("window_start", "partition")
-                .agg(F.sum("messages").alias("messages"), F.sum("accepted").alias("accepted"))
+        decoded = decode_messages(batch, spec).select(*POSITION, "timestamp", "accepted")
+        with first_deliveries(decoded, f"{checkpoint_dir}/delivered", batch_id) as new:
+            counts = new.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "partition").agg(
+                F.count(F.lit(1)).alias("messages"), F.count_if("accepted").alias("accepted")
             )
-        counts.write.mode("overwrite").parquet(version_path(out_dir, batch_id))
+            earlier = recent_versions(spark, out_dir, batch_id)
+            if earlier:
+                counts = (
+                    spark.read.parquet(earlier[-1])
+                    .unionByName(counts)
+                    .groupBy("window_start", "partition")
+                    .agg(F.sum("messages").alias("messages"), F.sum("accepted").alias("accepted"))
+                )
+            # Each version holds all counts so far.
+            counts.write.mode("overwrite").parquet(version_path(out_dir, batch_id, BASE))
 
-    writer = firsts.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint_dir}/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -242,18 +238,18 @@ def observed_flow(
     stream = stream_log_folder(spark, log_path, max_files_per_trigger)
     if topic is not None:
         stream = stream.filter(F.col("topic") == topic)
-    firsts = first_deliveries(stream, ["key", "value", *POSITION, "timestamp"])
     count_dir = f"{checkpoint_dir}/counts"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         seen = Observation()
-        decoded = observe_flow(decode_messages(batch, spec), seen)
-        rows = decoded.filter("accepted").select(*POSITION, "timestamp", *spec.names)
-        rows.write.mode("overwrite").parquet(version_path(out_dir, batch_id, "batch"))
+        with first_deliveries(batch.select("key", "value", *POSITION, "timestamp"), f"{checkpoint_dir}/delivered", batch_id) as new:
+            decoded = observe_flow(decode_messages(new, spec), seen)
+            rows = decoded.filter("accepted").select(*POSITION, "timestamp", *spec.names)
+            rows.write.mode("overwrite").parquet(version_path(out_dir, batch_id, "batch"))
         counts = spark.createDataFrame([(seen.get["received"], seen.get["accepted"])], "received long, accepted long")
         counts.write.mode("overwrite").parquet(version_path(count_dir, batch_id, "batch"))
 
-    writer = firsts.writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint_dir}/stream")
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{checkpoint_dir}/stream")
     writer.trigger(availableNow=True).start().awaitTermination()
     paths = [version_path(count_dir, v, "batch") for v in committed_versions(spark, count_dir, "batch")]
     if not paths:

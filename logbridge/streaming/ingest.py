@@ -9,8 +9,8 @@ it holds, whatever the size of the table; a retried batch rewrites its folder.
 The table is worked out when it is read: per key and partition the highest
 offset over all batches, then the latest timestamp among the partitions. Both
 are the same however the log was cut into batches and however often it was
-replayed. ``compact`` folds the batches so far into one folder that readers
-start from. Generated ids derive from the log position, so a replay regenerates
+replayed. Every so many batches the ingest folds those so far into one folder
+that readers start from (``compact``), so reading stays flat. Generated ids derive from the log position, so a replay regenerates
 the same ids.
 """
 
@@ -25,7 +25,8 @@ from ..operators.merge import STORED_POSITION, latest_rows, newest_per_partition
 from ..sources.log_folder import stream_log_folder
 from ..sources.tables import POSITION, distinct_positions
 from ..spec import ITEM_SPEC, RecordSpec
-from ..storage import committed_versions, version_path
+from ..storage import BASE, FOLD_EVERY, recent_versions, version_path
+
 
 def with_stored_position(df: DataFrame) -> DataFrame:
     """Keep the message position under the stored-position names."""
@@ -95,39 +96,33 @@ def apply_batch(
 
 #: Version that holds the table as it was before the first batch.
 SEED = -1
-BASE = "base"
 
 
-def _candidates(spark: SparkSession, target_dir: str) -> tuple[DataFrame | None, int]:
-    """Newest row per key and partition over all batches, and the last batch; None before the first one."""
-    bases = committed_versions(spark, target_dir, BASE)
-    versions = [v for v in committed_versions(spark, target_dir) if not bases or v > bases[-1]]
-    paths = [version_path(target_dir, b, BASE) for b in bases[-1:]] + [version_path(target_dir, v) for v in versions]
-    if not paths:
-        return None, SEED
-    rows = spark.read.parquet(*paths)
+def _candidates(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Newest row per key and partition of each of the given batches and folds."""
     # Rows from before the first batch have no position and count as the oldest.
-    named = rows.withColumns(
+    return spark.read.parquet(*paths).withColumns(
         {name: F.col(f"_src_{name}") for name in ("topic", "partition", "timestamp")}
         | {"offset": F.coalesce("_src_offset", F.lit(-1))}
     )
-    return named, max([*versions, *bases])
 
 
-def compact(spark: SparkSession, target_dir: str, spec: RecordSpec = ITEM_SPEC) -> None:
-    """Fold all complete batches into one folder, from which later reads start. Earlier folders stay."""
-    rows, last = _candidates(spark, target_dir)
-    if rows is not None and last not in committed_versions(spark, target_dir, BASE):
-        folded = newest_per_partition(rows, spec.key[0]).select(*spec.names, *STORED_POSITION)
-        folded.write.mode("overwrite").parquet(version_path(target_dir, last, BASE))
+def compact(spark: SparkSession, target_dir: str, batch_id: int, spec: RecordSpec = ITEM_SPEC) -> None:
+    """Fold the complete batch ``batch_id`` and all before it into one folder, from which later reads start.
+
+    Earlier folders stay. A fold never reads itself, so a repeated batch can repeat it.
+    """
+    paths = [*recent_versions(spark, target_dir, batch_id), version_path(target_dir, batch_id)]
+    folded = newest_per_partition(_candidates(spark, paths), spec.key[0]).select(*spec.names, *STORED_POSITION)
+    folded.write.mode("overwrite").parquet(version_path(target_dir, batch_id, BASE))
 
 
 def current_table(spark: SparkSession, target_dir: str, spec: RecordSpec = ITEM_SPEC, with_position: bool = False):
     """The table after all complete batches of a target folder (None before the first)."""
-    rows, _ = _candidates(spark, target_dir)
-    if rows is None:
+    paths = recent_versions(spark, target_dir)
+    if not paths:
         return None
-    return latest_rows(rows, spec.key[0]).select(*spec.names, *(STORED_POSITION if with_position else []))
+    return latest_rows(_candidates(spark, paths), spec.key[0]).select(*spec.names, *(STORED_POSITION if with_position else []))
 
 
 def start_ingest(
@@ -151,12 +146,14 @@ def start_ingest(
     batch); otherwise batches run every ``processing_time``. ``initial_target``
     is what the table holds before the first batch; it is written once.
     """
-    if initial_target is not None and not committed_versions(spark, target_dir):
+    if initial_target is not None and not recent_versions(spark, target_dir):
         empty_position(initial_target.select(*spec.names)).write.mode("overwrite").parquet(version_path(target_dir, SEED))
     stream = stream_log_folder(spark, log_path, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, batch_id, target_dir, quarantine_dir, spec, now, topic)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            compact(spark, target_dir, batch_id, spec)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")

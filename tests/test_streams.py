@@ -13,7 +13,8 @@ from logbridge.operators.decode import decode_messages
 from logbridge.plans import consumer_jobs, replication
 from logbridge.sources.log_folder import ENVELOPE_SCHEMA, publish, read_log_folder
 from logbridge.spec import ITEM_SPEC
-from logbridge.streaming import consumers, words
+from logbridge.storage import FOLD_EVERY, recent_versions
+from logbridge.streaming import consumers, delivered, words
 from logbridge.streaming.ingest import current_table, latest_changes, start_ingest
 from tests.envelopes import envelope_rows
 
@@ -171,32 +172,35 @@ def test_keyed_messages_decode_back_to_unfilled_rows(spark, sf001, scratch):
 
 
 def test_first_deliveries_across_batches_and_restarts(spark, scratch):
-    from logbridge.streaming.dedupe import first_deliveries
-
-    log = os.path.join(scratch, "log")
-    out = os.path.join(scratch, "out")
-    ck = os.path.join(scratch, "ck")
-
-    def run():
-        stream = consumers.stream_log_folder(spark, log)
-        q = (
-            first_deliveries(stream, ["topic", "partition", "offset", "value"])
-            .writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", ck)
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-        return sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
-
-    write_log_file(spark, log, ['{"a":1}', '{"a":2}', '{"a":3}'], start=0)
-    write_log_file(spark, log, ['{"a":2}', '{"a":3}'], start=1)  # the same positions landed again
-    first = run()
-    assert first == [(0, 0), (0, 1), (0, 2)]
-    write_log_file(spark, log, ['{"a":1}', '{"a":4}', '{"a":5}'], start=2 + 0)  # offset 2 again, then 3 and 4
-    write_log_file(spark, log, ['{"a":9}'], start=1_048_576 + 5)  # another offset block
-    assert run() == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (0, 1_048_581)]
+    seen = []
+
+    def deliver(batch_id, offsets, partition=0, fails=False):
+        rows = [r for o in offsets for r in envelope_rows([f"{o}"], partition=partition, start=o)]
+        batch = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+        try:
+            with delivered.first_deliveries(batch, scratch + "/state", batch_id) as new:
+                found = sorted((r["partition"], r["offset"]) for r in new.collect())
+                plan = new._jdf.queryExecution().executedPlan().toString()
+                assert "Python" not in plan and "InPandas" not in plan and "InArrow" not in plan
+                if fails:
+                    raise OSError
+                seen.extend(found)
+        except OSError:
+            pass
+        return found
+
+    assert deliver(0, [0, 1, 2, 1, 2]) == [(0, 0), (0, 1), (0, 2)]
+    assert deliver(1, [2, 5], fails=True) == [(0, 5)]
+    assert deliver(1, [2, 5]) == [(0, 5)]  # the failed batch again
+    assert deliver(2, [1, 2, 3, 4, 5, 6, delivered.BLOCK + 5]) == [(0, 3), (0, 4), (0, 6), (0, delivered.BLOCK + 5)]
+    assert deliver(3, [0, 7], partition=1) == [(1, 0), (1, 7)]
+    assert deliver(3, [0, 7], partition=1) == [(1, 0), (1, 7)]  # replayed after it was stored
+    for batch_id in range(4, FOLD_EVERY + 2):
+        assert deliver(batch_id, [6, 6 + batch_id]) == [(0, 6 + batch_id)]
+    assert len(recent_versions(spark, scratch + "/state")) == 3  # one fold and the two batches since
+    ranges = delivered.merged_ranges(delivered.delivered_ranges(spark, scratch + "/state", 10**6)).collect()
+    assert sum(r["last"] - r["first"] + 1 for r in ranges) == len(set(seen))
+    assert len(ranges) == 5
 
 
 def test_ingest_gives_one_table_however_the_log_is_cut(spark, scratch):
@@ -221,11 +225,13 @@ def test_ingest_gives_one_table_however_the_log_is_cut(spark, scratch):
         args = (spark, log, folder + "/t", folder + "/c", folder + "/q", ITEM_SPEC, "2026-04-01T00:00:00", seed, None)
         start_ingest(*args, max_files_per_trigger=files).awaitTermination()
         assert table(folder) == {"A": "p0", "B": None}
-    compact(spark, folder + "/t")
+    for _ in range(2):
+        compact(spark, folder + "/t", 2)
+    assert len(recent_versions(spark, folder + "/t")) == 1 and table(folder) == {"A": "p0", "B": None}
     write_log_file(spark, log, ['{"itemId":"B","shortDsc":"new"}'], partition=2)
     start_ingest(*args, max_files_per_trigger=1).awaitTermination()
     assert table(folder) == {"A": "p0", "B": "new"}
-    last = max(os.listdir(folder + "/t"))
+    last = max(name for name in os.listdir(folder + "/t") if name.startswith("v="))
     assert spark.read.parquet(os.path.join(folder, "t", last)).count() == 1  # a batch writes only its own changes
 
 
