@@ -8,10 +8,10 @@ group starts at the partition's first offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sequence import scan_in_order, time_bucket
+from .sequence import offset_bucket, scan_in_order, time_bucket
 
 GROUP_KEY = ["consumer_group", "topic", "partition"]
 
@@ -161,3 +161,57 @@ def from_position(messages: DataFrame, starts: DataFrame) -> DataFrame:
         .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
         .drop("position")
     )
+
+
+#: Offsets that one task matches with commits at a time.
+DELAY_BLOCK = 1 << 16
+
+
+def consumption_delay(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """For every group and message the earliest commit that covers it, and the time from the message to it.
+
+    ``messages`` has one row per log position with its timestamp. A commit covers
+    the offsets below its own; one that moves the position back changes nothing.
+    Messages that no commit covers have nulls.
+
+    Only commits above all earlier ones of their group and partition count. Each
+    is then the first for a range of offsets, so its start is laid among the
+    messages, and every message takes the last start before it. The ranges are
+    cut at fixed blocks of offsets, so no task holds a whole partition.
+    """
+    starts = group_start_positions(commits, messages).select(*GROUP_KEY, "first_offset", "end_offset")
+    wins = with_previous_max(commits).filter(
+        F.col("previous_max").isNull() | (F.col("committed_offset") > F.col("previous_max"))
+    )
+    # One row per group and partition, so every task of the log can hold it.
+    grid = F.broadcast(starts)
+    ranges = wins.join(grid, GROUP_KEY).select(
+        *GROUP_KEY,
+        "committed_at",
+        F.greatest(F.coalesce("previous_max", "first_offset"), "first_offset").alias("_from"),
+        F.least("committed_offset", "end_offset").alias("_to"),
+    )
+    ranges = ranges.filter(F.col("_from") < F.col("_to"))
+    blocks = F.sequence(F.floor(F.col("_from") / DELAY_BLOCK), F.floor((F.col("_to") - 1) / DELAY_BLOCK))
+    marks = ranges.select("*", F.explode(blocks).alias("_block")).select(
+        *GROUP_KEY,
+        "_block",
+        F.greatest("_from", F.col("_block") * DELAY_BLOCK).alias("offset"),
+        F.struct("committed_at", "_to").alias("_mark"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+    )
+    asked = messages.join(grid, ["topic", "partition"]).select(
+        *GROUP_KEY, offset_bucket(width=DELAY_BLOCK).alias("_block"), "offset", F.lit(None).cast(marks.schema["_mark"].dataType).alias("_mark"), "timestamp"
+    )
+    order = Window.partitionBy(*GROUP_KEY, "_block").orderBy("offset", F.col("_mark").isNull())
+    last = F.last("_mark", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    matched = marks.unionByName(asked).withColumn("_last", last).filter(F.col("_mark").isNull())
+    # After the last range of a partition no commit covers a message.
+    at = F.when(F.col("offset") < F.col("_last._to"), F.col("_last.committed_at"))
+    return matched.select("consumer_group", "partition", "offset", at.alias("committed_at"), "timestamp").select(
+        "consumer_group",
+        "partition",
+        "offset",
+        "committed_at",
+        (F.unix_micros("committed_at") - F.unix_micros("timestamp")).alias("delay_us"),
+    )

@@ -189,3 +189,46 @@ def compact_log(msgs: DataFrame) -> DataFrame:
         .filter(F.col("key").isNull() | F.col("_keep"))
         .drop("_keep")
     )
+
+
+def field_types(msgs: DataFrame) -> DataFrame:
+    """Messages per top-level field name, UTC day and the JSON type in which the field arrives.
+
+    ``msgs`` has one row per position with its timestamp and the value as
+    ``value_text``. Values that are no JSON objects do not count. A name repeated
+    within a message counts with its last value.
+    """
+    # Out of a generator each message is parsed once. A variant keeps the type that the sender used.
+    fields = F.explode(F.array(F.expr("map_entries(from_json(value_text, 'map<string,variant>'))"))).alias("_fields")
+    days = msgs.select(F.expr("date_add(DATE'1970-01-01', CAST(floor(unix_micros(timestamp) / 86400000000) AS INT))").alias("day"), fields)
+    last = """CASE WHEN size(array_distinct(transform(_fields, f -> f.key))) = size(_fields) THEN _fields
+        ELSE filter(_fields, (f, i) -> NOT exists(slice(_fields, i + 2, size(_fields)), g -> g.key = f.key)) END"""
+    single = days.select("day", F.explode(F.expr(last)).alias("f"))
+    sent = F.regexp_extract(F.expr("schema_of_variant(f.value)"), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    kind = F.coalesce(*[F.when(sent == k, v) for k, v in names.items()], F.lit("number"))
+    return single.groupBy(F.col("f.key").alias("field"), "day", kind.alias("type")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def colliding_keys(ids: DataFrame, messages: DataFrame, key: str = "item_id", collation: str = "UNICODE_CI_AI") -> DataFrame:
+    """Ids that a database whose keys ignore case and accents would merge, and the message it would end with.
+
+    ``ids`` names items; ``messages`` has the position, timestamp and id of
+    accepted messages. One row per set of two or more equal ids: the smallest
+    spelling, all spellings, and partition and offset of the set's current
+    message (null if no message names it).
+    """
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("topic", "string"), ("partition", "int"), ("offset", "long"), ("timestamp", "timestamp"))]
+    # An id has one row per partition from here on, however many messages name it.
+    newest = messages.groupBy(key, "topic", "partition").agg(F.max_by(F.struct("offset", "timestamp"), "offset").alias("_m"))
+    rows = newest.select(key, "topic", "partition", "_m.*").unionByName(ids.select(key).distinct().select(key, *none))
+    rows = rows.filter(F.col(key).isNotNull()).withColumn("_key", F.collate(key, collation))
+    by_partition = rows.groupBy("_key", "topic", "partition").agg(
+        F.collect_set(key).alias("_ids"), F.max_by(F.struct("offset", "timestamp"), "offset").alias("_m")
+    )
+    order = F.when(F.col("_m").isNotNull(), F.struct("_m.timestamp", "partition", "topic"))
+    sets = by_partition.groupBy("_key").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_ids")))).alias("spellings"),
+        F.max_by(F.struct("partition", "_m.offset"), order).alias("_c"),
+    )
+    return sets.filter(F.size("spellings") > 1).select(F.col("spellings")[0].alias(key), "spellings", "_c.partition", "_c.offset")

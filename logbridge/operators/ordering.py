@@ -124,6 +124,32 @@ def page_rows(df: DataFrame, order="item_id", page: int = 0, size: int = 15) ->
     return numbered.filter(F.col("_row").between(first + 1, first + size)).orderBy("_row").drop("_row")
 
 
+def page_index(df: DataFrame, order: str = "item_id", size: int = 15) -> DataFrame:
+    """The range of ``order`` (unique) that each page of ``size`` rows spans: number, first, last and rows.
+
+    Only that column is sorted.
+    """
+    if size < 1:
+        raise ValueError("size must be at least 1")
+    numbered = global_row_number(df.select(order), order, name="_row")
+    page = F.floor((F.col("_row") - 1) / size).cast("int")
+    return numbered.groupBy(page.alias("number")).agg(
+        F.min(order).alias(f"first_{order}"), F.max(order).alias(f"last_{order}"), F.count(F.lit(1)).cast("int").alias("items")
+    )
+
+
+def indexed_page(df: DataFrame, index: DataFrame, page: int, order: str = "item_id") -> DataFrame:
+    """One page of ``df`` by its stored range; a page outside the index is empty.
+
+    The range reaches the scan as a filter, so of a table sorted by ``order`` only
+    the page's own row groups are read, however deep the page lies.
+    """
+    found = index.filter(F.col("number") == page).first()
+    if found is None:
+        return df.limit(0)
+    return df.filter(F.col(order).between(found[f"first_{order}"], found[f"last_{order}"])).orderBy(order)
+
+
 def page_totals(df: DataFrame, page: int = 0, size: int = 15) -> DataFrame:
     """Totals shown with a page: total_elements, total_pages, number and size."""
     if page < 0:

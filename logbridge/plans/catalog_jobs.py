@@ -17,6 +17,7 @@ from ..operators.merge import record_differences, replace_where, upsert_latest
 from ..operators.similarity import near_duplicates
 from ..sources.tables import scan_table, table_path
 from ..spec import ITEM_SPEC
+from ..storage import new_run_dir
 
 TAGS = ("item_group", "manual-item-group")
 
@@ -46,6 +47,16 @@ def browse_items_page(spark: SparkSession, data_dir: str, page: int = 0, size: i
     return ordering.page_rows(item_source(spark, data_dir), "item_id", page, size)
 
 
+def item_page_index(spark: SparkSession, data_dir: str, size: int = 15, index_dir: str | None = None) -> DataFrame:
+    """Store the item_id range of every page of the source table and return the stored index.
+
+    ``operators.ordering.indexed_page`` fetches any page by its range, however deep it lies.
+    """
+    out = index_dir or new_run_dir(spark, "page-index")
+    ordering.page_index(item_source(spark, data_dir), "item_id", size).write.parquet(out)
+    return spark.read.schema("number int, first_item_id string, last_item_id string, items int").parquet(out)
+
+
 def page_totals(spark: SparkSession, data_dir: str, page: int = 0, size: int = 15) -> DataFrame:
     """Total rows and pages that go with one page of the source table."""
     return ordering.page_totals(spark.read.parquet(table_path(data_dir, "item_source")), page, size)
@@ -416,3 +427,9 @@ def similar_item_descriptions(spark: SparkSession, data_dir: str, threshold: flo
 def predict_missing_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed class_id for each source item without one, learnt from the classified items."""
     return predict_missing(item_source(spark, data_dir))
+
+ITEM_PAGE_INDEX_SQL = """
+WITH n AS (SELECT item_id, CAST((row_number() OVER (ORDER BY item_id) - 1) // 15 AS INTEGER) AS number FROM item_source)
+SELECT number, min(item_id) AS first_item_id, max(item_id) AS last_item_id, CAST(count(*) AS INTEGER) AS items
+FROM n GROUP BY number
+"""

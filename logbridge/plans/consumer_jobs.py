@@ -46,6 +46,12 @@ def consumer_replay_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.replay_cost(offset_commits(spark, data_dir).filter(F.col("topic") == TOPIC), sizes)
 
 
+def consumption_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each consumer group took to read every message, from its creation to the first commit that covers it."""
+    messages = distinct_positions(item_log(spark, data_dir).select(*POSITION, "timestamp"))
+    return ops.consumption_delay(offset_commits(spark, data_dir).filter(F.col("topic") == TOPIC), messages)
+
+
 def offset_commit_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that moved a group's position backwards."""
     return ops.offset_commit_regressions(offset_commits(spark, data_dir))
@@ -175,3 +181,14 @@ SELECT s.consumer_group, s."partition", s.position, s.end_offset, greatest(s.end
        (SELECT count(*) FROM m WHERE m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.position) AS pending
 FROM s
 """
+
+CONSUMPTION_DELAY_SQL = f"""{_COMMITS},
+m AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM item_messages WHERE topic = 'item_topic'),
+g AS (SELECT DISTINCT consumer_group FROM c WHERE topic = 'item_topic'),
+f AS (SELECT g.consumer_group, m."partition", m."offset", any_value(m."timestamp") AS sent, min(c.committed_at) AS committed_at
+      FROM g CROSS JOIN m
+      LEFT JOIN c ON c.topic = 'item_topic' AND c.consumer_group = g.consumer_group
+                 AND c."partition" = m."partition" AND c.committed_offset > m."offset"
+      GROUP BY ALL)
+SELECT consumer_group, "partition", "offset", committed_at, epoch_us(committed_at) - epoch_us(sent) AS delay_us FROM f
+"""

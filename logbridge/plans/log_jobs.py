@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.codec import utf8_text
 from ..operators import log_stats
 from ..operators.cleanse import fill_defaults, fill_ids, fill_times
 from ..operators.decode import decode_messages
@@ -436,6 +437,20 @@ def item_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def field_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per field name, day and JSON type, to see when a producer began to send a field differently."""
+    msgs = distinct_positions(item_log(spark, data_dir).select(*POSITION, "timestamp", "value"))
+    return log_stats.field_types(msgs.select("timestamp", utf8_text("value").alias("value_text")))
+
+
+def database_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item ids of the tables and the log that a relational sink would merge into one row, because
+    its keys ignore case and accents; to be mended before delivery."""
+    d = decoded_log(spark, data_dir).filter(F.col("accepted") & F.col("item_id").isNotNull())
+    ids = item_source(spark, data_dir).select("item_id").unionByName(item_sink(spark, data_dir).select("item_id"))
+    return log_stats.colliding_keys(ids, d.select(*POSITION, "timestamp", "item_id"))
+
+
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log partition: its messages and share of the log, and its busiest item (most
     accepted messages, ties to the smaller id) with that item's share of the partition."""

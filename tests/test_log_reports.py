@@ -3,6 +3,7 @@ plain-Python decoder."""
 
 import os
 import re
+import unicodedata
 from collections import Counter
 
 import pandas as pd
@@ -380,3 +381,41 @@ def test_sink_drift(spark, case):
             n = sum(held[f.name] != state[held["item_id"]][f.name] for f in ITEM_SPEC.non_key)
             want[held["item_id"]] = (n, n > 0)
     assert {r["item_id"]: (r["differing"], r["stale"]) for r in spark_rows(rj.sink_drift_report(spark, folder))} == want
+
+
+JSON_TYPES = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+
+
+def test_field_types_by_day(spark, case):
+    folder, m = case
+    want = Counter()
+    for r in m.itertuples():
+        for name, value in (parse_object(r.value) or {}).items():
+            want[name, r.timestamp.date(), JSON_TYPES[type(value)]] += 1
+    got = spark_rows(lj.field_type_drift(spark, folder))
+    assert {(r["field"], r["day"], r["type"]): r["messages"] for r in got} == want and len(got) == len(want)
+
+
+def primary(text):
+    """The id without case and accents, which is how such keys compare the letters of the test data."""
+    return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c)).casefold()
+
+
+def test_ids_that_a_database_would_merge(spark, case):
+    folder, m = case
+    named = m[m["accepted"] & m["item_id"].notna()]
+    ids = set(named["item_id"])
+    for table in ("item_source", "item_sink"):
+        ids |= set(pq.read_table(os.path.join(folder, f"{table}.parquet"), columns=["item_id"])["item_id"].to_pylist())
+    sets = {}
+    for i in ids:
+        sets.setdefault(primary(i), []).append(i)
+    want = {}
+    for spellings in sets.values():
+        if len(spellings) > 1:
+            rows = named[named["item_id"].isin(spellings)].sort_values("offset").groupby("partition").tail(1)
+            top = max(((r.timestamp, r.partition, r.offset) for r in rows.itertuples()), default=(None, None, None))
+            spellings.sort(key=lambda s: s.encode())
+            want[spellings[0]] = (spellings, top[1], top[2])
+    got = spark_rows(lj.database_key_collisions(spark, folder))
+    assert want and {r["item_id"]: (r["spellings"], r["partition"], r["offset"]) for r in got} == want

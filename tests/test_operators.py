@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logbridge.functions.timestamps import parse_iso_text, to_iso_text
-from logbridge.operators import ordering
+from logbridge.operators import log_stats, ordering
 from logbridge.operators.cleanse import conform_rows, fill_defaults
 from logbridge.operators.merge import STORED_POSITION, replace_where, upsert_by_position, upsert_latest
 from logbridge.operators.sequence import offset_bucket, scan_in_order
@@ -209,3 +209,20 @@ def test_change_history_with_a_hot_key_spread_over_buckets(spark):
         for v, r in enumerate(mine):
             want[(item, v + 1)] = (r[3], mine[v + 1][4] if v + 1 < len(mine) else None)
     assert got == want
+
+
+def test_colliding_keys_ignore_case_and_accents_but_not_spaces(spark):
+    ids = spark.createDataFrame([("SKU-É1",), (" SKU-É1",), ("sku-e1",), ("A",), (None,)], "item_id string")
+    at = "topic string, partition int, offset long, timestamp timestamp, item_id string"
+    none = log_stats.colliding_keys(ids, spark.createDataFrame([], at)).collect()
+    assert [tuple(r) for r in none] == [("SKU-É1", ["SKU-É1", "sku-e1"], None, None)]
+
+
+def test_any_page_is_found_by_its_stored_range(spark):
+    rows = spark.range(95).selectExpr("format_string('I%03d', 94 - id) AS item_id", "id")
+    index = ordering.page_index(rows, size=10)
+    for page in (0, 4, 9, 10):
+        assert ordering.indexed_page(rows, index, page).collect() == ordering.page_rows(rows, page=page, size=10).collect()
+    assert ordering.page_index(rows.limit(0)).collect() == []
+    with pytest.raises(ValueError):
+        ordering.page_index(rows, size=0)

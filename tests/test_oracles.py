@@ -37,6 +37,8 @@ CASES = {
     "offset_commit_regressions": (kj.offset_commit_regressions, kj.OFFSET_COMMIT_REGRESSIONS_SQL),
     "commit_activity": (kj.commit_activity, kj.COMMIT_ACTIVITY_SQL),
     "consumer_lag": (kj.consumer_lag, kj.CONSUMER_LAG_SQL),
+    "consumption_delay": (kj.consumption_delay, kj.CONSUMPTION_DELAY_SQL),
+    "item_page_index": (cj.item_page_index, cj.ITEM_PAGE_INDEX_SQL),
     "prefix_words": (sj.prefix_words, sj.PREFIX_WORDS_SQL),
     "word_counts_stream": (sj.word_counts_stream, sj.WORD_COUNTS_SQL),
 }
@@ -55,7 +57,7 @@ def test_matches_reference_sql(spark, sf001, con, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["item_ancestry", "column_profile", "offset_gaps", "late_messages", "commit_activity", "duplicate_deliveries", "compact_log"]
+    "name", ["item_ancestry", "column_profile", "offset_gaps", "late_messages", "commit_activity", "duplicate_deliveries", "compact_log", "consumption_delay", "item_page_index"]
 )
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     fn, sql = CASES[name]
