@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding with every distinct word encoded once.
 
 Texts are cut into pre-tokens by the split pattern of the rank files. The
-distinct pre-tokens of the whole corpus meet in one shuffle and each is encoded
-once; their ids are then joined back to every place where the word stands. The
-vocabulary grows much more slowly than the corpus. While it is at most
-``LOOKUP_WORDS`` words with ``LOOKUP_IDS`` ids, it travels to the tasks as a sorted table and the texts
-stay where they are; beyond that size the pre-tokens are joined with it by a
-shuffle and put together again by position. Both ways give the same ids.
+distinct pre-tokens of the whole corpus meet in one shuffle, which counts them.
+The most widespread ones are encoded once and travel to the texts as a sorted
+table of fixed size, where their ids are joined to every place at which the word
+stands. Other words stand in few places: each is encoded where it is found, once
+for every block of texts. So memory stays the same for any corpus, and no text
+has to move.
 
 Decoding joins the ids with the token-byte table of the rank file, whose size
 is fixed.
@@ -19,6 +19,7 @@ import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,10 @@ from .corpus import documents, stored
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Largest vocabulary sent to the tasks: 12 bytes a word and 4 bytes an id in each of them.
-LOOKUP_WORDS = 4_000_000
-#: Without spaces a word can be a whole clause with many ids.
-LOOKUP_IDS = 16_000_000
+#: Words in the table that travels to the texts, at most.
+TABLE_WORDS = 1 << 18
+#: Longer words are not in it: without spaces a word can be a whole clause with many ids.
+TABLE_BYTES = 64
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 _state: dict = {}
@@ -126,10 +127,20 @@ def _encode_words(content: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.list_(pa.int32()))], ["name", "word", "ids"])
 
 
-def vocabulary(docs: DataFrame, content: bytes) -> DataFrame:
-    """Every distinct pre-token of ``docs`` with its ids: (name, word, ids)."""
-    found = docs.select("text").mapInArrow(_distinct_words, "name long, word binary").distinct()
-    return stored(found.mapInArrow(partial(_encode_words, content), "name long, word binary, ids array<int>"), "vocabulary")
+def widespread_words(docs: DataFrame, content: bytes, size: int) -> DataFrame:
+    """At most ``size`` distinct pre-tokens with their ids, (name, word, ids): all short ones in more blocks of texts than some bound."""
+    found = docs.select("text").mapInArrow(_distinct_words, "name long, word binary").filter(F.octet_length("word") <= TABLE_BYTES)
+    level = F.floor(F.log2(F.count(F.lit(1))) * 16).cast("int")
+    words = stored(found.groupBy("name", "word").agg(level.alias("level")), "words")
+    least, total = None, 0
+    # Levels are logarithms, so there are a few hundred for any corpus.
+    for row in words.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > size:
+            break
+        least = row["level"]
+    chosen = words.filter(F.col("level") >= least if least is not None else F.lit(False)).select("name", "word")
+    return chosen.mapInArrow(partial(_encode_words, content), "name long, word binary, ids array<int>")
 
 
 def _gather(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -138,67 +149,44 @@ def _gather(values: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.nda
     return values[np.repeat(start - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def _look_up(table, columns: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _look_up(table, content: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, offsets, ids = table.value
+    encoder = encoding(content)
     for block in text_blocks(batches):
-        begin, _, name = _named_pretokens(block)
-        distinct, back = np.unique(name, return_inverse=True)
-        at = np.searchsorted(names, distinct)[back]
-        length = offsets[at + 1] - offsets[at]
-        found = _gather(ids, offsets[at], length)
+        begin, end, name = _named_pretokens(block)
+        distinct, first, back = np.unique(name, return_index=True, return_inverse=True)
+        at = np.minimum(np.searchsorted(names, distinct), max(len(names) - 1, 0))
+        known = names[at] == distinct if len(names) else np.zeros(len(distinct), bool)
+        start, length = np.zeros((2, len(distinct)), np.int64)
+        start[known], length[known] = offsets[at[known]], (offsets[at + 1] - offsets[at])[known] if len(names) else 0
+        data, rest = block.data.tobytes(), first[~known]
+        found = [encoder.encode_ordinary(data[a:b].decode("utf-8")) for a, b in zip(begin[rest].tolist(), end[rest].tolist())]
+        length[~known] = [len(f) for f in found]
+        start[~known] = len(ids) + np.cumsum(length[~known]) - length[~known]
+        every = np.concatenate([ids, np.fromiter(chain.from_iterable(found), np.int32, length[~known].sum())])
+        length = length[back]
         ends = np.concatenate([[0], np.cumsum(length)])[np.searchsorted(begin, block.offsets)]
-        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.astype(np.int32)))
-        kept = [block.rows.column(block.rows.schema.get_field_index(c)) for c in columns]
-        yield pa.RecordBatch.from_arrays([*kept, lists], [*columns, "ids"])
-
+        lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(_gather(every, start[back], length)))
+        yield pa.RecordBatch.from_arrays([block.rows.column(0), lists], ["doc_id", "ids"])
 
-def _by_lookup(docs: DataFrame, words: DataFrame) -> DataFrame:
-    table = words.select("name", "ids").toArrow()
-    ids = table["ids"].combine_chunks()
-    names = table["name"].to_numpy().view(np.uint64)
-    order = np.argsort(names)
-    offsets = ids.offsets.to_numpy().astype(np.int64)
-    length = np.diff(offsets)[order]
-    flat = _gather(ids.values.to_numpy(), offsets[:-1][order], length)
-    content = (names[order], np.concatenate([[0], np.cumsum(length)]).astype(np.int32), flat)
-    table = docs.sparkSession.sparkContext.broadcast(content)
-    return docs.mapInArrow(partial(_look_up, table, ["doc_id"]), "doc_id long, ids array<int>")
 
-
-def _placed_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per pre-token with its place, and an empty word at the end of each document."""
-    for block in text_blocks(batches, limit=1 << 18):
-        begin, end = pretokens(block)
-        data = block.data.tobytes()
-        rows = np.concatenate([block.doc_of(begin), np.arange(len(block))])
-        found = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)] + [b""] * len(block)
-        place = np.concatenate([begin, np.full(len(block), len(data))])
-        take = lambda c: pa.array(block.column(c)[rows])
-        yield pa.RecordBatch.from_arrays(
-            [take("doc_id"), take("row"), pa.array(place), pa.array(found, pa.binary())], ["doc_id", "row", "place", "word"]
-        )
-
-
-def _by_shuffle(docs: DataFrame, words: DataFrame) -> DataFrame:
-    placed = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        _placed_words, "doc_id long, row long, place long, word binary"
-    )
-    found = placed.join(words.select("word", "ids"), "word", "left").groupBy("doc_id", "row").agg(
-        F.sort_array(F.collect_list(F.struct("place", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")))).alias("all")
-    )
-    return found.select("doc_id", F.flatten("all.ids").alias("ids"))
-
-
-def encode(docs: DataFrame, content: bytes, lookup_words: int = LOOKUP_WORDS, lookup_ids: int = LOOKUP_IDS) -> DataFrame:
+def encode(docs: DataFrame, content: bytes, table_words: int = TABLE_WORDS) -> DataFrame:
     """Token ids of each whole text: (doc_id, ids), one row per row of ``docs``.
 
     Null texts count as empty and give no ids. Rows without a doc_id are left
     out. Special tokens are ordinary text. Only ``doc_id`` and ``text`` are read.
     """
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
-    words = vocabulary(docs, content)
-    n_words, n_ids = words.agg(F.count("*"), F.coalesce(F.sum(F.size("ids")), F.lit(0))).first()
-    return _by_lookup(docs, words) if n_words <= lookup_words and n_ids <= lookup_ids else _by_shuffle(docs, words)
+    table = widespread_words(docs, content, table_words).select("name", "ids").toArrow()
+    lists = table["ids"].combine_chunks()
+    names = table["name"].to_numpy().view(np.uint64)
+    order = np.argsort(names)
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    length = np.diff(offsets)[order]
+    ids = _gather(lists.values.to_numpy(), offsets[:-1][order], length)
+    # At most ``table_words`` words of ``TABLE_BYTES`` bytes.
+    table = docs.sparkSession.sparkContext.broadcast((names[order], np.concatenate([[0], np.cumsum(length)]), ids))
+    return docs.mapInArrow(partial(_look_up, table, content), "doc_id long, ids array<int>")
 
 
 def token_bytes(content: bytes) -> tuple[np.ndarray, np.ndarray]:
