@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.codec import utf8_text
+from ..functions.timestamps import to_iso_text
 from ..spec import ITEM_SPEC, RecordSpec
+from .commits import group_start_positions
 from .decode import decode_messages
 from .log_stats import key_item
 from .merge import POSITION, latest_rows
 from .ordering import global_row_number
-from .sequence import offset_bucket, scan_in_order
+from .sequence import offset_bucket, scan_in_order, time_bucket
 
 
 def owner(key: str = "item_id") -> Column:
@@ -116,3 +118,58 @@ def positions_by_key(messages: DataFrame, partitions: int, key: str = "item_id")
     order = ["_time", "_current", "topic", "partition", "offset"]
     numbered = global_row_number(placed, order, name="_n", group=["new_partition"])
     return numbered.select(*POSITION, key, "new_partition", (F.col("_n") - 1).alias("new_offset"))
+
+
+def expired_positions(messages: DataFrame, commits: DataFrame, key: str = "item_id") -> DataFrame:
+    """Positions and timestamps of messages that nobody needs any more.
+
+    ``messages`` has one row per position with timestamp, accepted and the item
+    id. A message expires once every group of the commit history has read it,
+    unless it is its item's current message; an accepted one without an id is an
+    item of its own. A group without commits on a partition has read nothing
+    there, and without any group nothing expires.
+    """
+    # One row per partition.
+    read = group_start_positions(commits, messages).groupBy("topic", "partition").agg(F.min("position").alias("_read"))
+    done = messages.join(F.broadcast(read), ["topic", "partition"]).filter(F.col("offset") < F.col("_read"))
+    named = F.col("accepted") & F.col(key).isNotNull()
+    current = latest_rows(messages.filter(named).select(*POSITION, "timestamp", key), key).select(*POSITION)
+    return done.filter(~F.col("accepted") | F.col(key).isNotNull()).join(current, POSITION, "left_anti").select(*POSITION, "timestamp")
+
+
+def field_changes(decoded: DataFrame, spec: RecordSpec = ITEM_SPEC, key: str = "item_id") -> DataFrame:
+    """Each stored value that an item's next message replaces: version, column, old and new text, and ``reset``.
+
+    ``decoded`` has one row per position. Versions follow the messages' time.
+    What a message stores has constant defaults in place of nulls; generated ids
+    and times count as null. ``reset`` tells values lost because the new message
+    leaves the field out, or states null, from edits.
+    """
+    fields = [f for f in spec.fields if f.name != key]
+
+    def text(f) -> Column:
+        return to_iso_text(F.col(f"`{f.name}`")) if f.kind == "timestamp" else F.expr(f"CAST(`{f.name}` AS STRING)")
+
+    sent = decoded.filter(F.col("accepted") & F.col(key).isNotNull()).select(
+        key, *POSITION, "timestamp", F.array(*[text(f) for f in fields]).alias("_sent")
+    )
+    versions = scan_in_order(
+        sent,
+        group=[key],
+        order=["timestamp", "partition", "offset"],
+        bucket=time_bucket("timestamp"),
+        index="_version",
+        following={"_sent": "_next"},
+        pin=True,
+    )
+    names = F.array(*[F.lit(f.name) for f in fields])
+    constants = F.array(*[F.lit(f.default).cast(f.spark_type).cast("string") if f.has_constant_default else F.lit(None).cast("string") for f in fields])
+    pairs = versions.filter("_next IS NOT NULL").withColumns({"_names": names, "_constants": constants})
+    changed = """filter(
+        transform(_names, (n, i) -> struct(
+            n AS column_name, coalesce(_sent[i], _constants[i]) AS old_value, coalesce(_next[i], _constants[i]) AS new_value,
+            _next[i] IS NULL AS reset)),
+        c -> NOT (c.old_value <=> c.new_value))"""
+    return pairs.select(key, (F.col("_version") + 1).cast("int").alias("version"), F.explode(F.expr(changed)).alias("c")).select(
+        key, "version", "c.*"
+    )

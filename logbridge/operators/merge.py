@@ -55,6 +55,12 @@ def upsert_latest(target: DataFrame, changes: DataFrame, key: str | list[str] =
     return kept.unionByName(changes.select(*cols))
 
 
+def marked_deleted(target: DataFrame, source: DataFrame, key: str = "item_id") -> DataFrame:
+    """The target with ``removed``: whether the source no longer has the row's key (compared exactly)."""
+    ids = source.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_kept", F.lit(True))
+    return target.join(ids, key, "left").select(*target.columns, F.col("_kept").isNull().alias("removed"))
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

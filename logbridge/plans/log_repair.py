@@ -1,7 +1,8 @@
-"""Jobs that mend what a log does to its items: lost columns, undefined order, rejected news.
+"""Jobs that mend what a log does to its items (lost columns, undefined order, rejected news),
+and that clear out what neither log nor sink needs any more.
 
-Each writes its messages to a new log folder (``log_dir``, or one in the
-session's shared folder), from which the ingest can read them.
+Each writes to new folders (those named, or some in the session's shared folder)
+and leaves its input as it is.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import dense_json
 from ..operators import item_messages as ops
-from ..operators.merge import POSITION
+from ..operators.merge import POSITION, marked_deleted
 from ..sources.log_folder import read_log_folder
 from ..sources.tables import distinct_positions
 from ..spec import ITEM_SPEC
 from ..storage import new_run_dir
-from .catalog_jobs import item_source
-from .log_jobs import decoded_log, item_log
+from .catalog_jobs import item_sink, item_source
+from .consumer_jobs import offset_commits
+from .log_jobs import TOPIC, decoded_log, decoded_once_each, item_log
 from .replication import LOG_PARTITIONS, snapshot_messages, write_messages
 
 
@@ -87,3 +89,41 @@ def republish_rejected_items(spark: SparkSession, data_dir: str, log_dir: str |
     again = listed.filter("value is not null").select("item_id", F.lit(None).cast("binary").alias("key"), "value")
     write_messages(again, out, keyed=False)
     return listed
+
+
+def expire_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Shrink the log: archive messages that every consumer group has read and no item's current
+    state needs, write the rest as a new log, and list the expired positions.
+
+    The archive is ``<log_dir>-archive``.
+    """
+    out = log_dir or new_run_dir(spark, "kept-log")
+    read = distinct_positions(decoded_log(spark, data_dir).select(*POSITION, "timestamp", "accepted", "item_id"))
+    commits = offset_commits(spark, data_dir).filter(F.col("topic") == TOPIC)
+    expired = _listed(ops.expired_positions(_listed(read, f"{out}-read"), commits), f"{out}-expired")
+    log = distinct_positions(item_log(spark, data_dir))
+    log.join(expired, POSITION, "left_semi").write.parquet(f"{out}-archive")
+    log.join(expired, POSITION, "left_anti").write.parquet(out)
+    return expired.select("partition", "offset", "timestamp")
+
+
+def remove_deleted_items(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Remove from the sink the items that the source no longer has, and list them with whether a
+    replay of the log would create them again.
+
+    The sink is written once, split into ``removed=false`` (the new table) and
+    ``removed=true`` (the archive) under ``table_dir``.
+    """
+    out = table_dir or new_run_dir(spark, "cleared-sink")
+    marked_deleted(item_sink(spark, data_dir), item_source(spark, data_dir)).write.partitionBy("removed").parquet(out)
+    split = spark.read.schema(f"{ITEM_SPEC.ddl}, removed boolean").parquet(out)
+    named = decoded_log(spark, data_dir).filter(F.col("accepted") & F.col("item_id").isNotNull())
+    named = named.select("item_id").distinct().withColumn("_named", F.lit(True))
+    gone = split.filter("removed").select("item_id").join(named, "item_id", "left")
+    return gone.select("item_id", F.col("_named").isNotNull().alias("returns_on_replay"))
+
+
+def item_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored value that a later message of the item replaced, telling edits from values lost
+    because an update left the field out."""
+    return ops.field_changes(decoded_once_each(spark, data_dir))

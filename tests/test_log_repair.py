@@ -151,3 +151,75 @@ def test_late_message_does_not_overtake_the_current_one(spark):
     assert [(r.partition, r.offset) for r in moved] == [(0, 0), (0, 1), (0, 2), (1, 0)]
     assert len({r.new_partition for r in moved}) == 1
     assert ops.positions_by_key(frame.limit(0), 3).collect() == []
+
+
+def current_of(messages):
+    items = defaultdict(list)
+    for m in messages:
+        if m["accepted"] and m["item_id"] is not None:
+            items[m["item_id"]].append(m)
+    return {i: (newest(ms)["partition"], newest(ms)["offset"]) for i, ms in items.items()}
+
+
+def test_expired_messages_are_read_by_all_and_current_for_no_item(spark, case, scratch):
+    folder, messages = case
+    commits = [c for c in pq.read_table(os.path.join(folder, "offset_commits.parquet")).to_pylist() if c["topic"] == "item_topic"]
+    groups = {c["consumer_group"] for c in commits}
+    read = {}
+    for p in {p for p, _ in messages}:
+        mine = [[c for c in commits if c["consumer_group"] == g and c["partition"] == p] for g in groups]
+        read[p] = min(max((c["committed_at"], c["committed_offset"]) for c in cs)[1] if cs else -1 for cs in mine)
+    current = current_of(messages.values())
+    kept = set(current.values()) | {p for p, m in messages.items() if m["accepted"] and m["item_id"] is None}
+    want = {p for p in messages if p[1] < read[p[0]] and p not in kept}
+    got = log_repair.expire_log(spark, folder, f"{scratch}/log").collect()
+    assert want and {(r.partition, r.offset) for r in got} == want and len(got) == len(want)
+    left = {(r.partition, r.offset) for r in read_log_folder(spark, f"{scratch}/log").collect()}
+    archived = {(r.partition, r.offset) for r in read_log_folder(spark, f"{scratch}/log-archive").collect()}
+    assert archived == want and left == messages.keys() - want
+    assert current_of(messages[p] for p in left) == current
+
+
+def test_items_that_the_source_lacks_leave_the_sink(spark, case, scratch):
+    folder, messages = case
+    ids = {t: set(pq.read_table(os.path.join(folder, f"{t}.parquet"), columns=["item_id"])["item_id"].to_pylist()) for t in ("item_source", "item_sink")}
+    named = {m["item_id"] for m in messages.values() if m["accepted"]}
+    want = {i: i in named for i in ids["item_sink"] - ids["item_source"]}
+    got = log_repair.remove_deleted_items(spark, folder, f"{scratch}/sink").collect()
+    assert want and {r.item_id: r.returns_on_replay for r in got} == want and len(got) == len(want)
+    left = spark.read.schema(ITEM_SPEC.schema).parquet(f"{scratch}/sink/removed=false")
+    gone = spark.read.schema(ITEM_SPEC.schema).parquet(f"{scratch}/sink/removed=true")
+    sink = log_repair.item_sink(spark, folder)
+    assert left.union(gone).exceptAll(sink).count() == sink.exceptAll(left.union(gone)).count() == 0
+    assert log_repair.marked_deleted(left, log_repair.item_source(spark, folder)).filter("removed").count() == 0
+
+
+def as_stored(value):
+    if isinstance(value, Decimal):
+        return f"{value:.4f}"
+    if hasattr(value, "isoformat"):
+        text = value.isoformat()
+        return text.rstrip("0") if "." in text else text
+    return None if value is None else str(value)
+
+
+def test_field_changes_between_versions(spark, case):
+    folder, messages = case
+    items = defaultdict(list)
+    for m in messages.values():
+        if m["accepted"] and m["item_id"] is not None:
+            items[m["item_id"]].append(m)
+    want = set()
+    for item, versions in items.items():
+        versions.sort(key=lambda m: (m["timestamp"], m["partition"], m["offset"]))
+        for n, (old, new) in enumerate(zip(versions, versions[1:]), 2):
+            for f in ITEM_SPEC.non_key:
+                constant = str(f.default) if f.has_constant_default else None
+                if f.has_constant_default and f.kind == "decimal":
+                    constant = f"{Decimal(f.default):.4f}"
+                a, b = (constant if m[f.name] is None else as_stored(m[f.name]) for m in (old, new))
+                if a != b:
+                    want.add((item, n, f.name, a, b, new[f.name] is None))
+    got = [tuple(r) for r in log_repair.item_field_changes(spark, folder).collect()]
+    assert len(got) == len(want)
+    assert set(got) == want, (sorted(set(got) - want, key=str)[:3], sorted(want - set(got), key=str)[:3])
