@@ -100,8 +100,11 @@ def _postings(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
-def _credit(table: pa.Table) -> pa.Table:
-    """Per document, how many of its shingles in this bucket occur in other documents too."""
+CREDITS = "part int, docs array<long>, counts array<long>"
+
+
+def _credit(parts: int, table: pa.Table) -> pa.Table:
+    """How many of each document's shingles in this bucket occur in other documents too, as one row of lists a part."""
     flat = {c: table[c].combine_chunks().flatten().to_numpy() for c in table.column_names[1:]}
     order = np.argsort(flat["once"])
     name = flat["once"][order]
@@ -113,8 +116,25 @@ def _credit(table: pa.Table) -> pa.Table:
     counts = np.concatenate([np.ones(shared.sum(), np.int64), flat["counts"]])
     order = np.argsort(docs)
     docs, counts = docs[order], counts[order]
+    docs, counts = _summed(docs, counts)
+    part = mix(docs.view(np.uint64)) % np.uint64(parts)
+    order = np.argsort(part)
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    lists = [list_column(x[order], cuts) for x in (docs, counts)]
+    return pa.table([pa.array(np.arange(parts, dtype=np.int32)), *lists], ["part", "docs", "counts"])
+
+
+def _summed(docs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct documents of a sorted list with the sums of their counts."""
     first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.empty(0, np.int64)
-    return pa.table({"doc_id": docs[first], "shared": row_sums(counts, np.append(first, len(docs)))})
+    return docs[first], row_sums(counts, np.append(first, len(docs)))
+
+
+def _total(table: pa.Table) -> pa.Table:
+    """Credits of the documents of one part over all buckets."""
+    docs, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("docs", "counts"))
+    order = np.argsort(docs)
+    return pa.table(dict(zip(("doc_id", "shared"), _summed(docs[order], counts[order]))))
 
 
 def _regions(sets: DataFrame, threshold: int) -> DataFrame:
@@ -223,9 +243,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFr
     shared = (
         docs.mapInArrow(partial(_postings, buckets), POSTING)
         .groupBy("bucket")
-        .applyInArrow(_credit, "doc_id long, shared long")
-        .groupBy("doc_id")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(lambda table: _credit(buckets, table), CREDITS)
+        .groupBy("part")
+        .applyInArrow(_total, "doc_id long, shared long")
     )
     likely = signatures.filter("n_shingles > 0").join(shared, "doc_id")
     likely = stored(likely.filter(F.col("shared") * 100 >= F.col("n_shingles") * threshold).drop("shared"), "likely")
