@@ -69,7 +69,8 @@ def _shingle_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-POSTING = "bucket int, once array<long>, owners array<long>, common array<long>, docs array<long>, counts array<long>"
+#: Within a bucket 32 bits of a name tell it from others; the few that look alike only keep more documents.
+POSTING = "bucket int, once array<int>, owners array<long>, common array<int>, docs array<long>, counts array<long>"
 
 
 def _postings(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,13 +87,14 @@ def _postings(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         credit = np.bincount(doc[~single], minlength=len(block))
         docs = np.flatnonzero(credit)
         cut = lambda x: np.concatenate([[0], np.searchsorted(x, edges), [len(x)]])
+        short = lambda x: x.astype(np.uint32).view(np.int32)
         here = np.where(np.arange(buckets + 1) > number % buckets, len(docs), 0)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(np.arange(buckets, dtype=np.int32)),
-                list_column(once, cut(once)),
+                list_column(short(once), cut(once)),
                 list_column(owners, cut(once)),
-                list_column(common, cut(common)),
+                list_column(short(common), cut(common)),
                 list_column(block.column("doc_id")[docs], here),
                 list_column(credit[docs], here),
             ],
