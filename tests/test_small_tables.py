@@ -6,6 +6,7 @@ import pytest
 
 from logbridge.operators.decode import decode_messages
 from logbridge.plans import catalog_jobs as cj
+from logbridge.plans import consumer_jobs, log_repair
 from logbridge.plans import log_jobs as lj
 from logbridge.spec import ITEM_SPEC
 from tests.envelopes import ENVELOPE, envelope_rows
@@ -43,6 +44,16 @@ def test_items_estimate_of_an_empty_log(spark, scratch):
     assert [tuple(r) for r in lj.approx_distinct_items(spark, scratch).collect()] == [(None, 0)]
 
 
+def test_repairs_of_empty_tables_give_no_rows(spark, empty_items):
+    spark.createDataFrame([], ENVELOPE).write.parquet(f"{empty_items}/item_messages.parquet")
+    spark.createDataFrame([], ITEM_SPEC.schema).write.parquet(f"{empty_items}/item_sink.parquet")
+    commits = "consumer_group string, topic string, partition int, committed_offset long, committed_at timestamp, metadata string"
+    spark.createDataFrame([], commits).write.parquet(f"{empty_items}/offset_commits.parquet")
+    jobs = [log_repair.rekey_log, log_repair.republish_rejected_items, log_repair.expire_log, log_repair.remove_deleted_items]
+    jobs += [log_repair.item_field_changes, consumer_jobs.consumption_delay, lj.field_type_drift, lj.database_key_collisions]
+    assert [job.__name__ for job in jobs if job(spark, empty_items).count()] == []
+
+
 def test_numbers_at_their_limits(spark):
     # Made-up messages with numbers that hardly fit, or do not.
     cases = {
