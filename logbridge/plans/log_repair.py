@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from ..functions.codec import dense_json
 from ..operators import item_messages as ops
+from ..operators.cleanse import fill_defaults
+from ..operators.commits import group_start_positions
+from ..operators.decode import decode_messages
 from ..operators.merge import POSITION, marked_deleted
 from ..sources.log_folder import read_log_folder
 from ..sources.tables import distinct_positions
-from ..spec import ITEM_SPEC
+from ..spec import CURRENT_TIME, GENERATED_ID, ITEM_SPEC
 from ..storage import new_run_dir
 from .catalog_jobs import item_sink, item_source
-from .consumer_jobs import offset_commits
+from .consumer_jobs import log_positions, offset_commits
 from .log_jobs import TOPIC, decoded_log, decoded_once_each, item_log
-from .replication import LOG_PARTITIONS, snapshot_messages, write_messages
+from .replication import LOG_PARTITIONS, rows_to_store, sink_repairs, snapshot_messages, write_messages
 
 
 def _listed(df: DataFrame, path: str) -> DataFrame:
@@ -127,3 +130,35 @@ def item_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value that a later message of the item replaced, telling edits from values lost
     because an update left the field out."""
     return ops.field_changes(decoded_once_each(spark, data_dir))
+
+
+def trace_sink_differences(spark: SparkSession, data_dir: str, group: str = "item_group") -> DataFrame:
+    """Show where replication stopped for every source item that the sink lacks or holds differently.
+
+    Each comes with its newest message: none means that it was never sent; else
+    it was rejected, not yet consumed by ``group``, outdated (it does not match
+    the source) or, if none of these, not applied.
+    """
+    wanted = rows_to_store(item_source(spark, data_dir))
+    broken = sink_repairs(wanted, item_sink(spark, data_dir)).select("item_id", "reason")
+    traced = broken.join(ops.newest_messages(decoded_log(spark, data_dir)), "item_id", "left")
+    traced = _listed(traced, new_run_dir(spark, "traced-items"))
+
+    # Only the newest messages are decoded in full.
+    newest = distinct_positions(item_log(spark, data_dir)).join(traced.filter("accepted").select(*POSITION), POSITION, "left_semi")
+    sent = fill_defaults(decode_messages(newest, ITEM_SPEC).filter("accepted"), ITEM_SPEC)
+    sent = sent.select("item_id", *[F.col(f.name).alias(f"_m_{f.name}") for f in ITEM_SPEC.non_key])
+    matches = F.lit(True)
+    for f in ITEM_SPEC.non_key:
+        same = F.col(f.name).eqNullSafe(F.col(f"_m_{f.name}"))
+        generated = f.default in (GENERATED_ID, CURRENT_TIME)
+        matches = matches & (F.col(f.name).isNull() | same if generated else same)
+    compared = wanted.join(sent, "item_id").select("item_id", matches.alias("matches_source"))
+
+    commits = offset_commits(spark, data_dir).filter(F.col("topic") == TOPIC)
+    starts = group_start_positions(commits, log_positions(spark, data_dir), group).select("topic", "partition", "position")
+    return (
+        traced.join(compared, "item_id", "left")
+        .join(starts, ["topic", "partition"], "left")
+        .select("item_id", "reason", "partition", "offset", "accepted", (F.col("offset") < F.col("position")).alias("consumed"), "matches_source")
+    )

@@ -172,17 +172,18 @@ def replicate_table(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW)
     return ingest_log(spark, f"{run}/log", f"{run}/target", item_sink(spark, data_dir), now)
 
 
-def repair_sink(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Publish again the source items that the sink lacks or holds with other values, and list them.
+def rows_to_store(source: DataFrame) -> DataFrame:
+    """What ingest would store for source rows, ids and times that it would generate left null, with each row's message."""
+    rows = conform_rows(source, ITEM_SPEC).withColumn("value", dense_json(ITEM_SPEC))
+    return fill_defaults(rows, ITEM_SPEC)
+
+
+def sink_repairs(wanted: DataFrame, sink: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` that the sink lacks or holds with other values: item id, reason, differing columns, message.
 
-    The sink's row is compared with what ingest would store for the source row.
     Where ingest would generate an id or time, any value in the sink is right.
-    Items found only in the sink are left alone.
     """
-    out = log_dir or new_run_dir(spark, "repair-log")
-    wanted = conform_rows(item_source(spark, data_dir), ITEM_SPEC).withColumn("value", dense_json(ITEM_SPEC))
-    wanted = fill_defaults(wanted, ITEM_SPEC)
-    held = item_sink(spark, data_dir).select(
+    held = sink.select(
         F.col("item_id"), F.lit(True).alias("_held"), *[F.col(f.name).alias(f"_s_{f.name}") for f in ITEM_SPEC.non_key]
     )
 
@@ -193,7 +194,7 @@ def repair_sink(spark: SparkSession, data_dir: str, log_dir: str | None = None)
         return ~want.eqNullSafe(have)
 
     n = sum((differs(f).cast("int") for f in ITEM_SPEC.non_key), F.lit(0))
-    repairs = (
+    return (
         wanted.join(held, "item_id", "left")
         .select(
             "item_id",
@@ -203,6 +204,15 @@ def repair_sink(spark: SparkSession, data_dir: str, log_dir: str | None = None)
         )
         .filter((F.col("reason") == "missing") | (F.col("differing") > 0))
     )
+
+
+def repair_sink(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Publish again the source items that the sink lacks or holds with other values, and list them.
+
+    Items found only in the sink are left alone.
+    """
+    out = log_dir or new_run_dir(spark, "repair-log")
+    repairs = sink_repairs(rows_to_store(item_source(spark, data_dir)), item_sink(spark, data_dir))
     # Stored first, so that what is listed is what is published.
     listed = f"{out}-items"
     repairs.write.parquet(listed)

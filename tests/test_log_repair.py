@@ -3,6 +3,7 @@
 import json
 import os
 from collections import defaultdict
+from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 from logbridge.operators import item_messages as ops
 from logbridge.plans import log_repair, replication
 from logbridge.sources.log_folder import read_log_folder
-from logbridge.spec import ITEM_SPEC
+from logbridge.spec import CURRENT_TIME, GENERATED_ID, ITEM_SPEC
 from tests.envelopes import ENVELOPE, envelope_rows
 from tests.reference_decoder import as_text, decode, parse_object
 
@@ -127,6 +128,66 @@ def test_items_with_a_rejected_newest_message_are_published_again(spark, case, s
     assert published == sorted(r.value for r in rows if r.value is not None)
 
 
+def stores(message, row):
+    """Whether ingest of the message alone gives the row; a null id or time in the row stands for any."""
+    for f in ITEM_SPEC.non_key:
+        want, sent = row[f.name], message[f.name]
+        if f.default in (GENERATED_ID, CURRENT_TIME):
+            if want is not None and sent != want:
+                return False
+            continue
+        if sent is None and f.has_constant_default:
+            sent = f.default
+        if (sent is None) != (want is None):
+            return False
+        if sent is not None and sent != want and (isinstance(want, str) or Decimal(str(sent)) != Decimal(str(want))):
+            return False
+    return True
+
+
+def test_sink_differences_are_traced_to_the_newest_message(spark, case):
+    folder, messages = case
+    items, first = defaultdict(list), {}
+    for m in messages.values():
+        first[m["partition"]] = min(first.get(m["partition"], m["offset"]), m["offset"])
+        if (item := owner_of(m)) is not None:
+            items[item].append(m)
+    commits = pq.read_table(os.path.join(folder, "offset_commits.parquet")).to_pylist()
+    last = {}
+    for c in commits:
+        if (c["consumer_group"], c["topic"]) == ("item_group", "item_topic"):
+            last[c["partition"]] = max(last.get(c["partition"], (c["committed_at"], -1)), (c["committed_at"], c["committed_offset"]))
+    wanted = replication.rows_to_store(log_repair.item_source(spark, folder))
+    rows = {r.item_id: r for r in wanted.collect()}
+    expected = {}
+    for r in replication.sink_repairs(wanted, log_repair.item_sink(spark, folder)).collect():
+        trace = (None,) * 5
+        if r.item_id in items:
+            m = newest(items[r.item_id])
+            start = last[m["partition"]][1] if m["partition"] in last else first[m["partition"]]
+            matches = stores(m, rows[r.item_id]) if m["accepted"] else None
+            trace = (m["partition"], m["offset"], m["accepted"], m["offset"] < start, matches)
+        expected[r.item_id] = (r.reason, *trace)
+    got = log_repair.trace_sink_differences(spark, folder).collect()
+    assert expected and len(got) == len(expected)
+    assert {r[0]: tuple(r[1:]) for r in got} == expected
+
+
+def test_a_message_that_holds_the_source_row_matches_it(spark, case, tmp_path):
+    folder, _ = case
+    for name in ("item_source", "item_sink", "offset_commits"):
+        table = pq.read_table(os.path.join(folder, f"{name}.parquet"))
+        pq.write_table(table.slice(0, 0) if name == "item_sink" else table, tmp_path / f"{name}.parquet")
+    rows = replication.snapshot_messages(log_repair.item_source(spark, folder)).select("item_id", "value").collect()
+    log = [(None, r.value.encode(), "item_topic", 0, n, datetime(2026, 1, 1), 0) for n, r in enumerate(rows)]
+    spark.createDataFrame(log, ENVELOPE).write.parquet(str(tmp_path / "item_messages.parquet"))
+    source = {r.item_id: r for r in log_repair.item_source(spark, folder).collect()}
+    generated = [f.name for f in ITEM_SPEC.non_key if f.default in (GENERATED_ID, CURRENT_TIME)]
+    got = log_repair.trace_sink_differences(spark, str(tmp_path)).collect()
+    assert len(got) == len(source) and all(r.reason == "missing" and r.accepted for r in got)
+    assert all(r.matches_source for r in got if all(source[r.item_id][c] is not None for c in generated))
+
+
 def test_rejected_messages_belong_to_the_id_in_body_or_key(spark):
     # Made-up messages: broken in a field, broken as a whole, without an id, and an accepted one without an id.
     log = [
