@@ -48,11 +48,21 @@ def next_offsets(spark: SparkSession, log_dir: str) -> DataFrame | None:
 
 
 def _numbered_in_order(messages: DataFrame, order: str | list[str], partitions: int) -> DataFrame:
-    """Keyed messages with their log partition (by key) and 0-based ``_seq`` in ``order`` there."""
-    order_cols = [order] if isinstance(order, str) else list(order)
+    """Keyed messages with their log partition (by key) and 0-based ``_seq`` in ``order`` there.
+
+    Only the order columns are sorted and numbered. The messages are shuffled once,
+    to meet their numbers in a hash join, and are never sorted themselves.
+    """
+    place = ["partition", *([order] if isinstance(order, str) else order)]
     partition = F.pmod(F.hash("key"), F.lit(partitions)).cast("int")
-    staged = messages.select("key", "value", *order_cols, partition.alias("partition"))
-    return global_row_number(staged, order_cols, name="_n", group=["partition"]).withColumn("_seq", F.col("_n") - 1)
+    staged = messages.select("key", "value", *place[1:], partition.alias("partition"))
+    places = staged.groupBy(*place).agg(F.count(F.lit(1)).alias("_same"))
+    numbered = global_row_number(places, place[1:], name="_n", group=["partition"])
+    shared = F.raise_error(F.lit("several messages of a log partition have the same place in the order"))
+    seq = F.when(F.col("_same") == 1, F.col("_n") - 1).otherwise(shared).alias("_seq")
+    numbers = numbered.select(seq, *[F.col(c).alias(f"_at_{c}") for c in place]).hint("shuffle_hash")
+    meets = [F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in place]
+    return staged.join(numbers, meets).select("key", "value", "partition", "_seq")
 
 
 def _numbered_as_read(messages: DataFrame, partitions: int) -> DataFrame:
@@ -83,7 +93,8 @@ def publish(
     """Append ``key``/``value`` messages to a log folder.
 
     With ``order`` messages go to partition ``hash(key) mod partitions`` and offsets
-    increase in that order within each partition. Without it they are written as
+    increase in that order within each partition; no two of a partition may have the
+    same place in it. Without it they are written as
     they are read, spread over the partitions. Offsets continue after the folder's
     current end. The write is one Spark job; a failure raises and leaves no partial
     output. Returns the number of messages written (from the Parquet footers,

@@ -103,3 +103,13 @@ def test_repair_publishes_what_the_sink_lacks(spark, tables, scratch):
     table = rj.ingest_log(spark, log, f"{scratch}/target", cj.item_sink(spark, folder))
     table.write.parquet(f"{scratch}/item_sink.parquet")
     assert rj.repair_sink(spark, scratch).count() == 0
+
+
+def test_keyed_messages_keep_their_order_and_need_distinct_places(spark, scratch):
+    rows = [("k", "c", 3), ("k", "a", None), ("k", "b", 2)]
+    messages = spark.createDataFrame(rows, "key string, value string, at int")
+    assert publish(messages, f"{scratch}/log", "t", "at") == 3
+    log = read_log_folder(spark, f"{scratch}/log").orderBy("offset").collect()
+    assert [(r["offset"], bytes(r["value"])) for r in log] == [(0, b"a"), (1, b"b"), (2, b"c")]
+    with pytest.raises(Exception, match="same place in the order"):
+        publish(messages.union(messages), f"{scratch}/twice", "t", "at")
