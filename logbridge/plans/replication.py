@@ -12,6 +12,7 @@ from ..operators.cleanse import conform_rows, fill_all, fill_defaults
 from ..operators.decode import decode_messages
 from ..operators.merge import POSITION, change_history, stale_winners
 from ..operators.ordering import halves_boundary
+from ..sources.buckets import merge_buckets, write_buckets
 from ..sources.log_folder import path_exists, publish, read_log_folder
 from ..sources.tables import distinct_positions, table_path
 from ..spec import CURRENT_TIME, GENERATED_ID, ITEM_SPEC
@@ -239,6 +240,21 @@ def latest_item_state(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW
     return _state_from(decoded_log(spark, data_dir), now)
 
 
+def merge_log_into_buckets(
+    spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW, buckets: int = 16, table_dir: str | None = None
+) -> DataFrame:
+    """Bring the sink, stored in buckets by item id, up to date with the log; returns the new version of the table.
+
+    Only the log's winning messages are shuffled, not the table. Each row keeps the
+    position of the message it came from (null for rows that no message replaced), so
+    the next merge can continue from it.
+    """
+    out = table_dir or new_run_dir(spark, "bucketed-sink")
+    table = write_buckets(empty_position(item_sink(spark, data_dir)), f"{out}/before", "item_id", buckets)
+    accepted = decoded_log(spark, data_dir).filter("accepted").select(*POSITION, "timestamp", *ITEM_SPEC.names)
+    return merge_buckets(table, latest_changes(accepted, ITEM_SPEC, now), f"{out}/merged", "item_id", buckets)
+
+
 def item_state_as_of(
     spark: SparkSession, data_dir: str, as_of: str = "2026-02-15T00:00:00Z", now: str = DEFAULT_NOW
 ) -> DataFrame:
