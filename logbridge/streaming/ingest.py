@@ -63,6 +63,19 @@ def latest_changes(accepted: DataFrame, spec: RecordSpec = ITEM_SPEC, now=None)
     return _filled(accepted, latest_rows, spec, now)
 
 
+#: What a task decodes of a batch, in bytes of messages and the rows they become.
+TASK_BYTES = 32 << 20
+#: Room that a decoded row takes besides its message's own bytes.
+ROW_BYTES = 1 << 10
+
+
+def _tasks(batch: DataFrame) -> int:
+    """Tasks to decode a batch with: one per core, and more once they would hold over ``TASK_BYTES`` each."""
+    size = F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) + F.lit(ROW_BYTES).cast("bigint"))
+    held = batch.agg(size.alias("size")).first()["size"] or 0
+    return max(batch.sparkSession.sparkContext.defaultParallelism, -(-held // TASK_BYTES))
+
+
 def apply_batch(
     batch: DataFrame,
     batch_id: int,
@@ -77,10 +90,9 @@ def apply_batch(
     if topic is not None:
         batch = batch.filter(F.col("topic") == topic)
     # Copies are collapsed on the raw envelope (narrower than the decoded row).
-    # Hashing on the position into one partition per core is the
-    # de-duplication's own shuffle, and it spreads the decode over all cores.
-    n = spark.sparkContext.defaultParallelism
-    decoded = decode_messages(distinct_positions(batch.repartition(n, *POSITION)), spec).persist()
+    # Hashing on the position is the de-duplication's own shuffle, and it spreads
+    # the decode over all cores, in parts whose size does not follow the batch's.
+    decoded = decode_messages(distinct_positions(batch.repartition(_tasks(batch), *POSITION)), spec).persist()
     try:
         rejects = decoded.filter(~F.col("accepted")).select(
             "key", F.col("value_text").alias("value"), "topic", "partition", "offset", "timestamp", "error"

@@ -14,9 +14,9 @@ from logbridge.plans import consumer_jobs, replication
 from logbridge.sources.log_folder import ENVELOPE_SCHEMA, publish, read_log_folder
 from logbridge.spec import ITEM_SPEC
 from logbridge.storage import FOLD_EVERY, recent_versions
-from logbridge.streaming import consumers, delivered, words
+from logbridge.streaming import consumers, delivered, ingest, words
 from logbridge.streaming.ingest import current_table, latest_changes, start_ingest
-from tests.envelopes import envelope_rows
+from tests.envelopes import envelope_rows, envelopes
 
 
 def write_log_file(spark, folder, values, partition=0, start=0, key=None, name="part"):
@@ -279,3 +279,16 @@ def test_zoneless_times_stay_as_they_are_in_a_zone_with_daylight_saving(spark):
         assert [r[0] for r in df.select(to_iso_text("t")).collect()] == [t.replace(" ", "T") for t in times]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_larger_batches_are_decoded_in_more_parts(spark, scratch, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    parts = []
+    decode = ingest.decode_messages
+    monkeypatch.setattr(ingest, "decode_messages", lambda df, spec: parts.append(df.rdd.getNumPartitions()) or decode(df, spec))
+    monkeypatch.setattr(ingest, "TASK_BYTES", 4096)
+    for number, messages in enumerate((1, 100)):
+        batch = envelopes(spark, [f'{{"itemId":"i{i}"}}' for i in range(messages)])
+        ingest.apply_batch(batch, number, f"{scratch}/table", f"{scratch}/rejects")
+    assert parts[0] == cores and parts[1] >= 100 * 1024 // 4096
+    assert current_table(spark, f"{scratch}/table").count() == 100
