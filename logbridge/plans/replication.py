@@ -344,8 +344,10 @@ def export_path_differences(spark: SparkSession, data_dir: str, now: str = DEFAU
             for f in ITEM_SPEC.fields
         ]
     )
+    # Merged, since decoded rows take far more room than their estimate says: a broadcast
+    # would gather the whole table in one place.
     return (
-        a.join(b, "_src_id")
+        a.join(b.hint("merge"), "_src_id")
         .select(F.col("_src_id").alias("item_id"), F.explode(F.array_compact(diffs)).alias("d"))
         .select("item_id", "d.column_name", "d.via_snapshot", "d.via_keyed")
     )

@@ -78,3 +78,8 @@ def test_only_small_logs_are_spread_and_start_tables_are_broadcast(spark, sf001)
         spark.conf.unset("spark.sql.files.openCostInBytes")
     for job in (kj.consumer_lag, kj.consumer_replay_cost, lj.replay_from_time):
         assert "BroadcastHashJoin [topic" in plan_of(job(spark, sf001)) or "BroadcastHashJoin [partition" in plan_of(job(spark, sf001))
+
+
+@pytest.mark.parametrize("job", [rj.export_path_differences])
+def test_joins_of_whole_item_tables_broadcast_nothing(spark, sf001, job):
+    assert "BroadcastExchange" not in plan_of(job(spark, sf001))
