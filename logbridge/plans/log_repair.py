@@ -88,7 +88,9 @@ def republish_rejected_items(spark: SparkSession, data_dir: str, log_dir: str |
     newest = ops.newest_messages(decoded_log(spark, data_dir))
     stuck = newest.filter(~F.col("accepted")).select("item_id", "partition", "offset")
     fresh = snapshot_messages(item_source(spark, data_dir)).select("item_id", "value")
-    listed = _listed(stuck.join(fresh, "item_id", "left"), f"{out}-items")
+    # Merged, since messages take far more room than their estimate says: a broadcast would
+    # gather the message of every source item in one place.
+    listed = _listed(stuck.join(fresh.hint("merge"), "item_id", "left"), f"{out}-items")
     again = listed.filter("value is not null").select("item_id", F.lit(None).cast("binary").alias("key"), "value")
     write_messages(again, out, keyed=False)
     return listed

@@ -8,6 +8,7 @@ import pytest
 from logbridge.plans import catalog_jobs as cj
 from logbridge.plans import consumer_jobs as kj
 from logbridge.plans import log_jobs as lj
+from logbridge.plans import log_repair as lr
 from logbridge.plans import replication as rj
 
 JOBS = {
@@ -83,3 +84,11 @@ def test_only_small_logs_are_spread_and_start_tables_are_broadcast(spark, sf001)
 @pytest.mark.parametrize("job", [rj.export_path_differences])
 def test_joins_of_whole_item_tables_broadcast_nothing(spark, sf001, job):
     assert "BroadcastExchange" not in plan_of(job(spark, sf001))
+
+
+def test_republished_messages_are_not_broadcast(spark, sf001, monkeypatch):
+    plans = []
+    listed = lr._listed
+    monkeypatch.setattr(lr, "_listed", lambda df, path: plans.append(plan_of(df)) or listed(df, path))
+    lr.republish_rejected_items(spark, sf001)
+    assert len(plans) == 1 and "BroadcastExchange" not in plans[0]
