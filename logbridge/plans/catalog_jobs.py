@@ -133,7 +133,9 @@ def roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     decoded = decode_messages(messages, ITEM_SPEC)
     expected = conformed.select(*[F.col(n).alias(f"_e_{n}") for n in ITEM_SPEC.names], F.col("item_id").alias("_src_id"))
-    joined = decoded.join(expected, "_src_id")
+    # Merged, since decoded rows take far more room than their estimate says: a broadcast
+    # would gather the whole table in one place.
+    joined = decoded.join(expected.hint("merge"), "_src_id")
     diffs = F.array(
         *[
             F.when(
