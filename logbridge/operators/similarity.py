@@ -63,13 +63,15 @@ def near_duplicates(
     )
     members = sig.select("id", F.explode(band_keys).alias("bk")).select("id", "bk.band", "bk.key")
     heads = members.groupBy("band", "key").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    links = members.join(heads, ["band", "key"]).filter(F.col("id") != F.col("head")).select("id", "head").distinct()
+    # Signatures and buckets take far more room than their estimates say: merged joins keep
+    # them spread, where a broadcast would gather those of all texts in one place.
+    links = members.join(heads.hint("merge"), ["band", "key"]).filter(F.col("id") != F.col("head")).select("id", "head").distinct()
     a = sig.select(F.col("id"), F.col("sig").alias("sa"))
     b = sig.select(F.col("id").alias("head"), F.col("sig").alias("sb"))
     agree = F.aggregate(
         F.zip_with("sa", "sb", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
     )
-    scored = links.join(a, "id").join(b, "head").select(
+    scored = links.join(a.hint("merge"), "id").join(b.hint("merge"), "head").select(
         F.col("id").alias(id_col),
         F.col("head").alias(f"similar_{id_col}"),
         (agree / F.lit(float(num_hashes))).alias("similarity"),

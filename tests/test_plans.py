@@ -81,7 +81,7 @@ def test_only_small_logs_are_spread_and_start_tables_are_broadcast(spark, sf001)
         assert "BroadcastHashJoin [topic" in plan_of(job(spark, sf001)) or "BroadcastHashJoin [partition" in plan_of(job(spark, sf001))
 
 
-@pytest.mark.parametrize("job", [rj.export_path_differences, cj.roundtrip_check])
+@pytest.mark.parametrize("job", [rj.export_path_differences, cj.roundtrip_check, cj.similar_item_descriptions])
 def test_joins_of_whole_item_tables_broadcast_nothing(spark, sf001, job):
     assert "BroadcastExchange" not in plan_of(job(spark, sf001))
 
