@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from .blocks import distinct_within, list_column, mix, row_sums, shingle_sets, text_blocks, words
 from .components import connected_components
-from .corpus import documents, parts, stored
+from .corpus import documents, parts, probably_among, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 80
@@ -253,7 +253,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFr
     likely = stored(likely.filter(F.col("shared") * 100 >= F.col("n_shingles") * threshold).drop("shared"), "likely")
     same = ["n_shingles", "set_a", "set_b"]
     copies = stored(likely.join(likely.groupBy(*same).agg(F.min("doc_id").alias("rep")), same), "copies")
-    texts = docs.join(copies.filter("doc_id = rep").select("doc_id").distinct(), "doc_id", "left_semi")
+    reps = copies.filter("doc_id = rep").select("doc_id").distinct()
+    # Most texts have no partner and are left out before the join shuffles them.
+    texts = probably_among(docs, reps, "doc_id").join(reps, "doc_id", "left_semi")
     sets = stored(
         texts.dropDuplicates(["doc_id"])
         .mapInArrow(_shingle_lists, "doc_id long, shingles array<long>")

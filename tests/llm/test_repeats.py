@@ -8,6 +8,7 @@ import pytest
 
 from logbridge.llm import jaccard, substrings, suffixes
 from logbridge.llm.components import connected_components
+from logbridge.llm.corpus import probably_among
 
 from .rows import frame, odd_texts, sentence
 
@@ -112,3 +113,20 @@ def test_digests_cover_the_kept_text(spark, tmp_path):
     kept = {r.doc_id: r.text for r in substrings.remove_repeats(frame(spark, odd_texts())).collect()}
     for r in substrings.repeat_free_digests(spark, str(tmp_path)).collect():
         assert r.kept_sha256 == hashlib.sha256(kept[r.doc_id].encode()).hexdigest()
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    ids = [*range(0, 3000, 7), -5, 2**62]
+    rows = spark.createDataFrame([(i, "text") for i in [*range(3000), -5, -6, 2**62, None]], "doc_id long, text string")
+    found = probably_among(rows, spark.createDataFrame([(i,) for i in ids], "doc_id long"), "doc_id")
+    kept = {r.doc_id for r in found.collect()}
+    assert found.columns == ["doc_id", "text"] and kept >= set(ids) and len(kept) <= len(ids) + 5
+
+
+def test_only_texts_with_likely_partners_are_shuffled(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jaccard, "probably_among", lambda df, ids, key: seen.append((df, ids)) or probably_among(df, ids, key))
+    texts = [(i, sentence(i, 50)) for i in range(200)] + [(1000, sentence(3, 50))]
+    jaccard.near_duplicate_groups(frame(spark, texts))
+    ((docs, reps),) = seen
+    assert docs.count() == 201 and probably_among(docs, reps, "doc_id").count() < 5
