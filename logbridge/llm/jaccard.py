@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from .blocks import distinct_within, list_column, mix, row_sums, shingle_sets, text_blocks, words
 from .components import connected_components
-from .corpus import documents, parts, probably_among, stored
+from .corpus import documents, parts, probably_among, rows_of_pairs, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 80
@@ -161,11 +161,9 @@ def _regions(sets: DataFrame, threshold: int) -> DataFrame:
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Adds the exact number of common shingles of each (rep, pivot) pair."""
-    left = sets.select("rep", F.col("shingles").alias("a"), F.col("n").alias("rep_n"))
-    right = sets.select(F.col("rep").alias("pivot"), F.col("shingles").alias("b"), F.col("n").alias("pivot_n"))
-    both = F.size(F.array_intersect("a", "b")).cast("long")
-    return pairs.join(left, "rep").join(right, "pivot").select(
-        "rep", "pivot", both.alias("both"), (F.col("rep_n") + F.col("pivot_n") - both).alias("either")
+    both = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
+    return rows_of_pairs(stored(pairs, "pairs"), sets, "rep").select(
+        "pair.rep", "pair.pivot", both.alias("both"), (F.col("a.n") + F.col("b.n") - both).alias("either")
     )
 
 
@@ -254,11 +252,12 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD) -> DataFr
     same = ["n_shingles", "set_a", "set_b"]
     copies = stored(likely.join(likely.groupBy(*same).agg(F.min("doc_id").alias("rep")), same), "copies")
     reps = copies.filter("doc_id = rep").select("doc_id").distinct()
-    # Most texts have no partner and are left out before the join shuffles them.
-    texts = probably_among(docs, reps, "doc_id").join(reps, "doc_id", "left_semi")
+    # Most texts have no partner and are left out before the join shuffles them. It joins
+    # shingle lists: Spark would move a join of the texts themselves to before the choice.
+    lists = probably_among(docs, reps, "doc_id").mapInArrow(_shingle_lists, "doc_id long, shingles array<long>")
     sets = stored(
-        texts.dropDuplicates(["doc_id"])
-        .mapInArrow(_shingle_lists, "doc_id long, shingles array<long>")
+        lists.join(reps, "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"])
         .select(F.col("doc_id").alias("rep"), F.size("shingles").cast("long").alias("n"), "shingles"),
         "shingle_sets",
     )

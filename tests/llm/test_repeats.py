@@ -8,7 +8,7 @@ import pytest
 
 from logbridge.llm import jaccard, substrings, suffixes
 from logbridge.llm.components import connected_components
-from logbridge.llm.corpus import probably_among
+from logbridge.llm.corpus import probably_among, rows_of_pairs, stored
 
 from .rows import frame, odd_texts, sentence
 
@@ -130,3 +130,31 @@ def test_only_texts_with_likely_partners_are_shuffled(spark, monkeypatch):
     jaccard.near_duplicate_groups(frame(spark, texts))
     ((docs, reps),) = seen
     assert docs.count() == 201 and probably_among(docs, reps, "doc_id").count() < 5
+
+
+def test_texts_are_chosen_before_they_are_joined(spark, monkeypatch):
+    plans = {}
+
+    def planned(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(jaccard, "stored", planned)
+    jaccard.near_duplicate_groups(frame(spark, [(1, sentence(1, 50)), (2, sentence(1, 50)), (3, sentence(3, 50))]))
+    plan = plans["shingle_sets"]
+    assert plan.index("LeftSemi") < plan.index("MapInArrow") < plan.index("getbit")
+
+
+def test_rows_of_pairs_are_shuffled_once_and_only_if_a_pair_names_them(spark):
+    rows = stored(spark.range(1000).selectExpr("id AS rep", "array(id, id + 1) AS shingles", "2L AS n"), "rows")
+    pairs = stored(spark.createDataFrame([(7, 3), (8, 7), (999, 0), (5, 2000)], "rep long, pivot long"), "pairs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rows_of_pairs(pairs, rows, "rep").select("pair.rep", "pair.pivot", "a.shingles", "b.shingles")
+        got = sorted(tuple(r) for r in found.collect())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [(7, 3, [7, 8], [3, 4]), (8, 7, [8, 9], [7, 8]), (999, 0, [999, 1000], [0, 1])]
+    assert "ReusedExchange [rep" in plan.split("Initial Plan")[0]
