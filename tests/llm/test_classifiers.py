@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from logbridge.llm import quality, toxicity
@@ -40,6 +42,18 @@ def test_toxic_texts_are_found(spark):
     assert kept.columns == docs.columns and 290 <= kept.count() <= 320
 
 
+def test_toxicity_is_learnt_without_the_codes_of_all_texts_in_memory():
+    texts = [sentence(k, 250) * 20 for k in range(800)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(800)), "text": texts, "toxic": [int(k > 9) for k in range(800)]})
+    size = sum(map(len, texts))
+    tracemalloc.start()
+    try:
+        assert len(list(toxicity._train_task([batch]))) == 1
+        assert tracemalloc.get_traced_memory()[1] < 8 * size
+    finally:
+        tracemalloc.stop()
+
+
 def test_scores_exist_for_odd_texts_and_without_labels(spark):
     docs = frame(spark, odd_texts())
     model = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))
