Byte-string removal: only segments that differ are ordered column by column

Symptom: op9_suffix_array_dedup spent 625 CPU seconds a GB, nearly all of it in Python.
Evidence: Profiles showed most time in the column rounds, which also ordered exact copies from other parts and segments alone with their anchor, in the search for anchors, which made about 25 passes over arrays larger than a core's cache, and in a set lookup that sorted its list again for every block.
Fix: Each bucket settles equal segments first and orders those that share an anchor with a different one; anchors are found in fewer passes over smaller blocks; the lookup searches the sorted list; overlapping ranges of a copied text are joined before they are shuffled.
Effect: at 0.6 GB of input CPU 788 -> 504 s, shuffle 2.22 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 12004 -> 5503 s, shuffle 26.17 -> 25.86 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 93 -> 50 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 0.6 GB of input CPU 342 -> 243 s, shuffle 0.52 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .blocks import Block, list_column, text_blocks
+from .blocks import BLOCK_BYTES, Block, list_column, text_blocks
 
 Namer = Callable[[Block], np.ndarray]
 
@@ -61,11 +61,16 @@ def short_names(names: np.ndarray, buckets: int) -> np.ndarray:
     return (np.searchsorted(edges, names).astype(np.uint64) << np.uint64(32)) | low
 
 
+def among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``listed``."""
+    return np.searchsorted(listed, values, "right") > np.searchsorted(listed, values)
+
+
 NAMES = "bucket int, part int, once array<int>, several array<int>"
 
 
-def _post_names(namer: Namer, buckets: int, table: pa.Table) -> pa.Table:
-    found = [namer(block) for block in text_blocks(table.to_batches())]
+def _post_names(namer: Namer, buckets: int, limit: int, table: pa.Table) -> pa.Table:
+    found = [namer(block) for block in text_blocks(table.to_batches(), limit=limit)]
     names = short_names(np.concatenate([*found, np.empty(0, np.uint64)]), buckets)
     names, counts = np.unique(names, return_counts=True)
     once, several = names[counts == 1], names[counts > 1]
@@ -101,11 +106,14 @@ def _keep_repeated(table: pa.Table) -> pa.Table:
     return found.filter(np.concatenate([np.diff(kept), np.diff(more)]) > 0)
 
 
-def repeated_names(texts: DataFrame, namer: Namer, buckets: int) -> DataFrame:
-    """Short names of what ``namer`` names more than once in the corpus, for each part that has them: (part, names)."""
+def repeated_names(texts: DataFrame, namer: Namer, buckets: int, limit: int = BLOCK_BYTES) -> DataFrame:
+    """Short names of what ``namer`` names more than once in the corpus, for each part that has them: (part, names).
+
+    ``namer`` gets blocks of at most ``limit`` text bytes, or one longer document.
+    """
     return (
         texts.groupBy("part")
-        .applyInArrow(lambda table: _post_names(namer, buckets, table), NAMES)
+        .applyInArrow(lambda table: _post_names(namer, buckets, limit, table), NAMES)
         .groupBy("bucket")
         .applyInArrow(_keep_repeated, "part int, names array<long>")
     )

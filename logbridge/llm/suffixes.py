@@ -10,7 +10,8 @@ the texts are first cut to the segments that can repeat, and these are aligned:
 2. The segment around each remaining anchor (all bytes of the windows that pick
    it) goes to the bucket of its anchor. Equal segments inside one part are
    settled there, so copies travel once per part.
-3. Each bucket inserts one symbol of every segment per round, from the last
+3. A bucket settles equal segments of different parts the same way. Of those left
+   that share an anchor, it inserts one symbol of every segment per round, from the last
    column to the first. The new order of the suffixes follows from the previous
    one by a stable sort on the inserted symbols (the collection's Burrows-Wheeler
    column), and the common prefixes of neighbours are updated with it. A run of
@@ -28,26 +29,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import INVERSE, Block, list_column, mix, powers, prefix_hash, row_sums, text_blocks
+from .blocks import BASE, BYTE_VALUES, INVERSE, Block, list_column, mix, powers, prefix_hash, row_sums, text_blocks
 from .corpus import documents, parts
-from .repeats import bucket_cuts, covered, flat, in_parts, match_rows, repeated_names, short_names
+from .repeats import among, bucket_cuts, covered, flat, in_parts, match_rows, repeated_names, short_names
 from .substrings import to_parts
 
 WINDOW_BYTES = 100
 GRAM_BYTES = 16
 #: Gram positions in a window.
 REACH = WINDOW_BYTES - GRAM_BYTES + 1
+#: Text handled at once. A text byte takes eight bytes in most arrays, and these small ones stay in a core's cache.
+BLOCK_BYTES = 1 << 18
 
 
-def anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of the block's windows: gram position, gram name, and first and last window start that picks it."""
+def anchors(block: Block, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of the block's windows: gram position, gram name, and first and last window start that picks it.
+
+    ``prefix`` is the running hash of the block's bytes.
+    """
     size = len(block.data)
     empty = np.empty(0, np.int64)
     if size < WINDOW_BYTES:
         return empty, empty.view(np.uint64), empty, empty
-    prefix = prefix_hash(block.data)
     grams = size - GRAM_BYTES + 1
-    name = mix((prefix[GRAM_BYTES:] - prefix[:grams]) * powers(INVERSE, grams))
+    name = (prefix[GRAM_BYTES:] - prefix[:grams]) * powers(INVERSE, grams)
     # The smallest name wins, the leftmost of equal ones: order by the upper bits, then by place.
     bits = np.uint64(int(grams).bit_length())
     low = (name >> bits << bits) | np.arange(grams, dtype=np.uint64)
@@ -57,102 +62,113 @@ def anchors(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         span *= 2
     rest = REACH - span
     low = np.minimum(low[: len(low) - rest], low[rest:])
-    pick = (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    # Window starts whose window stays in its document.
+    # A run of window starts ends where the pick changes, and where a document's whole windows begin or end.
     long = np.flatnonzero(np.diff(block.offsets) >= WINDOW_BYTES)
-    inside = covered(block.offsets[long], block.offsets[long + 1] - WINDOW_BYTES + 1, size)
-    start = np.flatnonzero(inside[: len(pick)])
-    pick = pick[start]
-    new = np.ones(len(start), bool)
-    new[1:] = (pick[1:] != pick[:-1]) | (start[1:] != start[:-1] + 1)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(start)) - 1
-    at = pick[first]
-    # Chosen names are small ones; scrambled again, they spread evenly over the buckets.
-    return at, mix(name[at] + np.uint64(1)), start[first], start[last] if len(start) else start
+    begin, end = block.offsets[long], block.offsets[long + 1] - WINDOW_BYTES + 1
+    cuts = np.sort(np.concatenate([np.flatnonzero(low[1:] != low[:-1]) + 1, begin, end]), kind="stable")
+    first, last = cuts[:-1], cuts[1:] - 1
+    inside = (first <= last) & (np.searchsorted(begin, first, "right") > np.searchsorted(end, first, "right"))
+    first, last = first[inside], last[inside]
+    at = (low[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    # Chosen names are small ones; scrambled, they spread evenly over the buckets.
+    return at, mix(name[at] + np.uint64(1)), first, last
 
 
 def _anchor_names(block: Block) -> np.ndarray:
-    return anchors(block)[1]
+    return anchors(block, prefix_hash(block.data))[1]
+
+
+POSTS = """bucket int, wholes array<long>, docs array<long>, anchors array<int>, lefts array<short>, widths array<short>, bytes binary,
+known_docs array<long>, known_starts array<int>, known_ends array<int>"""
+
 
+def _first_copies(whole: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the earliest of equal segments, and of those that repeat one."""
+    order = np.lexsort((at, doc, whole))
+    new = np.ones(len(order), bool)
+    new[1:] = whole[order][1:] != whole[order][:-1]
+    return order[new], order[~new]
 
-POSTS = """bucket int, docs array<long>, anchors array<long>, firsts array<long>, lasts array<long>, bytes binary,
-known_docs array<long>, known_starts array<long>, known_ends array<long>"""
+
+def _cut_out(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The pieces of ``data`` that begin at ``start``, end to end."""
+    ends = np.cumsum(length)
+    return data[np.repeat(start - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fewer ranges that cover the same bytes: those of a copied text overlap from end to end."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]))[: len(doc)])
+    return doc[new], start[new], np.maximum.reduceat(end, new) if len(new) else end
 
 
 def _segments(buckets: int, texts: pa.Table, shared: pa.Table) -> pa.Table:
     """The part's segments around shared anchors, by bucket; repeats of equal segments are settled here."""
     names = np.unique(flat(shared, "names")[0]).view(np.uint64)
     found, data = [], []
-    for block in text_blocks(texts.to_batches()):
-        at, name, first, last = anchors(block)
-        likely = np.isin(short_names(name, buckets), names)
+    for block in text_blocks(texts.to_batches(), limit=BLOCK_BYTES):
+        prefix = prefix_hash(block.data)
+        at, name, first, last = anchors(block, prefix)
+        likely = among(short_names(name, buckets), names)
         at, name, first, last = at[likely], name[likely], first[likely], last[likely]
         row = np.searchsorted(block.offsets, at, "right") - 1
-        prefix = prefix_hash(block.data)
-        end = last + WINDOW_BYTES
-        whole = mix((prefix[end] - prefix[first]) * powers(INVERSE, len(prefix))[first] + (at - first).astype(np.uint64))
-        whole = mix(whole + (end - first).astype(np.uint64))
-        begin = block.offsets[row]
-        length = end - first
-        ends = np.cumsum(length)
-        data.append(block.data[np.repeat(first - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)])
-        found.append((name.view(np.int64), whole.view(np.int64), block.column("doc_id")[row], at - begin, first - begin, last - begin))
-    name, whole, doc, at, first, last = (
+        left, width = first - at, last - first + WINDOW_BYTES
+        whole = mix((prefix[first + width] - prefix[first]) * powers(INVERSE, len(prefix))[first] - left.astype(np.uint64))
+        whole = mix(whole + width.astype(np.uint64))
+        data.append(_cut_out(block.data, first, width))
+        found.append((name.view(np.int64), whole.view(np.int64), block.column("doc_id")[row], at - block.offsets[row], left, width))
+    name, whole, doc, at, left, width = (
         np.concatenate(x) for x in zip([np.empty(0, np.int64)] * 6, *found, strict=True)
     )
     data = np.concatenate([*data, np.empty(0, np.uint8)])
-    length = last - first + WINDOW_BYTES
-    place = np.cumsum(length) - length
-    order = np.lexsort((at, doc, whole))
-    new = np.ones(len(order), bool)
-    new[1:] = whole[order][1:] != whole[order][:-1]
-    again = order[~new]
-    order = order[new]
+    place = np.cumsum(width) - width
+    order, again = _first_copies(whole, doc, at)
     order = order[np.argsort(name[order].view(np.uint64))]
     cuts = bucket_cuts(name[order].view(np.uint64), buckets)
-    spread = np.linspace(0, len(again), buckets + 1).astype(np.int64)
-    ends = np.cumsum(length[order])
-    data = data[np.repeat(place[order] - (ends - length[order]), length[order]) + np.arange(ends[-1] if len(ends) else 0)]
-    data, edges = data.tobytes(), np.concatenate([[0], ends])[cuts].tolist()
+    pieces = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    start = at + left
+    known, known_start, known_end = _joined(doc[again], start[again], (start + width)[again])
+    spread = np.linspace(0, len(known), buckets + 1).astype(np.int64)
     return pa.table(
         {
             "bucket": np.arange(buckets, dtype=np.int32),
+            "wholes": list_column(whole[order], cuts),
             "docs": list_column(doc[order], cuts),
-            "anchors": list_column(at[order], cuts),
-            "firsts": list_column(first[order], cuts),
-            "lasts": list_column(last[order], cuts),
-            "bytes": pa.array([data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
-            "known_docs": list_column(doc[again], spread),
-            "known_starts": list_column(first[again], spread),
-            "known_ends": list_column(last[again] + WINDOW_BYTES, spread),
+            "anchors": list_column(at[order].astype(np.int32), cuts),
+            "lefts": list_column(left[order].astype(np.int16), cuts),
+            "widths": list_column(width[order].astype(np.int16), cuts),
+            "bytes": pa.array([_cut_out(data, place[x], width[x]).tobytes() for x in pieces], pa.binary()),
+            "known_docs": list_column(known, spread),
+            "known_starts": list_column(known_start.astype(np.int32), spread),
+            "known_ends": list_column(known_end.astype(np.int32), spread),
         }
     )
 
 
 def _lowest_between(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Minimum of ``values[low + 1:high + 1]`` for each pair with low < high."""
-    levels, span = [values], 1
-    while 2 * span <= len(values):
-        levels.append(np.minimum(levels[-1][:-span], levels[-1][span:]))
-        span *= 2
     level = np.frexp((high - low).astype(np.float64))[1] - 1
-    out = np.empty(len(low), values.dtype)
-    for k in np.unique(level):
-        here = level == k
-        out[here] = np.minimum(levels[k][low[here] + 1], levels[k][high[here] + 1 - (1 << int(k))])
-    return out
+    # lowest[k, i]: minimum of the 2 ** k values from i on
+    lowest = np.empty((level.max(initial=0) + 1, len(values)), values.dtype)
+    lowest[0] = values
+    for k in range(1, len(lowest)):
+        half = 1 << (k - 1)
+        np.minimum(lowest[k - 1, :-half], lowest[k - 1, half:], out=lowest[k, :-half])
+    return np.minimum(lowest[level, low + 1], lowest[level, high + 1 - (1 << level)])
 
 
-def repeated_columns(data: np.ndarray, left: np.ndarray, width: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeated_columns(
+    data: np.ndarray, place: np.ndarray, left: np.ndarray, width: np.ndarray, rank: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """First and last column at which each segment has a window that stands in a segment of lower rank.
 
-    Segments lie end to end in ``data``, ``width`` bytes each; ``left`` is the
-    column of a segment's first byte, column 0 being its anchor. A segment
-    without repeats gets a first column above its last.
+    A segment has ``width`` bytes from column ``left`` on; its column 0, the
+    anchor, stands at ``place`` in ``data``. A segment without repeats gets a
+    first column above its last.
     """
     count = len(left)
-    place = np.cumsum(width) - width - left
     right = left + width
     order = np.arange(count)
     # differs[i]: first column at which suffix i differs from the one before it in the order
@@ -160,8 +176,7 @@ def repeated_columns(data: np.ndarray, left: np.ndarray, width: np.ndarray, rank
     low, high = np.full(count, WINDOW_BYTES), np.full(count, -WINDOW_BYTES)
     for column in range(WINDOW_BYTES - 1, -REACH, -1):
         active = (left <= column) & (column < right)
-        symbol = np.full(count, 256, np.uint16)
-        symbol[active] = data[place[active] + column]
+        symbol = np.where(active, data.take(place + column, mode="clip"), np.uint16(256)) if count else np.empty(0, np.uint16)
         inserted = symbol[order]
         move = np.argsort(inserted, kind="stable")
         inserted = inserted[move]
@@ -173,23 +188,35 @@ def repeated_columns(data: np.ndarray, left: np.ndarray, width: np.ndarray, rank
             runs = np.flatnonzero(differs < column + WINDOW_BYTES)
             if len(runs) < count:
                 # Only a segment that reaches this column over a whole window is in a run of two or more.
-                first = np.minimum.reduceat(rank[order], runs)
-                again = order[rank[order] > np.repeat(first, np.diff(np.append(runs, count)))]
+                ranked = rank[order]
+                first = np.minimum.reduceat(ranked, runs)
+                again = order[ranked > np.repeat(first, np.diff(np.append(runs, count)))]
                 low[again] = column
                 high[again] = np.maximum(high[again], column)
     return low, high
 
 
 def _repeats(parts: int, table: pa.Table) -> pa.Table:
-    doc, at, first, last = (flat(table, c)[0] for c in ("docs", "anchors", "firsts", "lasts"))
+    whole, doc, at, left, width = (flat(table, c)[0] for c in ("wholes", "docs", "anchors", "lefts", "widths"))
     data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
-    rank = np.empty(len(doc), np.int64)
-    rank[np.lexsort((at, doc))] = np.arange(len(doc))
-    low, high = repeated_columns(data, first - at, last - first + WINDOW_BYTES, rank)
+    place = np.cumsum(width, dtype=np.int64) - width - left
+    start, end = at + left, at + left + width
+    # Equal segments of other parts are settled first. Of the rest, one that has its anchor to itself has no equal window.
+    kept, again = _first_copies(whole, doc, at)
+    name = np.zeros(len(kept), np.uint64)
+    for k in range(GRAM_BYTES):
+        name = name * np.uint64(BASE) + BYTE_VALUES[data[place[kept] + k]]
+    _, anchor, sharing = np.unique(name, return_inverse=True, return_counts=True)
+    kept = np.sort(kept[sharing[anchor] > 1])
+    rank = np.empty(len(kept), np.int64)
+    rank[np.lexsort((at[kept], doc[kept]))] = np.arange(len(kept))
+    low, high = repeated_columns(data, place[kept], left[kept], width[kept], rank)
     found = low <= high
-    columns = [(doc[found], "known_docs"), ((at + low)[found], "known_starts"), ((at + high)[found] + WINDOW_BYTES, "known_ends")]
-    doc, start, end = (np.concatenate([x, flat(table, c)[0]]) for x, c in columns)
-    return to_parts(parts, doc, doc=doc, start=start, end=end)
+    kept, low, high = kept[found], low[found], high[found]
+    doc = np.concatenate([doc[kept], doc[again], flat(table, "known_docs")[0]])
+    start = np.concatenate([at[kept] + low, start[again], flat(table, "known_starts")[0]])
+    end = np.concatenate([at[kept] + high + WINDOW_BYTES, end[again], flat(table, "known_ends")[0]])
+    return to_parts(parts, doc, doc=doc, start=start.astype(np.int32), end=end.astype(np.int32))
 
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, bytes binary"
@@ -218,7 +245,7 @@ def _remove(texts: pa.Table, repeats: pa.Table) -> pa.Table:
             block.column("doc_id"),
             np.diff(block.offsets),
             removed,
-            row_sums(opens, block.offsets),
+            np.diff(np.searchsorted(np.flatnonzero(opens), block.offsets)),
             pa.array([data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
         ]
         out.append(pa.table(dict(zip(_KEPT_TYPES.names, columns, strict=True))))
@@ -238,12 +265,12 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     n = parts(docs.sparkSession)
     texts = in_parts(docs, n)
-    shared = repeated_names(texts, _anchor_names, n)
+    shared = repeated_names(texts, _anchor_names, n, BLOCK_BYTES)
     posts = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
         lambda left, right: _segments(n, left, right), POSTS
     )
     repeats = posts.groupBy("bucket").applyInArrow(
-        lambda table: _repeats(n, table), "part int, doc array<long>, start array<long>, end array<long>"
+        lambda table: _repeats(n, table), "part int, doc array<long>, start array<int>, end array<int>"
     )
     return texts.groupBy("part").cogroup(repeats.groupBy("part")).applyInArrow(_remove, KEPT)
 

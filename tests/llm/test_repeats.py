@@ -4,9 +4,11 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from logbridge.llm import jaccard, substrings, suffixes
+from logbridge.llm import jaccard, repeats, substrings, suffixes
 from logbridge.llm.components import connected_components
 from logbridge.llm.corpus import probably_among, rows_of_pairs, stored
 
@@ -101,6 +103,33 @@ def test_removed_bytes_match_brute_force(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.bytes)) for r in rows} == expected
 
 
+def ordered_segments(monkeypatch, parts):
+    """How many segments the column rounds order for these texts, dealt into parts."""
+    counts = []
+    columns = suffixes.repeated_columns
+    monkeypatch.setattr(suffixes, "repeated_columns", lambda *a: counts.append(len(a[-1])) or columns(*a))
+    tables = [pa.table({"part": pa.array([k] * len(x), pa.int32()), "doc_id": [i for i, _ in x], "text": [t for _, t in x]}) for k, x in enumerate(parts)]
+    names = np.unique(np.concatenate([suffixes._anchor_names(b) for t in tables for b in repeats.text_blocks(t.to_batches())]))
+    shared = pa.table({"names": [repeats.short_names(names, 1).view(np.int64)]})
+    suffixes._repeats(1, pa.concat_tables([suffixes._segments(1, t, shared) for t in tables]))
+    return sum(counts)
+
+
+def test_only_segments_that_differ_from_others_with_their_anchor_are_ordered(monkeypatch):
+    text = sentence(9, 200)
+    assert ordered_segments(monkeypatch, [[(1, text)], [(2, text), (3, sentence(8, 200))]]) == 0
+    edited = text[:600] + "#" + text[601:]
+    assert 2 <= ordered_segments(monkeypatch, [[(1, text)], [(2, edited)], [(3, text)]]) <= 12
+
+
+def test_rows_that_repeat_an_id_lose_the_same_bytes(spark):
+    text = sentence(9, 60)
+    size = len(text)
+    found = suffixes.remove_repeated_bytes(frame(spark, [(4, text), (4, text), (5, None), (6, f"{sentence(8, 60)[:150]} {text}")])).collect()
+    expected = [(4, size, size, 1), (4, size, size, 1), (5, 0, 0, 0), (6, size + 151, size, 1)]
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in found) == expected
+
+
 @pytest.mark.parametrize("operator", [jaccard.near_duplicate_groups, substrings.remove_repeats, suffixes.remove_repeated_bytes])
 def test_empty_tables_and_rows_without_an_id(spark, operator):
     assert operator(frame(spark, [])).collect() == []
