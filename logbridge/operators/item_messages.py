Ordered scans: rows travel once unless their group is large

Symptom: item_field_changes shuffled 512 MB for a 0.05 GB log.
Evidence: The scan by item cut every item into slices of one minute, and most slices hold one message. So nearly every row's field values were shuffled three times: for the window, as the first row of its slice, and again to reach the slice before.
Fix: The scan can now cut only groups that hold more than a sixteenth of an average task's rows. These are at most sixteen for each shuffle partition, so their list is safe to broadcast. Other groups are scanned whole; rows of large groups are spread as before.
Effect: at 1 GB of input CPU 977 -> 902 s, shuffle 5.42 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 3659 -> 3279 s, shuffle 33.62 -> 13.44 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 960 -> 833 s, shuffle 5.42 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -161,6 +161,7 @@ def field_changes(decoded: DataFrame, spec: RecordSpec = ITEM_SPEC, key: str = "
         index="_version",
         following={"_sent": "_next"},
         pin=True,
+        cut_large=True,
     )
     names = F.array(*[F.lit(f.name) for f in fields])
     constants = F.array(*[F.lit(f.default).cast(f.spark_type).cast("string") if f.has_constant_default else F.lit(None).cast("string") for f in fields])

@@ -10,6 +10,9 @@ with one row per bucket, joined back on (group, bucket).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,22 @@ def time_bucket(ts: str, seconds: int = 60) -> Column:
     return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+#: Large groups of a scan for each shuffle partition, at most.
+LARGE_GROUPS = 16
+
+
+def large_groups(df: DataFrame, group: list[str]) -> DataFrame:
+    """Groups that hold more than a sixteenth of an average task's rows, marked ``_large``.
+
+    However many rows there are, these are at most ``LARGE_GROUPS`` for each
+    shuffle partition, so the table is safe to broadcast.
+    """
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    every = sizes.agg(F.sum("_rows").alias("_every"))
+    most = LARGE_GROUPS * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sizes.join(F.broadcast(every), F.col("_rows") * most > F.col("_every")).select(*group, F.lit(True).alias("_large"))
+
+
 def scan_in_order(
     df: DataFrame,
     group: list[str],
@@ -35,6 +54,7 @@ def scan_in_order(
     following: dict[str, str] | None = None,
     prior_max: dict[str, str] | None = None,
     pin: bool = False,
+    cut_large: bool = False,
 ) -> DataFrame:
     """Add per-row results of an ordered scan within each group.
 
@@ -50,6 +70,10 @@ def scan_in_order(
     The input is read by two branches (the windows and the per-bucket table).
     With ``pin`` it is checkpointed to the shared folder first, so costly input
     (a decoded log) is computed once.
+
+    With ``cut_large`` only large groups are cut into buckets. The rows of the
+    others need nothing from another bucket, so wide ``following`` columns are
+    shuffled once and not again as the first row of each bucket.
     """
     following = following or {}
     prior_max = prior_max or {}
@@ -57,6 +81,11 @@ def scan_in_order(
     if pin:
         ensure_checkpoint_dir(df.sparkSession)
         b = b.checkpoint(eager=True)
+    if cut_large:
+        # Rows without a group or bucket count for those after them, but are not in the result.
+        placed = reduce(and_, [F.col(c).isNotNull() for c in [*group, "_b"]])
+        b = b.withColumn("_placed", placed).join(F.broadcast(large_groups(b, group)), group, "left")
+        b = b.withColumn("_b", F.when(F.col("_large"), F.col("_b")).otherwise(0))
     w = Window.partitionBy(*group, "_b").orderBy(*order)
     local = {"_li": F.row_number().over(w)}
     for c in following:
@@ -71,7 +100,7 @@ def scan_in_order(
         aggs.append(F.min_by(first, F.struct(*order)).alias("_bfirst"))
     for c in prior_max:
         aggs.append(F.max(c).alias(f"_bm_{c}"))
-    stats = b.groupBy(*group, "_b").agg(*aggs)
+    stats = (b.filter("_large") if cut_large else b).groupBy(*group, "_b").agg(*aggs)
     wb = Window.partitionBy(*group).orderBy("_b")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     carry = [F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_cn"), "_bn"]
@@ -81,10 +110,14 @@ def scan_in_order(
         carry.append(F.max(f"_bm_{c}").over(before).alias(f"_cm_{c}"))
     carried = stats.select(*group, "_b", *carry)
 
-    out = scanned.join(carried, [*group, "_b"])
+    if cut_large:
+        # Merged: a row per bucket is no small table if the following columns are wide.
+        out = scanned.filter("_placed").drop("_placed", "_large").join(carried.hint("merge"), [*group, "_b"], "left")
+    else:
+        out = scanned.join(carried, [*group, "_b"])
     results = {}
     if index:
-        results[index] = F.col("_li") + F.col("_cn")
+        results[index] = F.col("_li") + F.coalesce("_cn", F.lit(0))
     for c, name in following.items():
         results[name] = F.when(F.col("_li") == F.col("_bn"), F.col(f"_nfirst.`{c}`")).otherwise(F.col(f"_lf_{c}"))
     for c, name in prior_max.items():

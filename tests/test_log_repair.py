@@ -284,3 +284,9 @@ def test_field_changes_between_versions(spark, case):
     got = [tuple(r) for r in log_repair.item_field_changes(spark, folder).collect()]
     assert len(got) == len(want)
     assert set(got) == want, (sorted(set(got) - want, key=str)[:3], sorted(want - set(got), key=str)[:3])
+
+
+def test_field_changes_shuffle_only_first_rows_of_large_items_again(spark, case):
+    plan = log_repair.item_field_changes(spark, case[0])._jdf.queryExecution().optimizedPlan().toString()
+    first_rows = plan.split("min_by")[1]
+    assert "Join Inner" in first_rows.split("LogicalRDD")[0]

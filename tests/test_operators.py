@@ -12,7 +12,7 @@ from logbridge.functions.timestamps import parse_iso_text, to_iso_text
 from logbridge.operators import log_stats, ordering
 from logbridge.operators.cleanse import conform_rows, fill_defaults
 from logbridge.operators.merge import STORED_POSITION, replace_where, upsert_by_position, upsert_latest
-from logbridge.operators.sequence import offset_bucket, scan_in_order
+from logbridge.operators.sequence import LARGE_GROUPS, large_groups, offset_bucket, scan_in_order
 from logbridge.spec import ITEM_SPEC
 
 
@@ -94,6 +94,30 @@ def test_scan_in_order_matches_brute_force_across_buckets(spark):
     assert {(r["p"], r["o"]): (r["i"], r["next_o"], r["pm"]) for r in got} == want
 
 
+def test_cutting_only_large_groups_gives_the_same_scan(spark):
+    rnd = random.Random(8)
+    sizes = [400, 300] + [rnd.randint(1, 4) for _ in range(400)]
+    rows = [(g if g else None, o, f"value {g} {o}") for g, n in enumerate(sizes) for o in rnd.sample(range(1000), n)]
+    rows += [(g, None, "no place") for g in (1, 2, 3)]
+    df = spark.createDataFrame(rows, "g int, o long, v string")
+    cut, every = (
+        scan_in_order(df, ["g"], ["o"], offset_bucket("o", 16), index="i", following={"v": "next_v"}, prior_max={"v": "most"}, cut_large=large)
+        for large in (True, False)
+    )
+    assert cut.columns == every.columns
+    assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, every.collect())) and every.count() > 1000
+
+
+def test_large_groups_are_few_and_the_only_ones_with_carried_rows(spark):
+    df = spark.range(20_000).selectExpr("IF(id < 5000, -1, id div 3) AS g", "id AS o", "CAST(id AS STRING) AS v")
+    assert [r.g for r in large_groups(df, ["g"]).collect()] == [-1]
+    most = LARGE_GROUPS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert large_groups(spark.range(most // 2).selectExpr("id AS g"), ["g"]).count() == most // 2
+    scanned = scan_in_order(df, ["g"], ["o"], offset_bucket("o", 16), following={"v": "next_v"}, cut_large=True)
+    carried = scanned._jdf.queryExecution().optimizedPlan().toString().split("min_by")[1]
+    assert "Join Inner" in carried.split("Range")[0]
+
+
 def test_iso_text(spark):
     rows = [
         (dt.datetime(2026, 1, 2, 3, 4, 0),),
